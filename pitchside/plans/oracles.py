@@ -1,0 +1,27 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, for tests.
+
+Each ``<name>.sql`` file beside this module computes the job of the same name
+over the tables registered as views under their own names. The marker
+``/*kept_events*/`` stands for the shared counted-events CTEs in
+``kept_events.sql``.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+_MARKER = "/*kept_events*/"
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL of job ``name`` with shared CTEs filled in."""
+    text = (_SQL_DIR / f"{name}.sql").read_text()
+    if _MARKER in text:
+        text = text.replace(_MARKER, (_SQL_DIR / "kept_events.sql").read_text().strip())
+    return text
+
+
+def reference_names() -> list[str]:
+    """Jobs that have reference SQL."""
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if p.stem != "kept_events")

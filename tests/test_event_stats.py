@@ -1,0 +1,22 @@
+"""Dedupe and final statistics against their reference SQL, plus hand-built cases."""
+
+from __future__ import annotations
+
+from pitchside.plans import events as ev
+from pitchside.plans.oracles import reference_sql
+
+from .compare import duck, frames_equal
+
+
+def _check(spark_df, folder, name, key, atol=1e-9):
+    expected = duck(folder).execute(reference_sql(name)).df()
+    problems = frames_equal(spark_df.toPandas(), expected, key, atol)
+    assert not problems, problems
+
+
+def test_event_dedupe_matches_reference(spark, sf001):
+    _check(ev.event_dedupe(spark, sf001), sf001, "event_dedupe", ["seq"])
+
+
+def test_match_stats_matches_reference(spark, sf001):
+    _check(ev.match_stats(spark, sf001), sf001, "match_stats", ["match_id"])
