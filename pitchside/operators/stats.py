@@ -123,7 +123,8 @@ def active_matches(events: DataFrame) -> DataFrame:
     return ids.withColumn("n_active", F.count(F.lit(1)).over(Window.partitionBy()).cast("long"))
 
 
-def running_stats(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def running_stats(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                  shot_xg: Column | None = None) -> DataFrame:
     """One snapshot per event, from the events of its match with seq up to its own.
 
     Columns: match_id, seq, minute, event_type, home_team, away_team (as known
@@ -133,6 +134,13 @@ def running_stats(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Da
     One shuffle on (match, chunk). A hot match is split into chunks; its teams
     come from the per-team aggregation (bounded by the number of hot matches)
     and its counters carry across chunks.
+
+    With ``shot_xg`` (an expression giving a shot's or goal's xG, null for
+    other events) the same scan also carries ``home_xg`` and ``away_xg``: the
+    xG goes home when the event's team equals the home team known then (even
+    when both are empty). Sums are exact decimals, rounded once to 3 places.
+    It also counts ``non_shot_events`` so far, which numbers the runs of
+    consecutive shots.
     """
     scan = KeyedScan(events, "match_id", ["seq"], chunk_rows)
     hot_teams = infer_teams(events.join(F.broadcast(scan.hot_keys), "match_id", "left_semi"))
@@ -165,6 +173,17 @@ def running_stats(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Da
     for c in COUNTERS:
         sums[f"home_{c}"] = F.when(F.col("is_home"), flags[c]).otherwise(F.lit(0).cast("long"))
         sums[f"away_{c}"] = F.when(F.col("is_home"), F.lit(0).cast("long")).otherwise(flags[c])
+    extra = []
+    if shot_xg is not None:
+        rows = rows.withColumn("shot_xg", shot_xg)
+        xg = F.col("shot_xg").cast("decimal(18,4)")
+        to_home = F.coalesce(F.col("team") == F.coalesce(F.col("_home_then"), F.lit("")), F.lit(False))
+        zero = F.lit(0).cast("decimal(18,4)")
+        sums["_home_xg"] = F.when(to_home, F.coalesce(xg, zero)).otherwise(zero)
+        sums["_away_xg"] = F.when(to_home, zero).otherwise(F.coalesce(xg, zero))
+        sums["non_shot_events"] = F.col("shot_xg").isNull().cast("long")
+        extra = ["shot_xg", F.round(F.col("_home_xg"), 3).cast("double").alias("home_xg"),
+                 F.round(F.col("_away_xg"), 3).cast("double").alias("away_xg"), "non_shot_events"]
     scanned = scan.scan(rows, sums=sums)
     out = scanned.select(
         "match_id", "seq", "minute", "event_type",
@@ -172,7 +191,7 @@ def running_stats(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Da
         F.coalesce(F.col("_away_then"), F.lit("")).alias("away_team"),
         *[F.col(c).cast("long").alias(c) for c in SIDE_COUNTERS],
         utc_text(F.col("ingest_ts")).alias("updated_at"), "is_home", "team", "ingest_ts",
-        *[c for c in ("event_id", "player", "x", "y", "detail", "timestamp")])
+        "event_id", "player", "x", "y", "detail", "timestamp", *extra)
     return out
 
 
