@@ -8,12 +8,13 @@ extend the window, so copies at 0, 4 and 8 hours keep the first and the third.
 Rows without an ID are always kept. Whole repeated rows (equal ``seq``) are one
 arrival.
 
-Plan: one shuffle on the dedupe key. Copies that share an ID and an instant
-(whole repeats, bursts) are collapsed by a partial aggregation before that
-shuffle. A window per ID then splits arrivals into sessions (gaps of at least
-``ttl``). A session shorter than ``ttl`` keeps only its first arrival. Only
-the tail of a longer session, where the kept copies form a chain, is folded in
-order by a JVM-side ``aggregate``.
+Plan: one shuffle on the dedupe key (ID-less rows get a key of their own, so
+they spread evenly), then one sort. A window per ID drops whole repeats and
+splits arrivals into sessions (gaps of at least ``ttl``). A session shorter
+than ``ttl`` keeps only its first arrival. Only the tail of a longer session,
+where the kept copies form a chain, is folded in order by a JVM-side
+``aggregate``. The chain is sequential by definition, so all copies of one ID
+meet in one task.
 """
 
 from __future__ import annotations
@@ -41,18 +42,14 @@ def dedupe_events(events: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS) ->
     ttl_us = int(ttl_seconds) * 1_000_000
     keyed = events.withColumn("_dk", dedupe_key(F.col("event_id"), F.col("seq")))
 
-    # Collapse copies of one key at one instant before the shuffle; the first by
-    # (seq, match_id) is the only one that can be kept.
-    rest = [c for c in cols if c not in ("seq", "match_id", "ingest_ts")]
-    first = F.min(F.struct(F.col("seq"), F.col("match_id"), *[F.col(c) for c in rest])).alias("_r")
-    cand = (keyed.groupBy("_dk", "ingest_ts").agg(first)
-            .select("_dk", "ingest_ts", "_r.*"))
-
     w = Window.partitionBy("_dk").orderBy("ingest_ts", "seq", "match_id")
     ts_us = F.unix_micros(F.col("ingest_ts"))
-    prev_us = F.lag(ts_us).over(w)
-    new_session = prev_us.isNull() | ((ts_us - prev_us) >= F.lit(ttl_us))
-    flagged = cand.withColumn("_ts", ts_us).withColumn("_new", new_session)
+    # Whole repeats sort next to each other; they are one arrival.
+    flagged = keyed.select("*", ts_us.alias("_ts"), F.lag("seq").over(w).alias("_prev_seq"),
+                           F.lag(ts_us).over(w).alias("_prev_ts"))
+    flagged = flagged.filter(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
+    new_session = F.col("_prev_ts").isNull() | ((F.col("_ts") - F.col("_prev_ts")) >= F.lit(ttl_us))
+    flagged = flagged.withColumn("_new", new_session)
     flagged = flagged.withColumn(
         "_start", F.max(F.when(F.col("_new"), F.col("_ts"))).over(
             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

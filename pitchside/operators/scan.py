@@ -33,11 +33,14 @@ class KeyedScan:
     """
 
     def __init__(self, df: DataFrame, key: str, order: list[str],
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS):
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS, sizes_from: DataFrame | None = None):
+        """``sizes_from`` may be a cheaper superset of ``df`` (for example the
+        input before deduplication) from which hot keys and their order range
+        are measured; it only shapes the chunks, never the results."""
         self.key = key
         self.order = list(order)
         first = self.order[0]
-        sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
+        sizes = (df if sizes_from is None else sizes_from).groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
                                     F.min(first).alias("_lo"), F.max(first).alias("_hi"))
         hot = (sizes.filter(F.col("_n") > F.lit(chunk_rows))
                .select(key, F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("long").alias("_k"),
@@ -170,6 +173,8 @@ class KeyedScan:
             drop += [tmp, f"{tmp}_l", f"{tmp}_c"]
         return joined.select("*", *finals).drop(*drop)
 
+    HELPERS = _HELPERS
+
     @staticmethod
     def finish(df: DataFrame) -> DataFrame:
         """Remove the chunking helper columns."""

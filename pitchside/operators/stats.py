@@ -124,7 +124,7 @@ def active_matches(events: DataFrame) -> DataFrame:
 
 
 def running_stats(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                  shot_xg: Column | None = None) -> DataFrame:
+                  shot_xg: Column | None = None, sizes_from: DataFrame | None = None) -> DataFrame:
     """One snapshot per event, from the events of its match with seq up to its own.
 
     Columns: match_id, seq, minute, event_type, home_team, away_team (as known
@@ -142,8 +142,9 @@ def running_stats(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     It also counts ``non_shot_events`` so far, which numbers the runs of
     consecutive shots.
     """
-    scan = KeyedScan(events, "match_id", ["seq"], chunk_rows)
-    hot_teams = infer_teams(events.join(F.broadcast(scan.hot_keys), "match_id", "left_semi"))
+    scan = KeyedScan(events, "match_id", ["seq"], chunk_rows, sizes_from)
+    # Teams of hot matches from the already partitioned rows; one row per hot match.
+    hot_teams = infer_teams(scan.rows.filter(scan.hot).drop(*KeyedScan.HELPERS))
     rows = scan.rows.join(F.broadcast(hot_teams.select(
         "match_id", F.col("home_team").alias("_h_home"), F.col("away_team").alias("_h_away"),
         F.col("home_first_seq").alias("_h_hseq"), F.col("away_first_seq").alias("_h_aseq"))),

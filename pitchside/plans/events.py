@@ -86,7 +86,8 @@ def active_matches(spark: SparkSession, folder: str, output: str | None = None)
 def running_snapshots(spark: SparkSession, folder: str,
                       chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """One statistics snapshot per counted event, with the event's own fields kept."""
-    return stats.running_stats(kept_events(spark, folder), chunk_rows)
+    return stats.running_stats(kept_events(spark, folder), chunk_rows,
+                               sizes_from=match_events(spark, folder))
 
 
 def running_stats(spark: SparkSession, folder: str, output: str | None = None,

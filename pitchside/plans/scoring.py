@@ -28,7 +28,8 @@ def distinct_shots(spark: SparkSession, folder: str) -> DataFrame:
 def running_with_xg(spark: SparkSession, folder: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                     mirror: bool = False) -> DataFrame:
     """Snapshots after every counted event, carrying formula xG per shot and running totals."""
-    return stats.running_stats(kept_events(spark, folder), chunk_rows, scoring.event_xg(mirror))
+    return stats.running_stats(kept_events(spark, folder), chunk_rows, scoring.event_xg(mirror),
+                               sizes_from=read_table(spark, folder, "match_events"))
 
 
 def state_features_of(snapshots: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def shot_features_mirrored(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_features(spark: SparkSession, folder: str) -> DataFrame:
     """Win-probability features of every statistics snapshot."""
-    return state_features_of(stats.running_stats(kept_events(spark, folder)))
+    return state_features_of(stats.running_stats(
+        kept_events(spark, folder), sizes_from=read_table(spark, folder, "match_events")))
 
 
 def geometric_xg_table(spark: SparkSession, folder: str) -> DataFrame:
