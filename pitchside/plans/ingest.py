@@ -93,29 +93,42 @@ def event_publish(spark: SparkSession, folder: str, output: str | None = None) -
     return messages
 
 
-def ingest_feed(messages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split broker messages into (accepted events, rejected messages, dead letters)."""
-    parsed = ingest.parse_messages(messages)
-    letters = ingest.dead_letters(parsed)
-    checked = ingest.validate(parsed.filter(F.col("parse_ok")))
-    rejected = checked.filter(F.col("reject_reason").isNotNull()).select(
-        *FEED_KEY, "value", "reject_reason", *ingest.EVENT_FIELDS)
-    accepted = checked.filter(F.col("reject_reason").isNull())
-    accepted = ingest.assign_event_ids(accepted, F.lit("msg"), F.col("topic"),
-                                       F.col("partition").cast("string"),
-                                       F.col("offset").cast("string"))
-    accepted = ingest.fill_timestamps(accepted, F.col("timestamp_msg"))
-    return accepted, rejected, letters
+FEED_SEQ = "decimal(38,0)"
 
 
-def feed_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Broker messages to accepted events, with rejected messages and dead letters set aside.
+def classify_feed(messages: DataFrame) -> DataFrame:
+    """Every broker message with its parsed event and a ``kind``: accepted, rejected or dead.
 
-    Runs the streaming ingest job over the message table until it has read
-    everything, then returns the accepted-events table it wrote.
+    Accepted rows get their final ``event_id`` (supplied, or generated from
+    the message's topic, partition and offset), their ``timestamp`` (filled
+    from the message time when empty), ``ingest_ts`` (the message time) and a
+    ``seq`` that orders arrivals by message time, then partition, then offset.
     """
-    from pitchside.streaming.ingest import run_feed_ingest
-
-    root = output or scratch_path(spark, "feed_ingest")
-    run_feed_ingest(spark, feed_messages(spark, folder), root)
-    return spark.read.parquet(f"{root}/accepted").select(*ACCEPTED_FEED_COLUMNS)
+    parsed = ingest.parse_messages(messages)
+    checked = ingest.validate(parsed)
+    kind = (F.when(~F.col("parse_ok"), F.lit("dead"))
+            .when(F.col("reject_reason").isNotNull(), F.lit("rejected")).otherwise(F.lit("accepted")))
+    out = checked.withColumn("kind", kind)
+    out = ingest.assign_event_ids(out, F.lit("msg"), F.col("topic"),
+                                  F.col("partition").cast("string"), F.col("offset").cast("string"))
+    out = out.withColumn("event_id", F.when(F.col("kind") == "accepted", F.col("event_id")))
+    out = ingest.fill_timestamps(out, F.col("timestamp_msg"))
+    seq = (F.unix_micros("timestamp_msg").cast(FEED_SEQ) * F.lit(10 ** 15).cast(FEED_SEQ)
+           + F.col("partition").cast(FEED_SEQ) * F.lit(10 ** 11).cast(FEED_SEQ)
+           + F.col("offset").cast(FEED_SEQ)).cast(FEED_SEQ)
+    return out.select("*", F.col("timestamp_msg").alias("ingest_ts"), seq.alias("seq"),
+                      ingest.trace_id(F.col("headers")).alias("trace_id"))
+
+
+def write_feed_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """One micro-batch of classified messages to the accepted, rejected and dead-letter tables."""
+    accepted = batch.filter(F.col("kind") == "accepted").select(*ACCEPTED_FEED_COLUMNS, "seq")
+    rejected = batch.filter(F.col("kind") == "rejected").select(
+        *FEED_KEY, "value", "reject_reason", *ingest.EVENT_FIELDS)
+    letters = batch.filter(F.col("kind") == "dead").select(
+        F.col("topic").alias("original_topic"), F.col("partition").alias("original_partition"),
+        F.col("offset").alias("original_offset"), F.col("value").alias("payload"),
+        "failure_reason", F.lit(1).alias("attempts"), F.current_timestamp().alias("failed_at"),
+        "trace_id")
+    for name, part in (("accepted", accepted), ("rejected", rejected), ("dead_letters", letters)):
+        part.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")

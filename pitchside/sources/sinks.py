@@ -79,12 +79,17 @@ class LatestTable:
         row = commits.agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def read(self) -> DataFrame | None:
-        """The newest committed version, or None for an empty table."""
-        version = self.current_version()
-        if version is None:
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest committed version (below ``before`` if given), or None."""
+        commits = self._committed()
+        if commits is None:
+            return None
+        if before is not None:
+            commits = commits.filter(F.col("version") < F.lit(before))
+        row = commits.agg(F.max("version").alias("v")).first()
+        if row is None or row["v"] is None:
             return None
-        return self.spark.read.parquet(self._version_path(version))
+        return self.spark.read.parquet(self._version_path(int(row["v"])))
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/version={version:020d}"
@@ -105,9 +110,12 @@ class LatestTable:
         """Merge ``new_rows`` so each key keeps its newest row; returns the new version.
 
         A key present in ``new_rows`` takes its newest new row whole; other keys
-        keep their old row. Applying the same rows again changes nothing.
+        keep their old row. Applying the same rows again changes nothing. With
+        an explicit ``version`` (a micro-batch number) the merge starts from the
+        newest version below it, so replaying that batch rewrites the same version.
         """
-        return self.replace(merge_latest(self.read(), new_rows, self.key, self.order), version)
+        old = self.read(before=version)
+        return self.replace(merge_latest(old, new_rows, self.key, self.order), version)
 
 
 def merge_latest(old: DataFrame | None, new_rows: DataFrame, key: str, order: str) -> DataFrame:

@@ -1,40 +1,43 @@
-"""Streaming intake of broker messages with idempotent per-batch sinks.
-
-Each micro-batch is split into accepted events, rejected messages and dead
-letters. Each part is written to its own folder ``batch_id=<n>`` with
-overwrite. When a batch is replayed after a failure it rewrites the same
-folders, so nothing is lost or written twice. The checkpoint records which
-offsets each batch covered.
+"""Streaming intake of broker messages, restartable without loss or repeats.
+
+Messages are classified (accepted, rejected, dead letter) by a stateless
+query into a Parquet file sink, which commits each micro-batch exactly once.
+A second query splits the classified stream into the accepted, rejected and
+dead-letter tables, each micro-batch into its own ``batch_id=<n>`` folder
+written with overwrite. A replayed batch therefore rewrites its folders
+instead of adding rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from pitchside.plans.ingest import ingest_feed
+from pitchside.plans.ingest import classify_feed, write_feed_batch
 from pitchside.streaming.common import run_to_completion
 
 
-def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Write one micro-batch's accepted, rejected and dead-letter rows."""
-    accepted, rejected, letters = ingest_feed(batch)
-    accepted = accepted.withColumnRenamed("timestamp_msg", "ingest_ts")
-    for name, part in (("accepted", accepted), ("rejected", rejected), ("dead_letters", letters)):
-        part.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+def run_classify(messages: DataFrame, root: str) -> str:
+    """Classify a message stream into ``<root>/classified``; returns that path."""
+    query = (classify_feed(messages).drop("_doc").writeStream.format("parquet")
+             .option("path", f"{root}/classified")
+             .option("checkpointLocation", f"{root}/_checkpoints/classify")
+             .trigger(availableNow=True).start())
+    run_to_completion(query)
+    return f"{root}/classified"
 
 
-def start_feed_ingest(messages: DataFrame, root: str, checkpoint: str, available_now: bool = True):
-    """Start the ingest query over a streaming message frame."""
-    writer = (messages.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, root))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def run_split(classified: DataFrame, root: str) -> None:
+    """Write accepted events, rejected messages and dead letters per micro-batch."""
+    query = (classified.writeStream
+             .foreachBatch(lambda df, bid: write_feed_batch(df, bid, root))
+             .option("checkpointLocation", f"{root}/_checkpoints/split")
+             .trigger(availableNow=True).start())
+    run_to_completion(query)
 
 
-def run_feed_ingest(spark: SparkSession, messages: DataFrame, root: str,
-                    checkpoint: str | None = None) -> None:
-    """Ingest ``messages``; a batch frame is processed as one micro-batch."""
-    if messages.isStreaming:
-        run_to_completion(start_feed_ingest(messages, root, checkpoint or f"{root}/_checkpoint"))
-    else:
-        write_batch(messages, 0, root)
+def run_feed_ingest(messages: DataFrame, root: str) -> None:
+    """Classify a message stream and write the three intake tables under ``root``."""
+    spark = messages.sparkSession
+    path = run_classify(messages, root)
+    schema = spark.read.parquet(path).schema
+    run_split(spark.readStream.schema(schema).parquet(path), root)

@@ -1,0 +1,145 @@
+"""Keyed state functions for ``applyInPandasWithState``.
+
+Each function receives one key's new rows of a micro-batch (in several
+chunks, in no particular order) and that key's state. It sorts the rows, folds
+them into the state, and emits output rows.
+
+- ``dedupe_rows``: per dedupe key. State is the time of the last kept copy,
+  and the key expires by event time once ``ttl`` has passed.
+- ``match_snapshots``: per match. State holds the two teams, the fourteen
+  counters, xG totals (exact, in ten-thousandths) and the number of non-shot
+  events. It emits one snapshot per event.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+from pitchside.functions.columns import COUNTER_RULES, SIDE_COUNTERS
+
+DEDUPE_STATE = "last_kept_us long"
+SNAPSHOT_STATE = ("home_team string, away_team string, "
+                  + ", ".join(f"{c} long" for c in SIDE_COUNTERS)
+                  + ", home_xg_e4 long, away_xg_e4 long, non_shot_events long")
+
+
+def dedupe_rows(ttl_us: int, columns: list[str]):
+    """State function keeping the first copy of an ID and copies ``ttl_us`` after the last kept one."""
+    ttl_ms = ttl_us // 1000
+
+    def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(chunks), ignore_index=True)
+        if rows.empty:
+            return
+        rows = rows.sort_values(["_ts", "seq", "match_id"], kind="mergesort")
+        last = int(state.get[0]) if state.exists else None
+        keep = np.zeros(len(rows), dtype=bool)
+        for i, ts in enumerate(rows["_ts"].to_numpy()):
+            if last is None or int(ts) - last >= ttl_us:
+                keep[i] = True
+                last = int(ts)
+        state.update((last,))
+        state.setTimeoutTimestamp(last // 1000 + ttl_ms)
+        yield rows.loc[keep, columns]
+
+    return fold
+
+
+def _first_position(mask: np.ndarray) -> int | None:
+    hits = np.flatnonzero(mask)
+    return int(hits[0]) if hits.size else None
+
+
+def match_snapshots(with_seed: bool = False):
+    """State function emitting one statistics snapshot per event of a match, in seq order.
+
+    With ``with_seed`` the rows carry ``seed_*`` columns (a saved snapshot,
+    null when there is none) that initialise the state of a new match.
+    """
+    def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True)
+        if rows.empty:
+            return
+        rows = rows.sort_values("seq", kind="mergesort").reset_index(drop=True)
+        if state.exists:
+            st = dict(zip(_STATE_FIELDS, state.get))
+        else:
+            st = {f: 0 for f in _STATE_FIELDS}
+            st["home_team"], st["away_team"] = "", ""
+            if with_seed and pd.notna(rows.loc[0, "seed_match_id"]):
+                st["home_team"] = rows.loc[0, "seed_home_team"] or ""
+                st["away_team"] = rows.loc[0, "seed_away_team"] or ""
+                for c in SIDE_COUNTERS:
+                    st[c] = int(rows.loc[0, f"seed_{c}"] or 0)
+        n = len(rows)
+        pos = np.arange(n)
+        team = rows["team"]
+        nonempty = (team.notna() & (team != "")).to_numpy()
+        home = st["home_team"]
+        home_known = np.ones(n, dtype=bool)
+        if home == "":
+            p = _first_position(nonempty)
+            if p is not None:
+                home = team.iloc[p]
+                home_known = pos >= p
+            else:
+                home_known = np.zeros(n, dtype=bool)
+        away = st["away_team"]
+        away_known = np.ones(n, dtype=bool)
+        if away == "":
+            p = _first_position(nonempty & (team != home).to_numpy()) if home != "" else None
+            if p is not None:
+                away = team.iloc[p]
+                away_known = pos >= p
+            else:
+                away_known = np.zeros(n, dtype=bool)
+        is_home = nonempty & (team == home).to_numpy() if home != "" else np.zeros(n, dtype=bool)
+        out = pd.DataFrame({"match_id": rows["match_id"], "seq": rows["seq"],
+                            "minute": rows["minute"], "event_type": rows["event_type"],
+                            "home_team": np.where(home_known, home, ""),
+                            "away_team": np.where(away_known, away, "")})
+        etype, detail = rows["event_type"], rows["detail"]
+        for name, want_type, want_detail in COUNTER_RULES:
+            flag = (etype == want_type)
+            if want_detail is not None:
+                flag = flag & (detail == want_detail)
+            flag = flag.fillna(False).to_numpy(dtype=bool)
+            out[f"home_{name}"] = st[f"home_{name}"] + np.cumsum(flag & is_home)
+            out[f"away_{name}"] = st[f"away_{name}"] + np.cumsum(flag & ~is_home)
+        out["updated_at"] = rows["updated_at"]
+        xg = rows["shot_xg"]
+        has_xg = xg.notna().to_numpy()
+        xg_e4 = np.where(has_xg, np.rint(xg.fillna(0).to_numpy(dtype=float) * 10000), 0).astype(np.int64)
+        to_home = (team.to_numpy(dtype=object) == out["home_team"].to_numpy(dtype=object)) & team.notna().to_numpy()
+        home_e4 = st["home_xg_e4"] + np.cumsum(np.where(to_home, xg_e4, 0))
+        away_e4 = st["away_xg_e4"] + np.cumsum(np.where(to_home, 0, xg_e4))
+        out["shot_xg"] = xg
+        out["home_xg"] = ((home_e4 + 5) // 10) / 1000.0
+        out["away_xg"] = ((away_e4 + 5) // 10) / 1000.0
+        out["non_shot_events"] = st["non_shot_events"] + np.cumsum(~has_xg)
+        out["team"] = team
+        last = out.iloc[-1]
+        new_state = [home, away, *[int(last[c]) for c in SIDE_COUNTERS], int(home_e4[-1]),
+                     int(away_e4[-1]), int(last["non_shot_events"])]
+        state.update(tuple(new_state))
+        yield out[SNAPSHOT_OUTPUT]
+
+    return fold
+
+
+_STATE_FIELDS = ["home_team", "away_team", *SIDE_COUNTERS, "home_xg_e4", "away_xg_e4",
+                 "non_shot_events"]
+SNAPSHOT_OUTPUT = ["match_id", "seq", "minute", "event_type", "home_team", "away_team",
+                   *SIDE_COUNTERS, "updated_at", "shot_xg", "home_xg", "away_xg",
+                   "non_shot_events", "team"]
+SNAPSHOT_SCHEMA = ("match_id string, seq {seq}, minute long, event_type string, home_team string, "
+                   "away_team string, " + ", ".join(f"{c} long" for c in SIDE_COUNTERS)
+                   + ", updated_at string, shot_xg double, home_xg double, away_xg double, "
+                     "non_shot_events long, team string")
