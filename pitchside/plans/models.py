@@ -283,18 +283,20 @@ def xg_brier(spark: SparkSession, folder: str) -> DataFrame:
         "brier_score", F.col("n").cast("long"))
 
 
-WIN_PROBS = {"home_win": F.col("p_home_win"), "draw": F.col("p_draw"), "away_win": F.col("p_away_win")}
+def win_probs() -> dict:
+    """Probability column of each result class in formula-scored states."""
+    return {"home_win": F.col("p_home_win"), "draw": F.col("p_draw"), "away_win": F.col("p_away_win")}
 
 
 def win_log_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Three-class log loss of the formula win probabilities against actual results."""
-    return evaluation.multiclass_metrics(formula_states(spark, folder), WIN_PROBS).select(
+    return evaluation.multiclass_metrics(formula_states(spark, folder), win_probs()).select(
         "log_loss", F.col("n").cast("long"))
 
 
 def win_brier(spark: SparkSession, folder: str) -> DataFrame:
     """Three-class Brier score (summed over classes) of the formula win probabilities."""
-    return evaluation.multiclass_metrics(formula_states(spark, folder), WIN_PROBS).select(
+    return evaluation.multiclass_metrics(formula_states(spark, folder), win_probs()).select(
         "brier_score", F.col("n").cast("long"))
 
 
@@ -310,7 +312,7 @@ def formula_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
     xb = evaluation.binary_metrics(shots.withColumn("_b", F.lit(rate)), "_b", "is_goal")
     states = formula_states(spark, folder)
     shares = training.class_shares(states)
-    wm = evaluation.multiclass_metrics(states, WIN_PROBS)
+    wm = evaluation.multiclass_metrics(states, win_probs())
     wb = evaluation.multiclass_metrics(states, {c: F.lit(v) for c, v in shares.items()})
 
     rows = []

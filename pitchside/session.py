@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -40,20 +42,42 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be shared storage, so it is read from the session.
-    Only when nothing is configured (a local run) a fresh local folder is made
-    and registered as the checkpoint directory.
+    On a cluster this must be shared storage, so it is read from the session
+    and a missing setting is an error. Only a local-mode session with nothing
+    configured gets a fresh local folder, registered as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="pitchside-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/pitchside/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Keyed state functions refer to helpers of this package, so workers must
+    import it. The package is zipped on the driver and added with
+    ``addPyFile``, which serves it to every executor; where the package is
+    installed on the cluster this is harmless.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="pitchside-lib-")
+    archive = shutil.make_archive(f"{folder}/pitchside", "zip", package.parent, package.name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -22,10 +22,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = get_session("pitchside-tests", master="local[*]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="pitchside-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitchside-tests-"))
     yield session
 
 
