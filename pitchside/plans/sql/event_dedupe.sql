@@ -1,2 +1,3 @@
-WITH RECURSIVE /*kept_events*/
+-- key: seq
+WITH RECURSIVE /*include:kept_events*/
 SELECT seq, event_id, match_id, ingest_ts FROM kept

@@ -1,35 +1,7 @@
--- Final statistics per match: teams by first appearance, then counters by side.
-WITH RECURSIVE /*kept_events*/,
-home AS (
-  SELECT match_id, arg_min(team, seq) AS home_team
-  FROM kept WHERE coalesce(team, '') <> '' GROUP BY match_id
-),
-away AS (
-  SELECT k.match_id, arg_min(k.team, k.seq) AS away_team
-  FROM kept k JOIN home h ON k.match_id = h.match_id
-  WHERE coalesce(k.team, '') <> '' AND k.team <> h.home_team GROUP BY k.match_id
-),
-sided AS (
-  SELECT k.*, coalesce(h.home_team, '') AS home_team, coalesce(a.away_team, '') AS away_team,
-         coalesce(k.team, '') <> '' AND k.team = h.home_team AS is_home
-  FROM kept k LEFT JOIN home h ON k.match_id = h.match_id LEFT JOIN away a ON k.match_id = a.match_id
-)
-SELECT match_id,
-       arg_max(minute, seq) AS minute,
-       any_value(home_team) AS home_team, any_value(away_team) AS away_team,
-       CAST(count_if(is_home AND event_type = 'goal') AS BIGINT) AS home_goals,
-       CAST(count_if(NOT is_home AND event_type = 'goal') AS BIGINT) AS away_goals,
-       CAST(count_if(is_home AND event_type = 'shot') AS BIGINT) AS home_shots,
-       CAST(count_if(NOT is_home AND event_type = 'shot') AS BIGINT) AS away_shots,
-       CAST(count_if(is_home AND event_type = 'shot' AND detail = 'on_target') AS BIGINT) AS home_shots_on_target,
-       CAST(count_if(NOT is_home AND event_type = 'shot' AND detail = 'on_target') AS BIGINT) AS away_shots_on_target,
-       CAST(count_if(is_home AND event_type = 'foul') AS BIGINT) AS home_fouls,
-       CAST(count_if(NOT is_home AND event_type = 'foul') AS BIGINT) AS away_fouls,
-       CAST(count_if(is_home AND event_type = 'corner') AS BIGINT) AS home_corners,
-       CAST(count_if(NOT is_home AND event_type = 'corner') AS BIGINT) AS away_corners,
-       CAST(count_if(is_home AND event_type = 'card' AND detail = 'yellow') AS BIGINT) AS home_yellow_cards,
-       CAST(count_if(NOT is_home AND event_type = 'card' AND detail = 'yellow') AS BIGINT) AS away_yellow_cards,
-       CAST(count_if(is_home AND event_type = 'card' AND detail = 'red') AS BIGINT) AS home_red_cards,
-       CAST(count_if(NOT is_home AND event_type = 'card' AND detail = 'red') AS BIGINT) AS away_red_cards,
-       strftime(arg_max(ingest_ts, seq) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ') AS updated_at
-FROM sided GROUP BY match_id
+-- key: match_id
+-- Final statistics per match over counted events.
+WITH RECURSIVE /*include:kept_events*/,
+base AS (SELECT * FROM kept),
+/*include:sided*/,
+/*include:final_stats*/
+SELECT match_id, minute, home_team, away_team, home_goals, away_goals, home_shots, away_shots, home_shots_on_target, away_shots_on_target, home_fouls, away_fouls, home_corners, away_corners, home_yellow_cards, away_yellow_cards, home_red_cards, away_red_cards, updated_at FROM final_stats

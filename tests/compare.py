@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from pathlib import Path
 
 import duckdb
@@ -29,6 +30,9 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
+        elif s.dtype == object and isinstance(s.dropna().head(1).tolist()[0] if s.notna().any() else None,
+                                              datetime.date):
+            out[c] = pd.to_datetime(s).astype("datetime64[us]")
     return out
 
 
