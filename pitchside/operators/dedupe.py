@@ -39,6 +39,7 @@ def dedupe_events(events: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS) ->
     ``events`` needs ``event_id``, ``seq``, ``match_id`` and ``ingest_ts``.
     """
     cols = events.columns
+    seq_type = events.schema["seq"].dataType.simpleString()
     ttl_us = int(ttl_seconds) * 1_000_000
     keyed = events.withColumn("_dk", dedupe_key(F.col("event_id"), F.col("seq")))
 
@@ -62,7 +63,7 @@ def dedupe_events(events: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS) ->
     chains = (tail.groupBy("_dk", "_start")
               .agg(F.array_sort(F.collect_list(F.struct(F.col("_ts"), F.col("seq")))).alias("_arr"))
               .select("_dk", F.explode(F.expr(
-                  f"""aggregate(_arr, named_struct('last', _start, 'kept', array(cast(null as bigint))),
+                  f"""aggregate(_arr, named_struct('last', _start, 'kept', array(cast(null as {seq_type}))),
                         (acc, x) -> if(x._ts >= acc.last + {ttl_us},
                                        named_struct('last', x._ts, 'kept', concat(acc.kept, array(x.seq))),
                                        acc)).kept""")).alias("seq"))

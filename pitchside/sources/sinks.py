@@ -50,10 +50,15 @@ def write_messages(messages: DataFrame, path: str, mode: str = "append") -> None
 
 
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """The row with the largest ``order`` per ``key``; a partial aggregation, no window."""
+    """The row with the largest ``order`` per ``key``; a partial aggregation, no window.
+
+    A row with a null ``order`` (such as a saved row that predates the
+    stream) ranks below every ordered row but is kept when it is the only one.
+    """
     others = [c for c in df.columns if c not in (key, order)]
     packed = F.struct(F.col(order), *[F.col(c) for c in others])
-    return (df.groupBy(key).agg(F.max_by(packed, F.col(order)).alias("_r"))
+    rank = F.struct(F.col(order).isNotNull().alias("known"), F.col(order).alias("value"))
+    return (df.groupBy(key).agg(F.max_by(packed, rank).alias("_r"))
             .select(key, "_r.*").select(*df.columns))
 
 
