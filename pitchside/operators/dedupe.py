@@ -9,12 +9,13 @@ Rows without an ID are always kept. Whole repeated rows (equal ``seq``) are one
 arrival.
 
 Plan: one shuffle on the dedupe key (ID-less rows get a key of their own, so
-they spread evenly), then one sort. A window per ID drops whole repeats and
-splits arrivals into sessions (gaps of at least ``ttl``). A session shorter
-than ``ttl`` keeps only its first arrival. Only the tail of a longer session,
-where the kept copies form a chain, is folded in order by a JVM-side
-``aggregate``. The chain is sequential by definition, so all copies of one ID
-meet in one task.
+they spread evenly) and one sort. A window per key drops whole repeats and
+splits arrivals into sessions (gaps of at least ``ttl``). One aggregation per
+session, on the data as the shuffle left it, emits the session's first row
+and, for the part of a session more than ``ttl`` after its start, the chain of
+kept copies folded in order by a JVM-side ``aggregate``. The chain is
+sequential by definition, so all copies of one ID meet in one task; nothing
+is joined back, so the log is read and shuffled once.
 """
 
 from __future__ import annotations
@@ -39,7 +40,6 @@ def dedupe_events(events: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS) ->
     ``events`` needs ``event_id``, ``seq``, ``match_id`` and ``ingest_ts``.
     """
     cols = events.columns
-    seq_type = events.schema["seq"].dataType.simpleString()
     ttl_us = int(ttl_seconds) * 1_000_000
     keyed = events.withColumn("_dk", dedupe_key(F.col("event_id"), F.col("seq")))
 
@@ -50,27 +50,29 @@ def dedupe_events(events: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS) ->
                            F.lag(ts_us).over(w).alias("_prev_ts"))
     flagged = flagged.filter(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
     new_session = F.col("_prev_ts").isNull() | ((F.col("_ts") - F.col("_prev_ts")) >= F.lit(ttl_us))
-    flagged = flagged.withColumn("_new", new_session)
     flagged = flagged.withColumn(
-        "_start", F.max(F.when(F.col("_new"), F.col("_ts"))).over(
+        "_start", F.max(F.when(new_session, F.col("_ts"))).over(
             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    in_head = (F.col("_ts") - F.col("_start")) < F.lit(ttl_us)
-
-    head_kept = flagged.filter(in_head & F.col("_new"))
-
-    # Tails of sessions longer than the TTL: fold the chain of kept copies.
-    tail = flagged.filter(~in_head)
-    chains = (tail.groupBy("_dk", "_start")
-              .agg(F.array_sort(F.collect_list(F.struct(F.col("_ts"), F.col("seq")))).alias("_arr"))
-              .select("_dk", F.explode(F.expr(
-                  f"""aggregate(_arr, named_struct('last', _start, 'kept', array(cast(null as {seq_type}))),
-                        (acc, x) -> if(x._ts >= acc.last + {ttl_us},
-                                       named_struct('last', x._ts, 'kept', concat(acc.kept, array(x.seq))),
-                                       acc)).kept""")).alias("seq"))
-              .filter(F.col("seq").isNotNull()))
-    tail_kept = tail.join(chains, on=["_dk", "seq"], how="left_semi")
-
-    return head_kept.select(*cols).unionByName(tail_kept.select(*cols))
+    in_tail = (F.col("_ts") - F.col("_start")) >= F.lit(ttl_us)
+
+    row = F.struct(*[F.col(c) for c in cols])
+    arrival = F.struct(F.col("_ts"), F.col("seq"), F.col("match_id"))
+    entry = F.struct(arrival.alias("at"), row.alias("row"))
+    sessions = flagged.groupBy("_dk", "_start").agg(
+        F.min_by(row, arrival).alias("_head"),
+        F.collect_list(F.when(in_tail, entry)).alias("_tail"))
+    # Tail arrivals in arrival order, then the chain: kept when at least ttl after the last kept.
+    ordered = F.array_sort(F.col("_tail"), lambda a, b: F.when(a["at"] < b["at"], -1)
+                           .when(a["at"] > b["at"], 1).otherwise(0))
+    chain = F.aggregate(
+        ordered,
+        F.struct(F.col("_start").alias("last"), F.slice(F.col("_tail"), 1, 0).alias("kept")),
+        lambda acc, x: F.when(x["at"]["_ts"] >= acc["last"] + F.lit(ttl_us),
+                              F.struct(x["at"]["_ts"].alias("last"),
+                                       F.concat(acc["kept"], F.array(x)).alias("kept")))
+        .otherwise(acc))
+    kept = F.concat(F.array(F.col("_head")), F.transform(chain["kept"], lambda x: x["row"]))
+    return sessions.select(F.explode(kept).alias("_r")).select("_r.*")
 
 
 def distinct_arrivals(events: DataFrame) -> DataFrame:

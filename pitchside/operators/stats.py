@@ -31,12 +31,13 @@ def _team_key() -> Column:
 def per_team_summary(events: DataFrame) -> DataFrame:
     """One row per (match_id, team) with first seq, event count, counters and last event."""
     flags = counter_flags(F.col("event_type"), F.col("detail"))
-    last = F.max(F.struct(F.col("seq"), F.col("minute"), F.col("ingest_ts"), F.col("event_id"),
-                          F.col("event_type"), F.col("team"), F.col("player"))).alias("last")
+    # Numeric buffers only, so this aggregation over every event stays a hash aggregate.
     return (events.withColumn(TEAM, _team_key())
             .groupBy("match_id", TEAM)
             .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n_events"),
-                 *[F.sum(flags[c]).alias(c) for c in COUNTERS], last))
+                 *[F.sum(flags[c]).alias(c) for c in COUNTERS],
+                 F.max("seq").alias("last_seq"), F.max_by("minute", "seq").alias("last_minute"),
+                 F.max_by("ingest_ts", "seq").alias("last_ingest_ts")))
 
 
 def _with_sides(per_team: DataFrame) -> DataFrame:
@@ -82,9 +83,10 @@ def match_stats(events: DataFrame) -> DataFrame:
     out = sided.groupBy("match_id").agg(
         F.coalesce(F.first("_home.team"), F.lit("")).alias("home_team"),
         F.coalesce(F.first("_away.team"), F.lit("")).alias("away_team"),
-        F.max("last").alias("_last"), *aggs)
-    return out.select("match_id", F.col("_last.minute").alias("minute"), "home_team", "away_team",
-                      *SIDE_COUNTERS, utc_text(F.col("_last.ingest_ts")).alias("updated_at"))
+        F.max_by("last_minute", "last_seq").alias("minute"),
+        F.max_by("last_ingest_ts", "last_seq").alias("_last_ingest_ts"), *aggs)
+    return out.select("match_id", "minute", "home_team", "away_team",
+                      *SIDE_COUNTERS, utc_text(F.col("_last_ingest_ts")).alias("updated_at"))
 
 
 def latest_state(events: DataFrame) -> DataFrame:
@@ -228,14 +230,16 @@ def resume_stats(saved: DataFrame, new_events: DataFrame) -> DataFrame:
         aggs.append(F.sum(F.when(~is_home, F.col(c)).otherwise(0)).cast("long").alias(f"_n_away_{c}"))
     new = pt.groupBy("match_id").agg(F.first("_home").alias("_n_home"),
                                      F.first("_away").alias("_n_away"),
-                                     F.max("last").alias("_last"), *aggs)
+                                     F.max_by("last_minute", "last_seq").alias("_last_minute"),
+                                     F.max_by("last_ingest_ts", "last_seq").alias("_last_ingest_ts"),
+                                     *aggs)
     both = saved.join(new, "match_id", "full_outer")
     counters = [(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_n_{c}"), F.lit(0)))
                 .cast("long").alias(c) for c in SIDE_COUNTERS]
     return both.select(
         "match_id",
-        F.coalesce(F.col("_last.minute"), F.col("minute")).alias("minute"),
+        F.coalesce(F.col("_last_minute"), F.col("minute")).alias("minute"),
         F.coalesce(F.nullif(F.col("home_team"), F.lit("")), F.col("_n_home"), F.lit("")).alias("home_team"),
         F.coalesce(F.nullif(F.col("away_team"), F.lit("")), F.col("_n_away"), F.lit("")).alias("away_team"),
         *counters,
-        F.coalesce(utc_text(F.col("_last.ingest_ts")), F.col("updated_at")).alias("updated_at"))
+        F.coalesce(utc_text(F.col("_last_ingest_ts")), F.col("updated_at")).alias("updated_at"))
