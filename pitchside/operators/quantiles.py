@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.operators.scan import DEFAULT_CHUNK_ROWS, KeyedScan
+from pitchside.operators.scan import KeyedScan
 
 
 def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, tiebreak: str,
-                   chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                   chunk_rows: int | None = None) -> DataFrame:
     """The ``q`` quantile of ``value`` per group, linear between the two nearest ranks.
 
     For n sorted values v0..v(n-1) the result is at position q*(n-1). Rows

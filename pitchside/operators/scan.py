@@ -11,7 +11,9 @@ boundaries.
 Both side tables (the hot keys and the per-chunk carries) have at most
 ``2 * total_rows / chunk_rows`` rows, whatever the number of keys, so they are
 broadcast safely. Keys below the threshold form a single chunk, and their scan
-is a plain window.
+is a plain window. When no key is hot (checked once on the bounded hot-key
+table) the plan is that window alone; when some are, the partitioned rows are
+checkpointed once, because the scan and the carries both read them.
 """
 
 from __future__ import annotations
@@ -19,8 +21,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows above which one key is split across several tasks.
+from pitchside.session import checkpoint_root
+
+# Rows above which one key is split across several tasks; the session setting
+# CHUNK_ROWS_SETTING overrides it.
 DEFAULT_CHUNK_ROWS = 1_000_000
+CHUNK_ROWS_SETTING = "pitchside.scan.chunkRows"
 
 _HELPERS = ["_k", "_lo", "_hi", "_chunk"]
 
@@ -33,10 +39,12 @@ class KeyedScan:
     """
 
     def __init__(self, df: DataFrame, key: str, order: list[str],
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS, sizes_from: DataFrame | None = None):
+                 chunk_rows: int | None = None, sizes_from: DataFrame | None = None):
         """``sizes_from`` may be a cheaper superset of ``df`` (for example the
         input before deduplication) from which hot keys and their order range
         are measured; it only shapes the chunks, never the results."""
+        if chunk_rows is None:
+            chunk_rows = int(df.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
         self.key = key
         self.order = list(order)
         first = self.order[0]
@@ -46,12 +54,26 @@ class KeyedScan:
                .select(key, F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("long").alias("_k"),
                        "_lo", "_hi"))
         self.hot_keys = hot.select(key)
+        # One small job: the hot table has at most total_rows / chunk_rows rows.
+        self.has_hot = hot.limit(1).count() > 0
+        self.window = Window.partitionBy(key, "_chunk").orderBy(*self.order)
+        if not self.has_hot:
+            # Every key is one chunk: a plain window, and the carry branches fold away.
+            order_type = df.schema[first].dataType
+            self.rows = df.select("*", F.lit(None).cast("long").alias("_k"),
+                                  F.lit(None).cast(order_type).alias("_lo"),
+                                  F.lit(None).cast(order_type).alias("_hi"),
+                                  F.lit(0).cast("long").alias("_chunk")).repartition(key)
+            self.hot = F.lit(False)
+            return
         joined = df.join(F.broadcast(hot), on=key, how="left")
         width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col("_k").cast("double")
         chunk = F.when(F.col("_k").isNull(), F.lit(0).cast("long")).otherwise(
             F.floor((F.col(first) - F.col("_lo")).cast("double") / width).cast("long"))
-        self.rows = joined.withColumn("_chunk", chunk).repartition(key, "_chunk")
-        self.window = Window.partitionBy(key, "_chunk").orderBy(*self.order)
+        # The partitioned rows feed the scan and the per-chunk carries; checkpoint them once
+        # (in the session's checkpoint folder) so the input is not computed twice.
+        checkpoint_root(df.sparkSession)
+        self.rows = joined.withColumn("_chunk", chunk).repartition(key, "_chunk").checkpoint()
         self.hot = F.col("_k").isNotNull()
 
     @property

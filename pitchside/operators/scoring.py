@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.columns import (SHOT_TYPES, distance_to_goal, geometric_xg, shot_angle,
                                          shot_type, with_win_probability)
-from pitchside.operators.scan import DEFAULT_CHUNK_ROWS, KeyedScan
+from pitchside.operators.scan import KeyedScan
 
 SHOT_EVENT_TYPES = ["shot", "goal"]
 # Serving defaults for a shot with no coordinates.
@@ -113,7 +113,7 @@ def prediction_records(snapshots: DataFrame, win_probability: Column | None = No
         win_probability.alias("win_probability"))
 
 
-def reset_xg_totals(running: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def reset_xg_totals(running: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     """Served xG totals that restart after every non-shot event.
 
     On a shot or goal row each total is the previous row's total (0 after a

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.columns import (COUNTERS, SIDE_COUNTERS, STATS_COLUMNS, counter_flags,
                                          utc_text)
-from pitchside.operators.scan import DEFAULT_CHUNK_ROWS, KeyedScan
+from pitchside.operators.scan import KeyedScan
 
 TEAM = "_team"
 
@@ -125,7 +125,7 @@ def active_matches(events: DataFrame) -> DataFrame:
     return ids.withColumn("n_active", F.count(F.lit(1)).over(Window.partitionBy()).cast("long"))
 
 
-def running_stats(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+def running_stats(events: DataFrame, chunk_rows: int | None = None,
                   shot_xg: Column | None = None, sizes_from: DataFrame | None = None) -> DataFrame:
     """One snapshot per event, from the events of its match with seq up to its own.
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.columns import SIDE_COUNTERS, STATS_COLUMNS
 from pitchside.operators import dedupe, stats
-from pitchside.operators.scan import DEFAULT_CHUNK_ROWS
 from pitchside.session import scratch_path
 from pitchside.sources import sinks
 from pitchside.sources.snapshots import decode_snapshots
@@ -84,14 +83,14 @@ def active_matches(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def running_snapshots(spark: SparkSession, folder: str,
-                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                      chunk_rows: int | None = None) -> DataFrame:
     """One statistics snapshot per counted event, with the event's own fields kept."""
     return stats.running_stats(kept_events(spark, folder), chunk_rows,
                                sizes_from=match_events(spark, folder))
 
 
 def running_stats(spark: SparkSession, folder: str, output: str | None = None,
-                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                  chunk_rows: int | None = None) -> DataFrame:
     """Snapshots after every counted event, published as the JSON stats changelog."""
     snaps = running_snapshots(spark, folder, chunk_rows).select(*stats.RUNNING_STATS_COLUMNS)
     path = output or scratch_path(spark, "stats_changelog")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.columns import (band, distance_to_goal, geometric_xg, shot_type,
                                          with_win_probability)
 from pitchside.operators import scoring, stats
-from pitchside.operators.scan import DEFAULT_CHUNK_ROWS, KeyedScan
+from pitchside.operators.scan import KeyedScan
 from pitchside.plans.events import kept_events
 from pitchside.session import scratch_path
 from pitchside.sources import sinks
@@ -25,7 +25,7 @@ def distinct_shots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "shot_samples").dropDuplicates(["shot_id"])
 
 
-def running_with_xg(spark: SparkSession, folder: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+def running_with_xg(spark: SparkSession, folder: str, chunk_rows: int | None = None,
                     mirror: bool = False) -> DataFrame:
     """Snapshots after every counted event, carrying formula xG per shot and running totals."""
     return stats.running_stats(kept_events(spark, folder), chunk_rows, scoring.event_xg(mirror),
