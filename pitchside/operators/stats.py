@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import (COUNTERS, SIDE_COUNTERS, STATS_COLUMNS, counter_flags,
+from pitchside.functions.columns import (COUNTERS, SIDE_COUNTERS, counter_flags,
                                          utc_text)
 from pitchside.operators.scan import KeyedScan
+from pitchside.session import checkpoint_root
 
 TEAM = "_team"
 
@@ -119,10 +120,21 @@ def event_history(events: DataFrame) -> DataFrame:
                     .alias("events")))
 
 
+def with_row_count(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with its number of rows on every row.
+
+    ``df`` is checkpointed to the session's checkpoint folder, counted, and
+    the count added as a literal: one number passes through the driver, and no
+    task gathers all rows as a global window would.
+    """
+    checkpoint_root(df.sparkSession)
+    stored = df.checkpoint()
+    return stored.withColumn(name, F.lit(stored.count()).cast("long"))
+
+
 def active_matches(events: DataFrame) -> DataFrame:
     """Distinct match IDs with the size of the set on every row."""
-    ids = events.select("match_id").distinct()
-    return ids.withColumn("n_active", F.count(F.lit(1)).over(Window.partitionBy()).cast("long"))
+    return with_row_count(events.select("match_id").distinct(), "n_active")
 
 
 def running_stats(events: DataFrame, chunk_rows: int | None = None,

@@ -7,7 +7,7 @@ fresh folder under the session's checkpoint root) and return what was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions.columns import SIDE_COUNTERS, STATS_COLUMNS
@@ -138,7 +138,7 @@ def match_listing(spark: SparkSession, folder: str) -> DataFrame:
     stored = saved_stats(spark, folder)
     listed = stored.join(active, "match_id", "left_semi").select(
         "match_id", "home_team", "away_team", "home_goals", "away_goals", "minute")
-    return listed.withColumn("n_listed", F.count(F.lit(1)).over(Window.partitionBy()).cast("long"))
+    return stats.with_row_count(listed, "n_listed")
 
 
 def stats_drift_check(spark: SparkSession, folder: str) -> DataFrame:
