@@ -14,7 +14,7 @@ from pitchside.operators import dedupe, scoring, stats
 from pitchside.operators.scan import KeyedScan
 from pitchside.plans.events import kept_events, match_results
 from pitchside.plans.scoring import state_features_of
-from pitchside.session import scratch_path
+from pitchside.session import materialize, scratch_path
 from pitchside.sources import sinks
 from pitchside.sources.tables import match_events
 
@@ -34,8 +34,8 @@ def _off(c: str):
 
 def feed_audit(spark: SparkSession, folder: str) -> DataFrame:
     """One row per logged event and feed-contract rule it breaks."""
-    events = dedupe.distinct_arrivals(match_events(spark, folder))
-    teams = stats.infer_teams(kept_events(spark, folder)).select("match_id", "home_team", "away_team")
+    events = materialize(dedupe.distinct_arrivals(match_events(spark, folder)))
+    teams = stats.infer_teams(dedupe.dedupe_events(events)).select("match_id", "home_team", "away_team")
 
     by_match = KeyedScan(events, "match_id", ["seq"])
     prev = by_match.scan(prev={"_p_type": F.col("event_type"), "_p_detail": F.col("detail"),

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pitchside.functions.columns import band
 from pitchside.operators import dedupe, ingest
 from pitchside.operators.quantiles import exact_quantile
-from pitchside.plans.events import kept_events
 from pitchside.plans.ingest import distinct_events, intake
+from pitchside.session import materialize
 from pitchside.sources.tables import feed_messages, match_events, read_table
 
 LATENCY_STEPS = [(0.1, "yellow"), (0.5, "red")]
@@ -76,10 +76,10 @@ def _counter(df: DataFrame, name: str, label) -> DataFrame:
 def intake_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Pipeline counters: received, rejected, published, IDs generated, processed,
     duplicates, unparseable and predictions by model."""
-    events = distinct_events(spark, folder)
+    events = materialize(distinct_events(spark, folder))
     validated = ingest.validate(events)
-    accepted = intake(events)
-    kept = dedupe.dedupe_events(accepted)
+    accepted = materialize(intake(events))
+    kept = materialize(dedupe.dedupe_events(accepted))
     empty = F.lit("")
     parts = [
         _counter(events, "received", F.coalesce(F.col("event_type"), empty)),
@@ -102,9 +102,9 @@ def intake_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_event_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals, counted events, distinct matches and duplicates per UTC hour."""
-    arrivals = dedupe.distinct_arrivals(match_events(spark, folder)).withColumn(
+    arrivals = materialize(dedupe.distinct_arrivals(match_events(spark, folder))).withColumn(
         "hour", F.date_trunc("hour", "ingest_ts"))
-    kept = kept_events(spark, folder).withColumn("hour", F.date_trunc("hour", "ingest_ts"))
+    kept = dedupe.dedupe_events(arrivals)
     a = arrivals.groupBy("hour").agg(F.count(F.lit(1)).alias("arrivals"))
     m = arrivals.select("hour", "match_id").distinct().groupBy("hour").agg(
         F.count(F.lit(1)).alias("matches"))

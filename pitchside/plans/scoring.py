@@ -10,7 +10,7 @@ from pitchside.functions.columns import (band, distance_to_goal, geometric_xg, s
 from pitchside.operators import scoring, stats
 from pitchside.operators.scan import KeyedScan
 from pitchside.plans.events import kept_events
-from pitchside.session import scratch_path
+from pitchside.session import materialize, scratch_path
 from pitchside.sources import sinks
 from pitchside.sources.tables import read_table
 
@@ -123,6 +123,7 @@ def _final_xg(kept: DataFrame, goal_once: bool) -> DataFrame:
     The side rule needs only each match's home team and its first seq, which
     come from the per-team aggregation; no ordered scan of the whole match.
     """
+    kept = materialize(kept)
     teams = stats.infer_teams(kept).select("match_id", "home_team", "home_first_seq")
     shots = kept.filter(scoring.is_shot(F.col("event_type")))
     if goal_once:

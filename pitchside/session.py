@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_session(app_name: str = "pitchside", master: str | None = None,
@@ -81,3 +81,14 @@ def ship_library(spark: SparkSession) -> None:
     archive = shutil.make_archive(f"{folder}/pitchside", "zip", package.parent, package.name)
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder.
+
+    For a job that reads one expensive intermediate (such as the deduplicated
+    event log) in several branches: each branch then reads the stored rows
+    instead of recomputing the scan and shuffles behind them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
