@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.columns import (SHOT_TYPES, distance_to_goal, geometric_xg, shot_angle,
                                          shot_type, with_win_probability)
-from pitchside.operators.scan import KeyedScan
 
 SHOT_EVENT_TYPES = ["shot", "goal"]
 # Serving defaults for a shot with no coordinates.
@@ -113,27 +112,14 @@ def prediction_records(snapshots: DataFrame, win_probability: Column | None = No
         win_probability.alias("win_probability"))
 
 
-def reset_xg_totals(running: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+def reset_xg_totals(running: DataFrame) -> DataFrame:
     """Served xG totals that restart after every non-shot event.
 
     On a shot or goal row each total is the previous row's total (0 after a
     non-shot row) plus this shot's xG for its side, rounded to 3 places at each
-    step; non-shot rows have null totals. Each running total is a multiple of
-    0.001, so the rounded step equals adding the shot's own rounded xG. The
-    totals are therefore plain running sums within each run of consecutive
-    shots. Runs are keyed by (match, number of non-shot events so far).
+    step; non-shot rows have null totals. ``running`` is the running-statistics
+    scan with xG, which carries these totals as ``reset_home_xg`` and
+    ``reset_away_xg``.
     """
-    shots = running.withColumn(
-        "_run", F.concat_ws("#", F.col("match_id"), F.col("non_shot_events").cast("string")))
-    to_home = F.coalesce(F.col("team") == F.col("home_team"), F.lit(False))
-    step = F.round(F.col("shot_xg").cast("decimal(18,4)"), 3)
-    zero = F.lit(0).cast("decimal(18,3)")
-    scan = KeyedScan(shots, "_run", ["seq"], chunk_rows)
-    out = scan.scan(sums={
-        "_rh": F.when(to_home, F.coalesce(step, zero)).otherwise(zero),
-        "_ra": F.when(to_home, zero).otherwise(F.coalesce(step, zero))})
-    is_shot_row = F.col("shot_xg").isNotNull()
-    return KeyedScan.finish(out).select(
-        "match_id", "seq", "shot_xg",
-        F.when(is_shot_row, F.col("_rh").cast("double")).alias("home_xg"),
-        F.when(is_shot_row, F.col("_ra").cast("double")).alias("away_xg"))
+    return running.select("match_id", "seq", "shot_xg", F.col("reset_home_xg").alias("home_xg"),
+                          F.col("reset_away_xg").alias("away_xg"))

@@ -154,7 +154,12 @@ def running_stats(events: DataFrame, chunk_rows: int | None = None,
     xG goes home when the event's team equals the home team known then (even
     when both are empty). Sums are exact decimals, rounded once to 3 places.
     It also counts ``non_shot_events`` so far, which numbers the runs of
-    consecutive shots.
+    consecutive shots, and gives the served totals that restart after every
+    non-shot event (``reset_home_xg``, ``reset_away_xg``; null on non-shot
+    rows). Each served total is the previous one plus the shot's xG rounded to
+    3 places, so it equals the running sum of rounded steps minus that sum at
+    the last non-shot row; that sum never decreases, so a running maximum over
+    the non-shot rows finds it, in a second pass over the same partitions.
     """
     scan = KeyedScan(events, "match_id", ["seq"], chunk_rows, sizes_from)
     # Teams of hot matches from the already partitioned rows; one row per hot match.
@@ -197,9 +202,22 @@ def running_stats(events: DataFrame, chunk_rows: int | None = None,
         sums["_home_xg"] = F.when(to_home, F.coalesce(xg, zero)).otherwise(zero)
         sums["_away_xg"] = F.when(to_home, zero).otherwise(F.coalesce(xg, zero))
         sums["non_shot_events"] = F.col("shot_xg").isNull().cast("long")
+        step = F.round(xg, 3)
+        zero3 = F.lit(0).cast("decimal(18,3)")
+        sums["_home_steps"] = F.when(to_home, F.coalesce(step, zero3)).otherwise(zero3)
+        sums["_away_steps"] = F.when(to_home, zero3).otherwise(F.coalesce(step, zero3))
+        shot_row = F.col("shot_xg").isNotNull()
+        served = [F.when(shot_row, (F.col(f"_{side}_steps") - F.coalesce(F.col(f"_{side}_base"), zero3))
+                         .cast("double")).alias(f"reset_{side}_xg") for side in ("home", "away")]
         extra = ["shot_xg", F.round(F.col("_home_xg"), 3).cast("double").alias("home_xg"),
-                 F.round(F.col("_away_xg"), 3).cast("double").alias("away_xg"), "non_shot_events"]
+                 F.round(F.col("_away_xg"), 3).cast("double").alias("away_xg"), "non_shot_events",
+                 *served]
     scanned = scan.scan(rows, sums=sums)
+    if shot_xg is not None:
+        not_shot = F.col("shot_xg").isNull()
+        scanned = scan.scan(scanned, maxes={
+            "_home_base": F.when(not_shot, F.col("_home_steps")),
+            "_away_base": F.when(not_shot, F.col("_away_steps"))})
     out = scanned.select(
         "match_id", "seq", "minute", "event_type",
         F.coalesce(F.col("_home_then"), F.lit("")).alias("home_team"),
