@@ -158,7 +158,7 @@ def shot_training_rows(kept: DataFrame) -> DataFrame:
 
 def shot_training_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Labelled xG training rows from real events, written as a headered CSV table."""
-    rows = shot_training_rows(kept_events(spark, folder))
+    rows = materialize(shot_training_rows(kept_events(spark, folder)))
     sinks.write_csv_with_header(rows, output or scratch_path(spark, "shot_training_table"))
     return rows
 
@@ -171,7 +171,7 @@ def state_training_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_training_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every snapshot's win features labelled with its match's final result, written as CSV."""
-    rows = state_training_rows(spark, folder)
+    rows = materialize(state_training_rows(spark, folder))
     sinks.write_csv_with_header(rows, output or scratch_path(spark, "state_training_table"))
     return rows
 

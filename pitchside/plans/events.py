@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.columns import SIDE_COUNTERS, STATS_COLUMNS
 from pitchside.operators import dedupe, stats
-from pitchside.session import scratch_path
+from pitchside.session import materialize, scratch_path
 from pitchside.sources import sinks
 from pitchside.sources.snapshots import decode_snapshots
 from pitchside.sources.tables import match_events, read_table
@@ -92,7 +92,8 @@ def running_snapshots(spark: SparkSession, folder: str,
 def running_stats(spark: SparkSession, folder: str, output: str | None = None,
                   chunk_rows: int | None = None) -> DataFrame:
     """Snapshots after every counted event, published as the JSON stats changelog."""
-    snaps = running_snapshots(spark, folder, chunk_rows).select(*stats.RUNNING_STATS_COLUMNS)
+    snaps = materialize(
+        running_snapshots(spark, folder, chunk_rows).select(*stats.RUNNING_STATS_COLUMNS))
     path = output or scratch_path(spark, "stats_changelog")
     value = F.to_json(F.struct(*[F.col(c) for c in STATS_COLUMNS]))
     sinks.write_messages(sinks.to_message(snaps, F.col("match_id"), value), path)

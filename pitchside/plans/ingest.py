@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.operators import dedupe, ingest
-from pitchside.session import scratch_path
+from pitchside.session import materialize, scratch_path
 from pitchside.sources import sinks
 from pitchside.sources.tables import feed_messages, match_events
 
@@ -59,10 +59,10 @@ def event_validation(spark: SparkSession, folder: str) -> DataFrame:
 def event_intake(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate, assign IDs, fill timestamps, publish keyed JSON and store accepted events."""
     root = output or scratch_path(spark, "intake")
-    events = distinct_events(spark, folder)
-    rejected = ingest.validate(events).filter(F.col("reject_reason").isNotNull())
+    checked = materialize(ingest.validate(distinct_events(spark, folder)))
+    rejected = checked.filter(F.col("reject_reason").isNotNull())
     sinks.write_table(rejected, f"{root}/rejected")
-    accepted = intake(events)
+    accepted = intake(checked.drop("reject_reason"))
     sinks.write_table(accepted, f"{root}/accepted")
     stored = spark.read.parquet(f"{root}/accepted")
     sinks.write_messages(sinks.to_message(stored, F.col("match_id"), ingest.event_json(stored)),
@@ -86,8 +86,8 @@ def timestamp_fill(spark: SparkSession, folder: str) -> DataFrame:
 def event_publish(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Accepted events as keyed JSON messages, written to the events sink."""
     accepted = intake(distinct_events(spark, folder))
-    messages = accepted.select("seq", F.col("match_id").alias("key"),
-                               ingest.event_json(accepted).alias("value"))
+    messages = materialize(accepted.select("seq", F.col("match_id").alias("key"),
+                                           ingest.event_json(accepted).alias("value")))
     path = output or scratch_path(spark, "events_topic")
     sinks.write_messages(messages, path)
     return messages
