@@ -142,44 +142,44 @@ def win_probability_lookup(spark: SparkSession) -> DataFrame:
     ``away_red_flag`` (0/1) and ``goal_diff_key`` (-20..20). Values are the
     unrounded ``p_home_win``, ``p_draw`` and ``p_away_win``. The table has
     91 x 2 x 2 x 41 rows whatever the data size, so it is safe to broadcast.
+
+    Built in two steps: the distribution of the change in goal difference for
+    each (minute, red-card flags), from all 16 x 16 remaining-goal outcomes,
+    then, for each current difference, the mass that ends above, at or below 0.
     """
     n = POISSON_MAX_GOALS + 1
-    span = 2 * GOAL_DIFF_SETTLED + 1
-    keys = (spark.range(91 * 4 * span)
-            .select((F.col("id") % 91).alias("minute_key"),
-                    ((F.col("id") / 91).cast("long") % 2).alias("home_red_flag"),
-                    ((F.col("id") / 182).cast("long") % 2).alias("away_red_flag"),
-                    ((F.col("id") / 364).cast("long") - GOAL_DIFF_SETTLED).alias("goal_diff_key")))
+    states = (spark.range(91 * 4)
+              .select((F.col("id") % 91).alias("minute_key"),
+                      ((F.col("id") / 91).cast("long") % 2).alias("home_red_flag"),
+                      ((F.col("id") / 182).cast("long") % 2).alias("away_red_flag")))
     r = F.least(F.greatest((F.lit(90.0) - F.col("minute_key")) / F.lit(90.0), F.lit(0.0)), F.lit(1.0))
-    keys = keys.withColumn("lh", r * POISSON_HOME_RATE).withColumn("la", r * POISSON_AWAY_RATE)
-    fold = F.expr(f"""
-        aggregate(sequence(0, {n * n - 1}),
-                  named_struct('hw', 0D, 'dr', 0D, 'aw', 0D),
-                  (acc, i) -> (
-                    with_mass(acc, i)
-                  ))""".replace("with_mass(acc, i)", _mass_expr(n)))
-    out = keys.withColumn("m", fold)
-    total = F.col("m.hw") + F.col("m.dr") + F.col("m.aw")
-    return out.select("minute_key", "home_red_flag", "away_red_flag", "goal_diff_key",
-                      (F.col("m.hw") / total).alias("p_home_win"),
-                      (F.col("m.dr") / total).alias("p_draw"),
-                      (F.col("m.aw") / total).alias("p_away_win"))
-
-
-def _mass_expr(n: int) -> str:
-    """SQL lambda body adding one (home goals, away goals) outcome to the accumulator."""
-    h = f"cast(i div {n} as int)"
-    a = f"cast(i % {n} as int)"
-    mass = (f"(exp(-lh) * power(lh, {h}) / factorial({h}))"
-            f" * (exp(-la) * power(la, {a}) / factorial({a}))")
-    h2 = f"if(home_red_flag = 1, floor(0.6 * {h}), {h})"
-    a2 = f"if(home_red_flag = 1, floor(1.3 * {a}), {a})"
-    h3 = f"if(away_red_flag = 1, floor(1.3 * {h2}), {h2})"
-    a3 = f"if(away_red_flag = 1, floor(0.6 * {a2}), {a2})"
-    diff = f"(goal_diff_key + {h3} - {a3})"
-    return (f"named_struct('hw', acc.hw + if({diff} > 0, {mass}, 0D),"
-            f" 'dr', acc.dr + if({diff} = 0, {mass}, 0D),"
-            f" 'aw', acc.aw + if({diff} < 0, {mass}, 0D))")
+    outcomes = states.select("*", (r * POISSON_HOME_RATE).alias("lh"), (r * POISSON_AWAY_RATE).alias("la"),
+                             F.explode(F.sequence(F.lit(0), F.lit(n * n - 1))).alias("i"))
+    h = (F.col("i") / n).cast("int")
+    a = (F.col("i") % n).cast("int")
+    mass = (F.exp(-F.col("lh")) * F.pow(F.col("lh"), h) / F.factorial(h)
+            * F.exp(-F.col("la")) * F.pow(F.col("la"), a) / F.factorial(a))
+    home_red = F.col("home_red_flag") == 1
+    away_red = F.col("away_red_flag") == 1
+    h2 = F.when(home_red, F.floor(F.lit(0.6) * h)).otherwise(h)
+    a2 = F.when(home_red, F.floor(F.lit(1.3) * a)).otherwise(a)
+    h3 = F.when(away_red, F.floor(F.lit(1.3) * h2)).otherwise(h2)
+    a3 = F.when(away_red, F.floor(F.lit(0.6) * a2)).otherwise(a2)
+    state_keys = ["minute_key", "home_red_flag", "away_red_flag"]
+    change = (outcomes.groupBy(*state_keys, (h3 - a3).cast("long").alias("change"))
+              .agg(F.sum(mass).alias("mass")))
+    diffs = states.select(*state_keys, F.explode(F.sequence(
+        F.lit(-GOAL_DIFF_SETTLED).cast("long"), F.lit(GOAL_DIFF_SETTLED).cast("long"))).alias("goal_diff_key"))
+    final = F.col("goal_diff_key") + F.col("change")
+    sums = diffs.join(change, state_keys).groupBy(*state_keys, "goal_diff_key").agg(
+        F.sum(F.when(final > 0, F.col("mass")).otherwise(0.0)).alias("hw"),
+        F.sum(F.when(final == 0, F.col("mass")).otherwise(0.0)).alias("dr"),
+        F.sum(F.when(final < 0, F.col("mass")).otherwise(0.0)).alias("aw"))
+    total = F.col("hw") + F.col("dr") + F.col("aw")
+    return sums.select(*state_keys, "goal_diff_key",
+                       (F.col("hw") / total).alias("p_home_win"),
+                       (F.col("dr") / total).alias("p_draw"),
+                       (F.col("aw") / total).alias("p_away_win"))
 
 
 def with_win_probability(df: DataFrame, minute: str = "minute", home_goals: str = "home_goals",
