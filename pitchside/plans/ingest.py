@@ -113,8 +113,9 @@ def classify_feed(messages: DataFrame) -> DataFrame:
                                   F.col("partition").cast("string"), F.col("offset").cast("string"))
     out = out.withColumn("event_id", F.when(F.col("kind") == "accepted", F.col("event_id")))
     out = ingest.fill_timestamps(out, F.col("timestamp_msg"))
-    seq = (F.unix_micros("timestamp_msg").cast(FEED_SEQ) * F.lit(10 ** 15).cast(FEED_SEQ)
-           + F.col("partition").cast(FEED_SEQ) * F.lit(10 ** 11).cast(FEED_SEQ)
+    # Message time, then partition (below 10^6), then offset (below 10^14), in 38 digits.
+    seq = (F.unix_micros("timestamp_msg").cast(FEED_SEQ) * F.lit(str(10 ** 20)).cast(FEED_SEQ)
+           + F.col("partition").cast(FEED_SEQ) * F.lit(str(10 ** 14)).cast(FEED_SEQ)
            + F.col("offset").cast(FEED_SEQ)).cast(FEED_SEQ)
     return out.select("*", F.col("timestamp_msg").alias("ingest_ts"), seq.alias("seq"),
                       ingest.trace_id(F.col("headers")).alias("trace_id"))
