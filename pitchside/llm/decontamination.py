@@ -105,7 +105,7 @@ def prepare_items(rows: list[tuple[int, str | None]], least_words: int, similari
     copies = []
     for item in picked:
         copy = item.tolist()
-        for _ in range(allowed_edits(len(item), similarity)):
+        for _ in range(min(allowed_edits(len(item), similarity), len(item) - 2)):
             at, kind = rng.integers(1, len(copy)), rng.integers(3)
             copy[at:at + (kind != 0)] = [size] if kind != 1 else []
         copies.append(np.array(copy, np.int64))
