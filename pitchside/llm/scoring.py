@@ -1,0 +1,286 @@
+"""How likely texts are under a language model learned from the corpus itself.
+
+A word's probability is a mixture: how often it stands in the training texts,
+and what a causal self-attention model over its subwords expects after the
+words before it. Word counts cover all training texts and may be of any
+number, so they never meet in one place: texts are scored in slices, and each
+slice asks for the counts of its own words.
+"""
+
+from __future__ import annotations
+
+import base64
+import os
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import tiktoken
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pitchside.llm import attention
+from pitchside.llm.attention import CLASSES, Weights
+from pitchside.llm.quality import one_in
+from pitchside.llm.text import flat_bytes, text_slices, word_hashes, word_spans
+from pitchside.llm.workers import prepare_workers
+from pitchside.session import materialize, scratch_path
+
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: Training documents that decide which subwords get a class of their own; all else is learned from all of them.
+SAMPLE = 2_000
+#: The attention model trains on one of so many texts, in tasks of about so many windows each.
+TEXT_SHARE, TASK_WINDOWS = 30, 20_000
+#: Learning rate of each round; after a round, what the tasks learned is averaged.
+RATES = (0.02, 0.01, 0.004)
+#: Share of the word counts in the mixture.
+COUNTED = 0.6
+#: Distinct words of slices whose counts are added up in one task, about.
+BUCKET_WORDS = 1_000_000
+
+_END_WORD = np.uint64(0x5EED)  # stands for the end of a text among word hashes
+
+
+class Subwords:
+    """Subword numbers of words; made anew in each task from the vocabulary's ranks."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.end = max(ranks.values()) + 1
+        self.sizes = np.zeros(self.end + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(x) for x in ranks]
+
+    def of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Subwords of all words, each with a space before it, and where each word's begin."""
+        if not words:
+            return np.empty(0, np.int64), np.zeros(1, np.int64)
+        # A subword never spans two words, so byte counts tell where words begin.
+        numbers = self.encoding.encode_to_numpy(b" ".join([b"", *words]).decode("utf-8", "replace")).astype(np.int64)
+        begins = np.cumsum([0, *(len(x) + 1 for x in words)])
+        return numbers, np.searchsorted(np.append(0, np.cumsum(self.sizes[numbers])), begins)
+
+
+class TextSlice(NamedTuple):
+    """Words and subwords of some texts; each text's subwords begin and close with the end mark."""
+
+    distinct: np.ndarray  # sorted word hashes, end mark included
+    words: np.ndarray  # index in ``distinct`` of every word, an end mark after each text
+    firsts: np.ndarray  # of each text, the first of ``words``
+    subwords: np.ndarray
+    texts: np.ndarray  # the text of each subword
+    word_at: np.ndarray  # of each word, its first subword
+
+
+def read_slice(texts: pa.Array, subwords: Subwords) -> TextSlice:
+    """Each distinct word is split into subwords once, however often it stands in the slice."""
+    data, offsets = flat_bytes(texts)
+    data = data + np.uint8(32) * ((data >= 65) & (data <= 90))
+    starts, ends, firsts = word_spans(data, offsets)
+    distinct, seen, index = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    raw = data.tobytes()
+    numbers, begin = subwords.of_words([raw[a:b] for a, b in zip(starts[seen], ends[seen], strict=True)])
+    distinct, numbers, begin = np.append(distinct, _END_WORD), np.append(numbers, subwords.end), np.append(begin, len(numbers) + 1)
+    words = np.insert(index, firsts[1:], len(distinct) - 1)
+    firsts = firsts + np.arange(len(firsts))
+    counts = np.diff(begin)[words]
+    owner = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    at = np.cumsum(counts) - counts + owner + 1  # an end mark opens each text
+    flat = np.full(int(counts.sum()) + len(texts), subwords.end)
+    within = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
+    flat[np.repeat(at, counts) + within] = numbers[np.repeat(begin[:-1][words], counts) + within]
+    sizes = np.bincount(owner, counts, len(texts)).astype(np.int64) + 1
+    order = np.argsort(distinct)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return TextSlice(distinct[order], place[words], firsts, flat, np.repeat(np.arange(len(texts)), sizes), at)
+
+
+class LanguageModel(NamedTuple):
+    """Subword classes, log counts of class pairs, log shares of subwords in their class, and attention weights."""
+
+    classes: np.ndarray
+    pairs: np.ndarray
+    shares: np.ndarray  # [class before, subword]
+    weights: Weights
+
+    def word_scores(self, part: TextSlice) -> np.ndarray:
+        """log10 probability of each word given those before it in its text."""
+        classes = self.classes[part.subwords]
+        scores = attention.log_probabilities(self.weights, self.pairs, classes, part.texts)
+        scores[1:] += np.where(part.texts[1:] == part.texts[:-1], self.shares[classes[:-1], part.subwords[1:]], 0)
+        return np.add.reduceat(scores, part.word_at) / np.log(10) if len(part.word_at) else np.empty(0)
+
+
+def read_ranks(folder: str | None = None) -> dict[bytes, int]:
+    """Ranks of the public subword vocabulary in ``folder`` (by default, TOKENIZER_DIR)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as lines:
+        return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+
+
+def _blobs(**columns: list) -> pa.RecordBatch:
+    return pa.record_batch({k: pa.array(v, pa.binary() if v and isinstance(v[0], bytes) else pa.int64()) for k, v in columns.items()})
+
+
+def train_language_model(texts: DataFrame, ranks: dict[bytes, int]) -> LanguageModel:
+    """Learn from the ``text`` column of all rows.
+
+    Counts of classes and subwords cover every text. Attention trains on a
+    fixed share of all texts, so on more the larger the corpus: tasks
+    train on their own windows and their weights are averaged, three times.
+    """
+    spark = texts.sparkSession
+    sample = texts.where("text IS NOT NULL").select("text").orderBy(F.xxhash64("text")).limit(SAMPLE)
+    size = max(ranks.values()) + 2
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords(ranks)
+        for batch in text_slices(batches):
+            counts = np.bincount(read_slice(batch["text"], subwords).subwords, minlength=size)
+            yield _blobs(subword=np.flatnonzero(counts).tolist(), n=counts[counts > 0].tolist())
+
+    counts = np.zeros(size)
+    for row in sample.mapInArrow(tally, "subword long, n long").groupBy("subword").agg(F.sum("n").alias("n")).collect():
+        counts[row["subword"]] = row["n"]
+    counts[-1] = np.inf  # the end mark has a class of its own
+    classes = np.full(size, CLASSES - 1)
+    classes[np.argsort(-counts, kind="stable")[:CLASSES - 1]] = np.arange(CLASSES - 1)
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, total = Subwords(ranks), np.zeros(CLASSES * size, np.int64)
+        for batch in text_slices(batches):
+            part = read_slice(batch["text"], subwords)
+            own = classes[part.subwords]
+            inside = part.texts[1:] == part.texts[:-1]
+            total += np.bincount((own[:-1] * size + part.subwords[1:])[inside], minlength=len(total))
+            picked = part.texts % TEXT_SHARE == 0
+            yield _blobs(pair=[-1], n=[int(picked.sum())], classes=[own[picked].astype(np.uint8).tobytes()],
+                         texts=[part.texts[picked].astype(np.int32).tobytes()])
+        seen = np.flatnonzero(total)
+        yield _blobs(pair=seen.tolist(), n=total[seen].tolist(), classes=[b""] * len(seen), texts=[b""] * len(seen))
+
+    gathered = materialize(texts.mapInArrow(count_pairs, "pair long, n long, classes binary, texts binary"))
+    table = np.zeros((CLASSES, size))
+    for row in gathered.where("pair >= 0").groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():
+        table.flat[row["pair"]] = row["n"]
+    by_class = np.zeros((CLASSES, CLASSES))
+    np.add.at(by_class.T, classes, table.T)
+    common = (by_class.sum(axis=0) + 0.5) / (by_class.sum() + 0.5 * CLASSES)
+    pairs = np.log((by_class + 5 * common) / (by_class.sum(axis=1, keepdims=True) + 5)).astype(np.float32)
+    whole = np.bincount(classes, table.sum(axis=0) + 0.1, CLASSES)
+    usual = (table.sum(axis=0) + 0.1) / whole[classes]
+    shares = np.log((table + 20 * usual) / (by_class[:, classes] + 20)).astype(np.float32)
+
+    weights = attention.first_weights()
+    shapes = [w.shape for w in weights]
+    learned = gathered.where("pair = -1")
+    size = learned.agg(F.sum("n")).first()[0] or 0
+    learned = materialize(learned.select("classes", "texts").repartition(max(1, size // attention.NEW // TASK_WINDOWS)))
+    for rate in RATES:
+        weights = _averaged_step(learned, weights, shapes, pairs, rate)
+    return LanguageModel(classes, pairs, shares, weights)
+
+
+def _averaged_step(rows: DataFrame, weights: Weights, shapes: list[tuple[int, ...]], pairs: np.ndarray, rate: float) -> Weights:
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen = weights, 0
+        for batch in batches:
+            for classes, texts in zip(batch["classes"].to_pylist(), batch["texts"].to_pylist(), strict=True):
+                parts = attention.windows(np.frombuffer(classes, np.uint8).astype(np.int64), np.frombuffer(texts, np.int32))
+                order = np.random.default_rng(len(classes)).permutation(len(parts[0]))
+                own, seen = attention.train(own, pairs, *(x[order] for x in parts), rate), seen + len(order)
+        if seen:
+            flat = np.concatenate([w.ravel() for w in own]).astype(float)
+            yield pa.record_batch({"place": pa.array(np.arange(len(flat))), "w": pa.array(flat * seen), "n": pa.array(np.full(len(flat), float(seen)))})
+
+    found = rows.mapInArrow(step, "place long, w double, n double").groupBy("place").agg((F.sum("w") / F.sum("n")).alias("w")).collect()
+    if not found:
+        return weights
+    flat = np.empty(len(found), np.float32)
+    flat[[r["place"] for r in found]] = [r["w"] for r in found]
+    ends = np.cumsum([int(np.prod(s)) for s in shapes])
+    return Weights(*(x.reshape(s) for x, s in zip(np.split(flat, ends[:-1]), shapes, strict=True)))
+
+
+def score_texts(docs: DataFrame, held_out: Column, ranks: dict[bytes, int]) -> DataFrame:
+    """log10 probabilities of every whole text, learned from rows for which ``held_out`` doesn't hold.
+
+    Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
+    ``n_known`` (those that training texts hold), ``train_tokens``,
+    ``base_score`` (by smoothed word counts alone) and ``score`` (by the
+    mixture). A null text is empty: only its end is scored. A null
+    ``held_out`` counts as training. Every row gives one row; other columns
+    are ignored.
+    """
+    spark = docs.sparkSession
+    prepare_workers(spark)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    model = train_language_model(texts.where("NOT held_out").select("text"), ranks)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords(ranks)
+        for batch in text_slices(batches):
+            part = read_slice(batch["text"], subwords)
+            trains = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), np.diff(part.firsts))
+            counts = np.bincount(part.words[trains], minlength=len(part.distinct))
+            rows = pa.table(batch.select(["doc_id", "held_out"]))
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema) as out:
+                out.write_table(rows)
+            yield _blobs(n=[len(part.distinct)], ids=[sink.getvalue().to_pybytes()], firsts=[part.firsts.astype(np.int64).tobytes()],
+                         distinct=[part.distinct.tobytes()], counts=[counts.astype(np.uint32).tobytes()],
+                         words=[part.words.astype(np.uint32).tobytes()], scores=[model.word_scores(part).astype(np.float16).tobytes()])
+
+    path = scratch_path(spark, "scored-slices")
+    (texts.mapInArrow(read, "n long, ids binary, firsts binary, distinct binary, counts binary, words binary, scores binary")
+     .withColumn("slice", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path))
+    slices = spark.read.parquet(path)
+    buckets = max(spark.sparkContext.defaultParallelism, (slices.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS)
+    edges = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, distinct, counts in zip(*(batch[c].to_pylist() for c in ("slice", "distinct", "counts")), strict=True):
+                distinct, counts = np.frombuffer(distinct, np.uint64), np.frombuffer(counts, np.uint32)
+                at = np.searchsorted(distinct, edges)
+                yield _blobs(slice=[number] * buckets, bucket=list(range(buckets)), distinct=[x.tobytes() for x in np.split(distinct, at)],
+                             counts=[x.tobytes() for x in np.split(counts, at)])
+
+    def answer(table: pa.Table) -> pa.Table:
+        asked = [np.frombuffer(x, np.uint64) for x in table["distinct"].to_pylist()]
+        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
+        words, index = np.unique(np.concatenate(asked), return_inverse=True)
+        total = np.bincount(index, counts, len(words)).astype(np.int64)
+        answers = np.split(total[index], np.cumsum([len(x) for x in asked])[:-1])
+        return pa.table({"slice": table["slice"], "bucket": table["bucket"], "totals": pa.array([x.tobytes() for x in answers], pa.binary()),
+                         "all_words": pa.array(np.full(len(asked), total.sum())), "all_distinct": pa.array(np.full(len(asked), (total > 0).sum()))})
+
+    answers = materialize(slices.select("slice", "distinct", "counts").mapInArrow(ask, "slice long, bucket long, distinct binary, counts binary")
+                          .groupBy("bucket").applyInArrow(answer, "slice long, bucket long, totals binary, all_words long, all_distinct long"))
+    sums = answers.groupBy("bucket").agg(F.first("all_words").alias("w"), F.first("all_distinct").alias("d")).agg(F.sum("w"), F.sum("d")).first()
+    train_tokens, vocabulary = (int(x or 0) for x in sums)
+    floor = np.log10(train_tokens + 0.1 * (vocabulary + 1))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                totals = np.concatenate([np.frombuffer(x["totals"], np.int64) for x in row["answers"]])
+                words, firsts = np.frombuffer(row["words"], np.uint32), np.frombuffer(row["firsts"], np.int64)
+                base = (np.log10(totals + 0.1) - floor)[words]
+                mixed = np.log10(COUNTED * 10**base + (1 - COUNTED) * 10**np.frombuffer(row["scores"], np.float16).astype(float))
+                with pa.ipc.open_stream(row["ids"]) as ids:
+                    rows = ids.read_all()
+                known = np.add.reduceat((totals > 0)[words].astype(np.int64), firsts[:-1])
+                yield pa.record_batch([*(rows[c].combine_chunks() for c in ("doc_id", "held_out")), pa.array(np.diff(firsts)), pa.array(known),
+                                       pa.array(np.full(len(known), train_tokens)), *(pa.array(np.add.reduceat(x, firsts[:-1])) for x in (base, mixed))],
+                                      ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    replies = answers.groupBy("slice").agg(F.array_sort(F.collect_list(F.struct("bucket", "totals"))).alias("answers"))
+    return slices.select("slice", "ids", "firsts", "words", "scores").join(replies, "slice").mapInArrow(
+        finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+
+def document_scores(spark, folder: str) -> DataFrame:
+    """Language-model scores of all documents; a tenth of them is held out from learning."""
+    return score_texts(spark.read.parquet(f"{folder}/documents.parquet"), one_in(10, F.col("doc_id")), read_ranks())
