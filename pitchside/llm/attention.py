@@ -15,7 +15,7 @@ CLASSES, WIDTH = 128, 16
 #: Subwords that a window scores, and as many before them that it only attends to.
 NEW = 32
 #: Windows in a batch; keeps its arrays in the processor's cache.
-BATCH = 32
+BATCH = 16
 
 
 class Weights(NamedTuple):
@@ -48,19 +48,32 @@ def windows(classes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 _AHEAD = np.arange(2 * NEW)[None, :] - np.arange(NEW, 2 * NEW)[:, None]  # of a key before a query
+_BACK, _CAUSAL = np.clip(-_AHEAD, 0, 2 * NEW - 1), (_AHEAD <= 0).astype(np.float32)
 
 
-def forward(weights: Weights, pairs: np.ndarray, classes: np.ndarray, owner: np.ndarray) -> tuple:
-    """Exponentials of the class scores at each new place, their sums, and what a training step needs besides."""
-    query, key, value = weights.query[classes[:, NEW:]], weights.key[classes], weights.value[classes]
+def room() -> np.ndarray:
+    """Memory for the class scores of a batch; using it again is much faster than asking for more."""
+    return np.empty((2, BATCH * NEW, CLASSES), np.float32)
+
+
+def forward(weights: Weights, pairs: np.ndarray, classes: np.ndarray, owner: np.ndarray, space: np.ndarray) -> tuple:
+    """Exponentials of the class scores at each new place, their sums, and what a training step needs besides.
+
+    The first lie in ``space``, which the next call may overwrite.
+    """
+    query, key, value = (np.take(table, at, axis=0, mode="clip") for table, at in
+                         ((weights.query, classes[:, NEW:]), (weights.key, classes), (weights.value, classes)))
     attention = query @ key.transpose(0, 2, 1) / np.float32(WIDTH**0.5)
-    attention += weights.distance[np.clip(-_AHEAD, 0, 2 * NEW - 1)]
+    attention += weights.distance[_BACK]
     np.exp(attention, out=attention)
-    attention *= (owner[:, None, :] == owner[:, NEW:, None]) & (_AHEAD <= 0)
+    attention *= _CAUSAL
+    two = np.flatnonzero(owner[:, 0] != owner[:, -1])  # windows with more than one text
+    attention[two] *= owner[two, None, :] == owner[two, NEW:, None]
     attention /= attention.sum(axis=2, keepdims=True)
     seen = (attention @ value).reshape(-1, WIDTH)
-    scores = seen @ weights.out
-    scores += pairs[classes[:, NEW:].ravel()]
+    scores, counted = space[:, :len(seen)]
+    np.matmul(seen, weights.out, out=scores)
+    scores += np.take(pairs, classes[:, NEW:].ravel(), axis=0, out=counted, mode="clip")
     np.exp(scores, out=scores)
     return scores, scores.sum(axis=1), (query, key, value, attention, seen)
 
@@ -69,20 +82,22 @@ def log_probabilities(weights: Weights, pairs: np.ndarray, classes: np.ndarray,
     """Natural log probability of each class given those before it in its text; 0 for the first of a text."""
     result = np.zeros(len(classes) + NEW)
     rows, owner, following = windows(classes, texts)
+    space = room()
     for at in range(0, len(rows), BATCH):
         part = slice(at, at + BATCH)
-        scores, sums, _ = forward(weights, pairs, rows[part], owner[part])
+        scores, sums, _ = forward(weights, pairs, rows[part], owner[part], space)
         target = following[part].ravel()
         there = np.flatnonzero(target >= 0)
         result[at * NEW + there + 1] = np.log(scores[there, target[there]] / sums[there])
     return result[:len(classes)]
 
 
-def gradients(weights: Weights, pairs: np.ndarray, rows: np.ndarray, owner: np.ndarray, following: np.ndarray) -> Weights:
+def gradients(weights: Weights, pairs: np.ndarray, rows: np.ndarray, owner: np.ndarray, following: np.ndarray,
+              space: np.ndarray) -> Weights:
     """Gradient of the mean log loss over the new places of some windows."""
-    scores, sums, (query, key, value, attention, seen) = forward(weights, pairs, rows, owner)
+    scores, sums, (query, key, value, attention, seen) = forward(weights, pairs, rows, owner, space)
     target, there = following.ravel(), following.ravel() >= 0
-    error = scores / sums[:, None]
+    error = np.divide(scores, sums[:, None], out=scores)
     error[np.flatnonzero(there), target[there]] -= 1
     error *= (there / max(1, there.sum()))[:, None].astype(np.float32)
     back = (error @ weights.out.T).reshape(len(rows), NEW, WIDTH)
@@ -95,7 +110,7 @@ def gradients(weights: Weights, pairs: np.ndarray, rows: np.ndarray, owner: np.n
         np.add.at(table, places.ravel(), gradient.reshape(-1, WIDTH))
         return table
 
-    distance = np.bincount(np.clip(-_AHEAD, 0, 2 * NEW - 1).ravel(), by_score.sum(axis=0).ravel(), 2 * NEW)
+    distance = np.bincount(_BACK.ravel(), by_score.sum(axis=0).ravel(), 2 * NEW)
     return Weights(to_table(rows[:, NEW:], by_score @ key / root), to_table(rows, by_score.transpose(0, 2, 1) @ query / root),
                    to_table(rows, attention.transpose(0, 2, 1) @ back), seen.T @ error, distance.astype(np.float32))
 
@@ -104,10 +119,11 @@ def train(weights: Weights, pairs: np.ndarray, rows: np.ndarray, owner: np.ndarr
           rate: float, passes: int = 1) -> Weights:
     """Weights after passes over the windows in batches, by Adam."""
     first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
+    space = room()
     for _ in range(passes):
         for at in range(0, len(rows), BATCH):
             part, step = slice(at, at + BATCH), step + 1
-            slope, new = gradients(weights, pairs, rows[part], owner[part], following[part]), []
+            slope, new = gradients(weights, pairs, rows[part], owner[part], following[part], space), []
             for k, (w, g) in enumerate(zip(weights, slope, strict=True)):
                 first[k] = 0.9 * first[k] + 0.1 * g
                 second[k] = 0.98 * second[k] + 0.02 * g * g

@@ -32,7 +32,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Training documents that decide which subwords get a class of their own; all else is learned from all of them.
 SAMPLE = 2_000
 #: The attention model trains on one of so many texts, in tasks of about so many windows each.
-TEXT_SHARE, TASK_WINDOWS = 30, 20_000
+TEXT_SHARE, TASK_WINDOWS = 50, 20_000
 #: Learning rate of each round; after a round, what the tasks learned is averaged.
 RATES = (0.02, 0.01, 0.004)
 #: Share of the word counts in the mixture.
@@ -86,10 +86,10 @@ def read_slice(texts: pa.Array, subwords: Subwords) -> TextSlice:
     firsts = firsts + np.arange(len(firsts))
     counts = np.diff(begin)[words]
     owner = np.repeat(np.arange(len(texts)), np.diff(firsts))
-    at = np.cumsum(counts) - counts + owner + 1  # an end mark opens each text
-    flat = np.full(int(counts.sum()) + len(texts), subwords.end)
-    within = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
-    flat[np.repeat(at, counts) + within] = numbers[np.repeat(begin[:-1][words], counts) + within]
+    before = np.cumsum(counts) - counts
+    at = before + owner + 1  # an end mark opens each text
+    flat = numbers[np.repeat(begin[:-1][words] - before, counts) + np.arange(int(counts.sum()))]
+    flat = np.insert(flat, before[firsts[:-1]], subwords.end)
     sizes = np.bincount(owner, counts, len(texts)).astype(np.int64) + 1
     order = np.argsort(distinct)
     place = np.empty_like(order)

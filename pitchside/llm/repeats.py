@@ -206,6 +206,16 @@ def _digest(window: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(window, digest_size=8).digest(), signed=True)
 
 
+def _most_shared(keys: list[bytes]) -> list[int]:
+    """The longest prefix that each string shares with any other; in sorted order, with a neighbour."""
+    order = sorted(range(len(keys)), key=keys.__getitem__)
+    common = [0, *(shared(keys[a], keys[b], 0) for a, b in zip(order[:-1], order[1:], strict=True)), 0]
+    result = [0] * len(keys)
+    for k, x in enumerate(order):
+        result[x] = max(common[k], common[k + 1])
+    return result
+
+
 def _merge(table: pa.Table) -> pa.Table:
     """Equal suffixes of all runs of a range; windows of those that only share their gram, as digests."""
     repeated: list[tuple] = []
@@ -223,10 +233,16 @@ def _merge(table: pa.Table) -> pa.Table:
 
     def finish(closes: bool) -> None:
         if len(group) > 1 or opens or closes:
-            for x in group:
-                before = x.key[-1]
-                text = x.key[-1 - before:-1] + x.key[:-1 - before]
-                windows.extend((x.doc, x.start + k, 1, _digest(text[k:k + LENGTH])) for k in range(x.windows))
+            befores = [x.key[len(x.key) - 1 - x.key[-1]:-1] for x in group]
+            after, before = [LENGTH] * len(group), [LENGTH] * len(group)
+            if not (opens or closes):  # a window can only repeat within what its suffix shares with others on both sides
+                after, before = _most_shared([x.key for x in group]), _most_shared([x[::-1] for x in befores])
+            for x, text, right, left in zip(group, befores, after, before, strict=True):
+                anchor = len(text)
+                low, high = max(0, anchor - left), min(x.windows, anchor - LENGTH + right + 1)
+                if low < high:
+                    text += x.key[:-1 - anchor]
+                    windows.extend((x.doc, x.start + k, 1, _digest(text[k:k + LENGTH])) for k in range(low, high))
         group.clear()
 
     for x in _first_of_equals(pairs(), repeated):
