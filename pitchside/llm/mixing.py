@@ -103,7 +103,7 @@ def draw_mixture(docs: DataFrame, source: Column, size: Column, key: Column,
     for k, own_blocks in enumerate(blocks):
         passes = int(targets[k] // sizes[k]) if sizes[k] else 0
         left, part = targets[k] - passes * sizes[k], []
-        for block in rng.permutation(len(own_blocks)).tolist():
+        for block in rng.permutation(len(own_blocks)).tolist() if left > 0 else []:
             part.append((block, passes))
             if own_blocks[block] > left:
                 break
