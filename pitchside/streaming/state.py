@@ -4,8 +4,8 @@ Each function receives one key's new rows of a micro-batch (in several
 chunks, in no particular order) and that key's state. It sorts the rows, folds
 them into the state, and emits output rows.
 
-- ``dedupe_rows``: per dedupe key. State is the time of the last kept copy,
-  and the key expires by event time once ``ttl`` has passed.
+- ``dedupe_rows``: per dedupe key. State is the times of all kept copies,
+  so copies that arrive late are judged like any other.
 - ``match_snapshots``: per match. State holds the two teams, the fourteen
   counters, xG totals (exact, in ten-thousandths) and the number of non-shot
   events. It emits one snapshot per event.
@@ -13,6 +13,7 @@ them into the state, and emits output rows.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,32 +22,27 @@ from pyspark.sql.streaming.state import GroupState
 
 from pitchside.functions.columns import COUNTER_RULES, SIDE_COUNTERS
 
-DEDUPE_STATE = "last_kept_us long"
+DEDUPE_STATE = "kept_us array<long>"
 SNAPSHOT_STATE = ("home_team string, away_team string, "
                   + ", ".join(f"{c} long" for c in SIDE_COUNTERS)
                   + ", home_xg_e4 long, away_xg_e4 long, non_shot_events long")
 
 
 def dedupe_rows(ttl_us: int, columns: list[str]):
-    """State function keeping the first copy of an ID and copies ``ttl_us`` after the last kept one."""
-    ttl_ms = ttl_us // 1000
-
+    """State function keeping a copy of an ID unless one was kept less than ``ttl_us`` before or after it."""
     def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         rows = pd.concat(list(chunks), ignore_index=True)
         if rows.empty:
             return
         rows = rows.sort_values(["_ts", "seq", "match_id"], kind="mergesort")
-        last = int(state.get[0]) if state.exists else None
+        kept = [int(x) for x in state.get[0]] if state.exists else []
         keep = np.zeros(len(rows), dtype=bool)
-        for i, ts in enumerate(rows["_ts"].to_numpy()):
-            if last is None or int(ts) - last >= ttl_us:
+        for i, ts in enumerate(rows["_ts"].tolist()):
+            at = bisect_left(kept, ts)
+            if all(abs(ts - other) >= ttl_us for other in kept[max(0, at - 1):at + 1]):
                 keep[i] = True
-                last = int(ts)
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + ttl_ms)
+                kept.insert(at, ts)
+        state.update((kept,))
         yield rows.loc[keep, columns]
 
     return fold
