@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.columns import (COUNTERS, SIDE_COUNTERS, counter_flags,
                                          utc_text)
+from pitchside.operators.dedupe import dedupe_events
 from pitchside.operators.scan import KeyedScan
-from pitchside.session import checkpoint_root
+from pitchside.session import checkpoint_root, materialize
 
 TEAM = "_team"
 
@@ -90,6 +91,24 @@ def match_stats(events: DataFrame) -> DataFrame:
                       *SIDE_COUNTERS, utc_text(F.col("_last_ingest_ts")).alias("updated_at"))
 
 
+def recounted_matches(arrivals: DataFrame, new: DataFrame) -> DataFrame:
+    """Final statistics of each match whose counted events may change with the ``new`` arrivals.
+
+    ``arrivals`` are all events so far, redelivered copies and ``new`` ones
+    included. An event ID can have copies in several matches, so the matches of
+    all copies are counted anew, each from every copy of its events.
+    """
+    has_id = F.coalesce(F.col("event_id"), F.lit("")) != ""
+    copies = arrivals.join(new.filter(has_id).select("event_id").distinct(), "event_id", "left_semi")
+    touched = materialize(copies.select("match_id").union(new.select("match_id")).distinct()
+                          .withColumnRenamed("match_id", "_touched"))
+    is_touched = F.col("match_id").eqNullSafe(F.col("_touched"))
+    theirs = arrivals.join(touched, is_touched, "left_semi")
+    ids = theirs.filter(has_id).select("event_id").distinct()
+    needed = theirs.filter(~has_id).unionByName(arrivals.join(ids, "event_id", "left_semi").select(arrivals.columns))
+    return match_stats(dedupe_events(needed)).join(touched, is_touched, "left_semi")
+
+
 def latest_state(events: DataFrame) -> DataFrame:
     """Minute, last event and update time per match from its largest seq."""
     last = F.max(F.struct(F.col("seq"), F.col("minute"), F.col("ingest_ts"), F.col("event_id"),
