@@ -16,6 +16,8 @@ CLASSES, WIDTH = 128, 16
 NEW = 32
 #: Windows in a batch; keeps its arrays in the processor's cache.
 BATCH = 16
+#: The same for scoring, which keeps fewer arrays.
+SCORED = 32
 
 
 class Weights(NamedTuple):
@@ -79,16 +81,32 @@ def forward(weights: Weights, pairs: np.ndarray, classes: np.ndarray, owner: np.
 
 
 def log_probabilities(weights: Weights, pairs: np.ndarray, classes: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Natural log probability of each class given those before it in its text; 0 for the first of a text."""
+    """Natural log probability of each class given those before it in its text; 0 for the first of a text.
+
+    What ``forward`` computes, with all that doesn't depend on the texts done once.
+    """
     result = np.zeros(len(classes) + NEW)
     rows, owner, following = windows(classes, texts)
-    space = room()
-    for at in range(0, len(rows), BATCH):
-        part = slice(at, at + BATCH)
-        scores, sums, _ = forward(weights, pairs, rows[part], owner[part], space)
-        target = following[part].ravel()
+    near = np.exp(weights.distance[_BACK]) * _CAUSAL
+    query = weights.query / np.float32(WIDTH**0.5)
+    value = np.append(weights.value, np.ones((CLASSES, 1), np.float32), axis=1)  # the last column adds up the attention
+    ones = np.ones(CLASSES, np.float32)
+    attentions, space = np.empty((SCORED, NEW, 2 * NEW), np.float32), np.empty((2, SCORED * NEW, CLASSES), np.float32)
+    for at in range(0, len(rows), SCORED):
+        own, whose, target = rows[at:at + SCORED], owner[at:at + SCORED], following[at:at + SCORED].ravel()
+        attention = attentions[:len(own)]
+        np.matmul(query.take(own[:, NEW:], 0, mode="clip"), weights.key.take(own, 0, mode="clip").transpose(0, 2, 1), out=attention)
+        np.exp(attention, out=attention)
+        attention *= near
+        two = np.flatnonzero(whose[:, 0] != whose[:, -1])
+        attention[two] *= whose[two, None, :] == whose[two, NEW:, None]
+        seen = (attention @ value.take(own, 0, mode="clip")).reshape(-1, WIDTH + 1)
+        scores, counted = space[:, :len(seen)]
+        np.matmul(seen[:, :-1] / seen[:, -1:], weights.out, out=scores)
+        scores += pairs.take(own[:, NEW:].ravel(), 0, out=counted, mode="clip")
+        np.exp(scores, out=scores)
         there = np.flatnonzero(target >= 0)
-        result[at * NEW + there + 1] = np.log(scores[there, target[there]] / sums[there])
+        result[at * NEW + there + 1] = np.log(scores[there, target[there]] / (scores @ ones)[there])
     return result[:len(classes)]
 
 

@@ -27,7 +27,7 @@ from pitchside.llm.text import flat_bytes, text_slices, word_hashes, word_spans
 from pitchside.llm.workers import prepare_workers
 from pitchside.session import materialize, scratch_path
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Training documents that decide which subwords get a class of their own; all else is learned from all of them.
 SAMPLE = 2_000
@@ -52,13 +52,13 @@ class Subwords:
         self.sizes = np.zeros(self.end + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(x) for x in ranks]
 
-    def of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Subwords of all words, each with a space before it, and where each word's begin."""
+    def of_words(self, words: list[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Subwords of all words (of these sizes), each with a space before it, and where each word's begin."""
         if not words:
             return np.empty(0, np.int64), np.zeros(1, np.int64)
         # A subword never spans two words, so byte counts tell where words begin.
         numbers = self.encoding.encode_to_numpy(b" ".join([b"", *words]).decode("utf-8", "replace")).astype(np.int64)
-        begins = np.cumsum([0, *(len(x) + 1 for x in words)])
+        begins = np.append(0, np.cumsum(sizes + 1))
         return numbers, np.searchsorted(np.append(0, np.cumsum(self.sizes[numbers])), begins)
 
 
@@ -80,7 +80,8 @@ def read_slice(texts: pa.Array, subwords: Subwords) -> TextSlice:
     starts, ends, firsts = word_spans(data, offsets)
     distinct, seen, index = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
     raw = data.tobytes()
-    numbers, begin = subwords.of_words([raw[a:b] for a, b in zip(starts[seen], ends[seen], strict=True)])
+    numbers, begin = subwords.of_words([raw[a:b] for a, b in zip(starts[seen].tolist(), ends[seen].tolist(), strict=True)],
+                                       ends[seen] - starts[seen])
     distinct, numbers, begin = np.append(distinct, _END_WORD), np.append(numbers, subwords.end), np.append(begin, len(numbers) + 1)
     words = np.insert(index, firsts[1:], len(distinct) - 1)
     firsts = firsts + np.arange(len(firsts))
