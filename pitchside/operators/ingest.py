@@ -67,8 +67,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         got = F.try_variant_get(d, f"$.{f}", t)
         default = F.lit("") if t == "string" else F.lit(0).cast(t)
         values.append(F.when(ok, F.coalesce(got, default)).alias(f))
-    return staged.select(*[c for c in messages.columns], ok.alias("parse_ok"), "failure_reason",
-                         *values)
+    # Filters are not moved below a generator, so they never repeat the parsing in it.
+    parsed = F.inline(F.array(F.struct(ok.alias("parse_ok"), F.col("failure_reason"), *values)))
+    return staged.select(*messages.columns, parsed)
 
 
 def trace_id(headers: Column) -> Column:
@@ -118,6 +119,23 @@ def fill_timestamps(events: DataFrame, arrival: Column) -> DataFrame:
                              .otherwise(F.col("timestamp")))
 
 
+def intake_lines(lines: DataFrame) -> DataFrame:
+    """Accept or reject posted JSON event lines; every line stays, with its text.
+
+    ``lines`` has ``line_id``, ``line`` and ``received_at``. Returns ``line_id``,
+    ``line``, ``reject_reason``, ``event_id``, ``id_generated`` and the other event
+    fields. The reason is ``invalid_json`` for a line that can't be decoded, else
+    the first intake rule it breaks, else null. Rejected lines have null fields.
+    """
+    messages = lines.select("line_id", "line", "received_at", F.col("line").cast("binary").alias("value"))
+    checked = validate(parse_messages(messages)).withColumn(
+        "reject_reason", F.when(~F.col("parse_ok"), F.lit("invalid_json")).otherwise(F.col("reject_reason")))
+    filled = fill_timestamps(assign_event_ids(checked, F.lit("line"), F.col("line_id").cast("string")), F.col("received_at"))
+    fields = ["event_id", "id_generated", *EVENT_FIELDS[1:]]
+    return filled.select("line_id", "line", "reject_reason",
+                         *[F.when(F.col("reject_reason").isNull(), F.col(c)).alias(c) for c in fields])
+
+
 def event_time(timestamp: Column) -> Column:
     """The timestamp text read as an RFC 3339 instant, or null."""
     return parse_rfc3339(timestamp)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchside.operators import dedupe, ingest
 from pitchside.session import materialize, scratch_path
 from pitchside.sources import sinks
-from pitchside.sources.tables import feed_messages, match_events
+from pitchside.sources.tables import feed_messages, match_events, read_table
 
 FEED_KEY = ["topic", "partition", "offset"]
 ACCEPTED_FEED_COLUMNS = [*FEED_KEY, *ingest.EVENT_FIELDS, "ingest_ts"]
@@ -71,6 +71,22 @@ def event_intake(spark: SparkSession, folder: str, output: str | None = None) ->
                          "team", "player", "x", "y", "detail", "timestamp", "ingest_ts")
 
 
+def event_log_intake(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Posted JSON event lines accepted or rejected as intake does, with their text kept.
+
+    Stores rejected lines with their reason and accepted events, and publishes
+    the latter as JSON keyed by match.
+    """
+    root = output or scratch_path(spark, "log_intake")
+    sinks.write_table(ingest.intake_lines(read_table(spark, folder, "posted_events")), f"{root}/lines")
+    lines = spark.read.parquet(f"{root}/lines")
+    sinks.write_table(lines.filter("reject_reason IS NOT NULL").select("line_id", "line", "reject_reason"), f"{root}/rejected")
+    accepted = lines.filter("reject_reason IS NULL")
+    sinks.write_table(accepted.drop("line", "reject_reason"), f"{root}/accepted")
+    sinks.write_messages(sinks.to_message(accepted, F.col("match_id"), ingest.event_json(accepted)), f"{root}/published")
+    return lines
+
+
 def event_id_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Generated IDs for ID-less accepted events; supplied IDs unchanged."""
     return intake(distinct_events(spark, folder)).select(

@@ -187,18 +187,18 @@ def shot_rows_with_features(kept: DataFrame) -> DataFrame:
                                              for f in XG_FEATURES])
 
 
-def xg_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Every counted shot and goal scored with the trained xG model."""
-    model, _ = xg_model(spark, folder)
+def xg_scoring(spark: SparkSession, folder: str, train_if_missing: bool = True) -> DataFrame:
+    """Every counted shot and goal scored with the trained xG model; null without one."""
+    model, _ = xg_model(spark, folder, train_if_missing)
     shots = shot_rows_with_features(kept_events(spark, folder))
     if model is None:
         return shots.select("match_id", "seq", F.lit(None).cast("double").alias("xg"))
     return model.score(shots, "_p").select("match_id", "seq", F.round("_p", 4).alias("xg"))
 
 
-def win_probability_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Every statistics snapshot scored with the trained win-probability model."""
-    model, _ = win_model(spark, folder)
+def win_probability_scoring(spark: SparkSession, folder: str, train_if_missing: bool = True) -> DataFrame:
+    """Every statistics snapshot scored with the trained win-probability model; null without one."""
+    model, _ = win_model(spark, folder, train_if_missing)
     snaps = state_features_of(stats.running_stats(
         kept_events(spark, folder), sizes_from=read_table(spark, folder, "match_events")))
     if model is None:
@@ -221,14 +221,15 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return b.select("shot_id", "xg_trained", "xg_loaded")
 
 
-def model_prediction_records(spark: SparkSession, folder: str) -> DataFrame:
+def model_prediction_records(spark: SparkSession, folder: str, train_if_missing: bool = True) -> DataFrame:
     """Served predictions with the trained models instead of the formulas.
 
     The xG model scores every event row in place (no shuffle); its value is
-    kept for shots and goals only and carried by the same snapshot scan.
+    kept for shots and goals only and carried by the same snapshot scan. Without
+    ``train_if_missing``, a model that isn't stored leaves its own values null.
     """
-    xg, _ = xg_model(spark, folder)
-    win, _ = win_model(spark, folder)
+    xg, _ = xg_model(spark, folder, train_if_missing)
+    win, _ = win_model(spark, folder, train_if_missing)
     kept = kept_events(spark, folder)
     x = F.coalesce(F.col("x"), F.lit(scoring.SERVING_X))
     y = F.coalesce(F.col("y"), F.lit(scoring.SERVING_Y))

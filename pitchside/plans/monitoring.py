@@ -6,10 +6,10 @@ pipeline counters) computed as windowed aggregations over tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import band
+from pitchside.functions.columns import band, is_empty
 from pitchside.operators import dedupe, ingest
 from pitchside.operators.quantiles import exact_quantile
 from pitchside.plans.ingest import distinct_events, intake
@@ -68,36 +68,37 @@ def request_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("n_not_ok").cast("long"))
 
 
-def _counter(df: DataFrame, name: str, label) -> DataFrame:
-    return df.groupBy(F.lit(name).alias("counter"), label.alias("label")).agg(
-        F.count(F.lit(1)).cast("long").alias("value"))
-
-
 def intake_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Pipeline counters: received, rejected, published, IDs generated, processed,
-    duplicates, unparseable and predictions by model."""
-    events = materialize(distinct_events(spark, folder))
-    validated = ingest.validate(events)
-    accepted = materialize(intake(events))
-    kept = materialize(dedupe.dedupe_events(accepted))
-    empty = F.lit("")
-    parts = [
-        _counter(events, "received", F.coalesce(F.col("event_type"), empty)),
-        _counter(validated.filter(F.col("reject_reason").isNotNull()), "rejected", F.col("reject_reason")),
-        _counter(accepted, "published", empty),
-        _counter(accepted.filter(F.col("id_generated")), "ids_generated", empty),
-        _counter(kept, "processed", empty),
-        _counter(kept, "predictions", F.lit("win_probability")),
-        _counter(kept.filter(F.col("event_type").isin("shot", "goal")), "predictions", F.lit("xg")),
-        _counter(ingest.parse_messages(feed_messages(spark, folder)).filter(~F.col("parse_ok")),
-                 "unparseable", empty),
-    ]
-    dropped = accepted.join(kept.select("seq"), "seq", "left_anti")
-    parts.append(_counter(dropped, "duplicate", empty))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("value") > 0)
+    duplicates, unparseable and predictions by model.
+
+    The log is read twice, to count arrivals and to count what deduplication
+    keeps; duplicates are the published events that it doesn't keep.
+    """
+    def counter(name: str, label: Column | str = "", value: Column | str = "n", when: Column | None = None) -> Column:
+        label = F.lit(label) if isinstance(label, str) else label
+        value = F.col(value) if isinstance(value, str) else value
+        return F.when(F.lit(True) if when is None else when, F.struct(F.lit(name).alias("counter"), label.alias("label"), value.alias("value")))
+
+    def counted(rows: DataFrame, *counters: Column) -> DataFrame:
+        return rows.select(F.inline(F.array_compact(F.array(*counters))))
+
+    events = distinct_events(spark, folder)
+    arrivals = ingest.validate(events).groupBy(
+        F.coalesce("event_type", F.lit("")).alias("type"), "reject_reason", is_empty(F.col("event_id")).alias("no_id")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    accepted = F.col("reject_reason").isNull()
+    kept = dedupe.dedupe_events(intake(events).select("event_id", "seq", "match_id", "ingest_ts", "event_type")).groupBy(
+        F.coalesce(F.col("event_type").isin("shot", "goal"), F.lit(False)).alias("shot")).agg(F.count(F.lit(1)).alias("n"))
+    unparseable = ingest.parse_messages(feed_messages(spark, folder)).filter(~F.col("parse_ok")).agg(
+        F.count(F.lit(1)).alias("n"))
+    parts = (counted(arrivals, counter("received", F.col("type")), counter("rejected", F.col("reject_reason"), when=~accepted),
+                     counter("published", when=accepted), counter("duplicate", when=accepted),
+                     counter("ids_generated", when=accepted & F.col("no_id")))
+             .unionByName(counted(kept, counter("processed"), counter("duplicate", value=-F.col("n")),
+                                  counter("predictions", "win_probability"), counter("predictions", "xg", when=F.col("shot"))))
+             .unionByName(counted(unparseable, counter("unparseable"))))
+    return parts.groupBy("counter", "label").agg(F.sum("value").cast("long").alias("value")).filter(F.col("value") > 0)
 
 
 def hourly_event_volume(spark: SparkSession, folder: str) -> DataFrame:
