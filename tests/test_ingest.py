@@ -141,3 +141,32 @@ def test_event_history_is_each_matchs_events_in_order(spark, sf0001):
         assert got.loc[match_id, "n_events"] == len(group) == len(hist)
         assert [e["event_id"] for e in hist] == group.event_id.tolist()
         assert [e["minute"] for e in hist] == group.minute.tolist()
+
+
+def test_posted_lines_follow_the_parsing_rules_and_keep_their_text(spark):
+    """Every made-up message is also posted as a line, with white space around it and twice."""
+    at = dt.datetime(2026, 3, 1, 10, 0, 0, 900_000)
+    texts = [(f" {text}\t", ok) for text, ok in MESSAGES for _ in range(2)] + [(None, False), ("  ", False)]
+    lines = spark.createDataFrame([(i, text, at) for i, (text, _) in enumerate(texts)],
+                                  "line_id long, line string, received_at timestamp")
+    rows = {r["line_id"]: r for r in ops.intake_lines(lines).collect()}
+    assert len(rows) == len(texts)
+    generated = []
+    for i, (text, ok) in enumerate(texts):
+        row = rows[i]
+        assert row["line"] == text
+        assert (row["reject_reason"] != "invalid_json") == ok
+        if row["reject_reason"] is not None:
+            assert all(row[c] is None for c in ("id_generated", *ops.EVENT_FIELDS))
+        elif row["id_generated"]:
+            generated.append(row["event_id"])
+            assert re.fullmatch("evt-[0-9a-f]{32}", row["event_id"])
+            assert row["timestamp"] == "2026-03-01T10:00:00Z" and row["minute"] == 0
+    assert len(generated) == len(set(generated)) > 2
+
+
+def test_filters_do_not_repeat_the_parsing(spark, sf0001):
+    messages = spark.read.parquet(f"{sf0001}/feed_messages.parquet")
+    for df in (ops.dead_letters(ops.parse_messages(messages)), ingest.classify_feed(messages).filter("kind = 'accepted'")):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert len(re.findall("parse_?json", plan, re.IGNORECASE)) == 1

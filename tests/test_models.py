@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pitchside.operators import training
 from pitchside.plans import models, scoring
 
 
@@ -86,3 +87,18 @@ def test_model_prediction_records_obey_their_laws(spark, folder):
     diff = (merged.home_xg + merged.away_xg).to_numpy() - running.to_numpy()
     assert (abs(diff) <= 0.002).all()
     assert ((merged.h + merged.d + merged.a - 1).abs() <= 0.01).all()
+
+
+def test_a_missing_model_leaves_only_its_own_values_null(spark, sf0001, monkeypatch, tmp_path):
+    store = training.ModelStore(spark, str(tmp_path))
+    monkeypatch.setattr(models, "model_store", lambda _: store)
+    shots = training.prepare_shots(models.distinct_shots(spark, sf0001))
+    model = training.train_xg(shots, params={"maxIter": 2, "maxDepth": 2})
+    store.save(models._name(models.XG_MODEL, sf0001), model, training.metadata_record("xg", "", "", 1, 1, {}))
+    xg = models.xg_scoring(spark, sf0001, train_if_missing=False)
+    assert xg.count() > 0 and xg.where("xg IS NULL").count() == 0
+    win = models.win_probability_scoring(spark, sf0001, train_if_missing=False)
+    assert win.count() > 0 and win.where("home_win IS NOT NULL OR draw IS NOT NULL OR away_win IS NOT NULL").count() == 0
+    records = models.model_prediction_records(spark, sf0001, train_if_missing=False)
+    assert records.where("win_probability.draw IS NOT NULL").count() == 0
+    assert records.where("last_shot_xg > 0").count() > 0
