@@ -3,7 +3,8 @@
 A string of 100 bytes contains a 16-byte gram with the smallest hash, its
 anchor, wherever it stands. So only suffixes that start at anchors need
 sorting, one for each run of windows that share an anchor, and only where that
-gram occurs twice. Tasks sort their own suffixes and exchange them front-coded
+gram occurs twice. Of equal texts only the first takes part; the others repeat
+it from end to end. Tasks sort their own suffixes and exchange them front-coded
 (each as what it adds to the one before); a loser tree merges the runs and
 never compares again what two suffixes are known to share.
 """
@@ -22,11 +23,15 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.text import flat_bytes, mixed, text_slices
 from pitchside.llm.workers import prepare_workers
-from pitchside.session import materialize
+from pitchside.session import scratch_path
 
 LENGTH, GRAM = 100, 16
 #: Suffixes merged in one task, about, and most of them that are sampled to cut the order into ranges.
 TASK_SUFFIXES, SAMPLES = 200_000, 20_000
+#: Bytes of text whose grams are compared in one task, about.
+BUCKET_BYTES = 64 << 20
+#: Windows that share an anchor: half a hash of its gram, the text, the first window, their number, the anchor's distance.
+RUN = np.dtype([("gram", "<u4"), ("doc", "<i8"), ("start", "<i4"), ("windows", "u1"), ("anchor", "u1")])
 
 
 class Suffix(NamedTuple):
@@ -139,14 +144,40 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[bytes]:
         yield pa.decompress(packed, size, "zstd", asbytes=True) if size else b""
 
 
-def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        data, offsets = flat_bytes(batch["text"])
-        grams, starts, counts, anchors = anchored_runs(data, offsets)
-        text = np.searchsorted(offsets, starts, side="right") - 1
-        yield pa.record_batch([pa.array(grams), batch["doc_id"].take(pa.array(text)), pa.array((starts - offsets[text]).astype(np.int32)),
-                               pa.array(counts.astype(np.int16)), pa.array((anchors - starts).astype(np.int16))],
-                              ["gram", "doc_id", "start", "windows", "anchor"])
+def _stretches(keys: np.ndarray, runs: np.ndarray, key: str) -> pa.RecordBatch:
+    """One row for each stretch of equal keys, with its runs as bytes."""
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    ends = np.append(starts, len(keys)).astype(np.int32) * RUN.itemsize
+    packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(runs.tobytes())])
+    return pa.record_batch([pa.array(keys[starts].astype(np.int64)), packed], [key, "runs"])
+
+
+def _runs_by_gram(docs: DataFrame, buckets: int) -> DataFrame:
+    """The runs of all texts, dealt to buckets by their gram."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            data, offsets = flat_bytes(batch["text"])
+            grams, starts, counts, anchors = anchored_runs(data, offsets)
+            text = np.searchsorted(offsets, starts, side="right") - 1
+            found = np.empty(len(grams), RUN)
+            hashes = mixed(grams.view(np.uint64))
+            found["gram"], found["doc"] = hashes >> np.uint64(32), batch["doc_id"].to_numpy(zero_copy_only=False)[text]
+            found["start"], found["windows"], found["anchor"] = starts - offsets[text], counts, anchors - starts
+            bucket = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            yield _stretches(bucket[order], found[order], "bucket")
+
+    return docs.mapInArrow(run, "bucket long, runs binary")
+
+
+def _repeated_grams(table: pa.Table) -> pa.Table:
+    """The runs of a bucket whose gram occurs more than once, by text."""
+    runs = np.frombuffer(b"".join(table["runs"].to_pylist()), RUN)
+    runs = runs[np.argsort(runs["gram"], kind="stable")]
+    same = runs["gram"][1:] == runs["gram"][:-1]
+    runs = runs[np.append(False, same) | np.append(same, False)] if len(runs) else runs
+    runs = runs[np.argsort(runs["doc"], kind="stable")]
+    return pa.Table.from_batches([_stretches(runs["doc"], runs, "doc_id")])
 
 
 _FOUND = "doc_id long, start long, windows long, digest long, numbers binary, rest binary, n long"
@@ -192,10 +223,10 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     for batch in batches:
         for doc, text, runs in zip(batch["doc_id"].to_pylist(), _unpacked(batch), batch["runs"].to_pylist(), strict=True):
-            for r in runs:
-                start, end, at = r["start"], r["start"] + r["windows"] - 1 + LENGTH, r["start"] + r["anchor"]
+            for _, _, start, windows, anchor in np.unique(np.frombuffer(b"".join(runs), RUN)).tolist():
+                end, at = start + windows - 1 + LENGTH, start + anchor
                 if end <= len(text):  # else it is of another text with this id
-                    held.append(Suffix(text[at:end] + text[start:at] + bytes([r["anchor"]]), doc, start, r["windows"]))
+                    held.append(Suffix(text[at:end] + text[start:at] + bytes([anchor]), doc, start, windows))
             if len(held) > TASK_SUFFIXES // 4:
                 yield finish()
     if held:
@@ -273,6 +304,20 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(columns[4], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows computed once and kept, compressed by column, in the shared folder."""
+    path = scratch_path(rows.sparkSession, "repeats")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Texts that equal one with a smaller id, with their bytes."""
+    texts = docs.selectExpr("doc_id", "octet_length(text) AS size", "unhex(sha2(text, 256)) AS same").where(f"size >= {LENGTH}")
+    first = texts.groupBy("same").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return texts.join(first, "same").where("doc_id > first").select("doc_id", "size")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Texts without the bytes of any 100-byte string that also starts earlier.
 
@@ -287,10 +332,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     prepare_workers(spark)
     docs = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").where("doc_id IS NOT NULL")
-    runs = docs.mapInArrow(_find_runs, "gram long, doc_id long, start int, windows short, anchor short")
-    common = runs.groupBy("gram").count().where("count > 1").select("gram")
-    wanted = runs.join(common, "gram").groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("runs"))
-    found = materialize(_packed(docs).join(wanted, "doc_id").select("doc_id", "size", "packed", "runs").mapInArrow(_sort_suffixes, _FOUND))
+    copies = _stored(_later_copies(docs))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
+    wanted = (_runs_by_gram(docs, buckets).groupBy("bucket").applyInArrow(_repeated_grams, "doc_id long, runs binary")
+              .groupBy("doc_id").agg(F.collect_list("runs").alias("runs")).join(copies, "doc_id", "left_anti"))
+    found = _stored(_packed(docs).join(wanted, "doc_id").select("doc_id", "size", "packed", "runs").mapInArrow(_sort_suffixes, _FOUND))
 
     sorted_runs = found.where("numbers IS NOT NULL").select("numbers", "rest", "n")
     total = sorted_runs.agg(F.sum("n")).first()[0] or 0
@@ -315,13 +362,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                         part = front_coded(run[low:high])
                         yield pa.record_batch({"range": pa.array([k], pa.int64()), **{c: pa.array([x], pa.binary()) for c, x in part.items()}})
 
-    merged_rows = materialize(sorted_runs.select("numbers", "rest").mapInArrow(cut, "range long, numbers binary, rest binary")
+    merged_rows = _stored(sorted_runs.select("numbers", "rest").mapInArrow(cut, "range long, numbers binary, rest binary")
                               .groupBy("range").applyInArrow(_merge, _FOUND))
     windows = merged_rows.where("digest IS NOT NULL").select("digest", "doc_id", "start")
     first = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = windows.join(first, "digest").where(F.struct("doc_id", "start") != F.col("first")).selectExpr("doc_id", "start", "1L AS windows")
     whole = found.union(merged_rows).where("digest IS NULL AND doc_id IS NOT NULL").select("doc_id", "start", "windows")
-    removed = whole.union(later).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("ranges"))
+    copied = copies.selectExpr("doc_id", "0L AS start", f"size - {LENGTH - 1}L AS windows")
+    removed = whole.union(later).union(copied).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("ranges"))
     return _packed(docs).join(removed, "doc_id", "left").select("doc_id", "size", "packed", "ranges").mapInArrow(
         _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
