@@ -94,6 +94,32 @@ def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
                       .alias("n_dropped"))
 
 
+def dedupe_ttl_sweep(spark: SparkSession, folder: str, hours: tuple[int, ...] = (1, 6, 24)) -> DataFrame:
+    """Redeliveries that dedupe windows of different length drop or let through, to choose the window.
+
+    ``n_other_match`` counts dropped arrivals of another match than the kept
+    copy before them: separate events lost to a reused ID. Only IDs that came
+    more than once are compared.
+    """
+    arrivals = dedupe.distinct_arrivals(match_events(spark, folder).select("seq", "event_id", "match_id", "ingest_ts"))
+    arrivals = arrivals.filter("event_id <> ''")
+    reused = arrivals.groupBy("event_id").count().filter("count > 1").select("event_id")
+    copies = materialize(arrivals.join(reused, "event_id", "left_semi").select(arrivals.columns))
+    ids = reused.count()
+    before = Window.partitionBy("event_id").orderBy("ingest_ts", "seq", "match_id")
+    rows = None
+    for window in hours:
+        kept = dedupe.dedupe_events(copies, window * 3600).select("seq", F.lit(True).alias("kept"))
+        marked = copies.join(kept, "seq", "left").withColumn(
+            "last_match", F.last(F.when(F.col("kept"), F.struct("match_id")), ignorenulls=True).over(before))
+        other = ~F.col("match_id").eqNullSafe(F.col("last_match.match_id"))
+        row = marked.agg(F.lit(window).alias("window_hours"), (F.count("kept") - ids).alias("n_kept"),
+                         F.count_if(F.col("kept").isNull()).alias("n_dropped"),
+                         F.count_if(F.col("kept").isNull() & other).alias("n_other_match"))
+        rows = row if rows is None else rows.union(row)
+    return rows
+
+
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per match, events that arrived after an event of a later minute, and the largest gap.
 

@@ -128,6 +128,17 @@ def match_results(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("home_goals") < F.col("away_goals"), "away_win").otherwise("draw").alias("result"))
 
 
+def match_state_at_minute(spark: SparkSession, folder: str, minute: int = 45) -> DataFrame:
+    """Statistics of every match counting only events up to a match minute, for replays and highlights.
+
+    Teams are those of the whole match, so sides never swap between minutes.
+    """
+    later = F.col("minute") > minute
+    by_then = kept_events(spark, folder).withColumn("event_type", F.when(~later, F.col("event_type")))
+    return stats.match_stats(by_then).select(
+        "match_id", F.lit(minute).cast("long").alias("minute"), "home_team", "away_team", *SIDE_COUNTERS)
+
+
 def snapshot_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Stored per-match snapshots decoded from JSON; unreadable ones skipped."""
     return saved_stats(spark, folder)

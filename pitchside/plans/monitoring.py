@@ -6,7 +6,7 @@ pipeline counters) computed as windowed aggregations over tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.columns import band, is_empty
@@ -68,6 +68,26 @@ def request_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("n_not_ok").cast("long"))
 
 
+def service_error_status(spark: SparkSession, folder: str, red_from: int = 1) -> DataFrame:
+    """When each service turned red, with ``red_from`` errors or more in five minutes, and when it recovered.
+
+    Windows without requests are green. One row per unbroken stretch of one band.
+    """
+    log = request_log(spark, folder)
+    seen = log.groupBy("service", F.window("ts", "5 minutes").alias("w")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("outcome") == "error").alias("errors"))
+    in_order = Window.partitionBy("service").orderBy("start")
+    seen = seen.select("service", F.col("w.start").alias("start"), F.col("w.end").alias("end"), "n", "errors")
+    quiet = (seen.withColumn("next", F.lead("start").over(in_order)).filter("next > end")
+             .selectExpr("service", "end AS start", "next AS end", "0L AS n", "0L AS errors"))
+    banded = seen.union(quiet).withColumn("band", F.when(F.col("errors") >= red_from, "red").otherwise("green"))
+    turned = banded.withColumn("turned", (~F.col("band").eqNullSafe(F.lag("band").over(in_order))).cast("int"))
+    return (turned.withColumn("stretch", F.sum("turned").over(in_order)).groupBy("service", "stretch", "band")
+            .agg(F.min("start").alias("started_at"), F.max("end").alias("ended_at"),
+                 F.sum("n").alias("n_requests"), F.sum("errors").alias("n_errors"))
+            .select("service", "started_at", "ended_at", "band", "n_requests", "n_errors"))
+
+
 def intake_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Pipeline counters: received, rejected, published, IDs generated, processed,
     duplicates, unparseable and predictions by model.

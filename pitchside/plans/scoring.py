@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions.columns import (band, distance_to_goal, geometric_xg, shot_type,
@@ -108,22 +108,48 @@ def running_xg_reset(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_xg(spark: SparkSession, folder: str) -> DataFrame:
     """Final home and away xG of each match, with its number of shots and goals."""
-    return _final_xg(kept_events(spark, folder), goal_once=False).withColumnRenamed(
+    return _final_xg(materialize(kept_events(spark, folder)), goal_once=False).withColumnRenamed(
         "n_chances", "n_shots")
 
 
 def team_xg_goal_once(spark: SparkSession, folder: str) -> DataFrame:
     """Final xG per side, counting a scored chance once instead of for its shot and goal."""
-    return _final_xg(kept_events(spark, folder), goal_once=True)
+    return _final_xg(materialize(kept_events(spark, folder)), goal_once=True)
+
+
+def team_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's record over all its matches: results, goals and expected goals, for and against."""
+    kept = materialize(kept_events(spark, folder))
+    final = stats.match_stats(kept).filter("match_id <> '' AND home_team <> '' AND away_team <> ''")
+    both = final.join(_side_xg(kept, goal_once=False), "match_id")
+
+    def side(own: str, other: str) -> Column:
+        return F.struct(F.col(f"{own}_team").alias("team"),
+                        F.col(f"{own}_goals").alias("scored"), F.col(f"{other}_goals").alias("conceded"),
+                        F.col(f"{own}_xg").alias("xg"), F.col(f"{other}_xg").alias("other_xg"))
+
+    played = both.select(F.inline(F.array(side("home", "away"), side("away", "home"))))
+    return played.groupBy("team").agg(
+        F.count("*").alias("played"), F.count_if(F.col("scored") > F.col("conceded")).alias("won"),
+        F.count_if(F.col("scored") == F.col("conceded")).alias("drawn"),
+        F.count_if(F.col("scored") < F.col("conceded")).alias("lost"),
+        F.sum("scored").alias("goals_for"), F.sum("conceded").alias("goals_against"),
+        F.sum("xg").cast("double").alias("xg_for"), F.sum("other_xg").cast("double").alias("xg_against"))
 
 
 def _final_xg(kept: DataFrame, goal_once: bool) -> DataFrame:
-    """Sum shot xG per match and side, sides as known when each shot happened.
+    """Final xG per match and side to three places."""
+    return _side_xg(kept, goal_once).select(
+        "match_id", F.round("home_xg", 3).cast("double").alias("home_xg"),
+        F.round("away_xg", 3).cast("double").alias("away_xg"), "n_chances")
+
+
+def _side_xg(kept: DataFrame, goal_once: bool) -> DataFrame:
+    """Sum shot xG per match and side, sides as known when each shot happened; ``kept`` is read several times.
 
     The side rule needs only each match's home team and its first seq, which
     come from the per-team aggregation; no ordered scan of the whole match.
     """
-    kept = materialize(kept)
     teams = stats.infer_teams(kept).select("match_id", "home_team", "home_first_seq")
     shots = kept.filter(scoring.is_shot(F.col("event_type")))
     if goal_once:
@@ -140,8 +166,8 @@ def _final_xg(kept: DataFrame, goal_once: bool) -> DataFrame:
     matches = kept.select("match_id").distinct()
     out = matches.join(per_match, "match_id", "left")
     return out.select("match_id",
-                      F.round(F.coalesce(F.col("_h"), F.lit(0)), 3).cast("double").alias("home_xg"),
-                      F.round(F.coalesce(F.col("_a"), F.lit(0)), 3).cast("double").alias("away_xg"),
+                      F.coalesce(F.col("_h"), F.lit(0)).alias("home_xg"),
+                      F.coalesce(F.col("_a"), F.lit(0)).alias("away_xg"),
                       F.coalesce(F.col("n_chances"), F.lit(0)).cast("long").alias("n_chances"))
 
 

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchside.operators import training
-from pitchside.plans import models, scoring
+from pitchside.plans import audit, model_review, models, scoring
+from pitchside.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +103,39 @@ def test_a_missing_model_leaves_only_its_own_values_null(spark, sf0001, monkeypa
     records = models.model_prediction_records(spark, sf0001, train_if_missing=False)
     assert records.where("win_probability.draw IS NOT NULL").count() == 0
     assert records.where("last_shot_xg > 0").count() > 0
+
+
+def test_models_are_judged_on_real_matches_and_the_better_one_serves(spark, sf0001, monkeypatch, tmp_path):
+    store = training.ModelStore(spark, str(tmp_path))
+    monkeypatch.setattr(models, "model_store", lambda _: store)
+    small = {"maxIter": 2, "maxDepth": 2}
+    shots = training.prepare_shots(models.distinct_shots(spark, sf0001))
+    states = training.prepare_states(read_table(spark, sf0001, "state_samples"))
+    for kind, model in ((models.XG_MODEL, training.train_xg(shots, params=small)), (models.WIN_MODEL, training.train_win(states, params=small))):
+        store.save(models._name(kind, sf0001), model, training.metadata_record(kind, "", "", 7, 1, {}))
+
+    judged = {r["model"]: r for r in model_review.real_match_evaluation(spark, sf0001).collect()}
+    table = audit.shot_training_table(spark, sf0001)
+    assert judged["xg"]["n_rows"] == table.count()
+    assert judged["win_probability"]["n_rows"] == audit.state_training_table(spark, sf0001).count()
+    assert all(0 <= x < float("inf") for r in judged.values() for x in r[2:])
+
+    current, challenger = model_review.xg_model_promotion(spark, sf0001, small).collect()
+    assert current["training_rows"] == 7 and current["test_rows"] == challenger["test_rows"]
+    assert challenger["training_rows"] + challenger["test_rows"] == table.count()
+    better = current["test_rows"] > 0 and challenger["log_loss"] < current["log_loss"]
+    assert (current["serving"], challenger["serving"]) == (not better, better)
+    name = models._name("xg_challenger", sf0001)
+    chosen = json.loads(spark.read.text(store.path(f"{name}-serving")).first()[0])["serving"]
+    assert chosen == (name if better else models._name(models.XG_MODEL, sf0001))
+
+
+def test_input_drift_counts_values_outside_the_training_range(spark, sf0001):
+    rows = {(r["model"], r["feature"]): r for r in model_review.model_input_drift(spark, sf0001).collect()}
+    assert len(rows) == 27
+    low, high = scoring.distinct_shots(spark, sf0001).agg(F.min("x"), F.max("x")).first()
+    served = [r["x"] for r in scoring.shot_features(spark, sf0001).select("x").collect()]
+    row = rows["xg", "x"]
+    assert (row["training_min"], row["training_max"], row["n_served"]) == (low, high, len(served))
+    assert row["n_outside"] == sum(not low <= x <= high for x in served)
+    assert abs(row["served_mean"] - sum(served) / len(served)) < 1e-9

@@ -86,3 +86,14 @@ def test_prediction_records_agree_with_running_xg_and_timeline(spark, sf001):
     assert (merged.last_shot_xg.isna() == merged.shot_xg.isna()).all()
     assert np.allclose(merged.p_home, merged.home_win)
     assert (merged.score_x == merged.score_y).all()
+
+
+def test_a_service_turns_red_and_recovers_also_over_quiet_windows(spark, tmp_path):
+    # Requests made up for this test: errors at 10:01, 10:06 and 10:21, and quiet windows between.
+    rows = [("a", "10:01", "error"), ("a", "10:02", "ok"), ("a", "10:06", "error"), ("a", "10:21", "error"), ("a", "10:26", "ok"), ("b", "10:00", "ok")]
+    (spark.createDataFrame(rows, "service string, at string, outcome string")
+     .selectExpr("service", "CAST('2026-01-01 ' || at AS timestamp) AS ts", "outcome").write.parquet(f"{tmp_path}/request_log.parquet"))
+    found = monitoring.service_error_status(spark, str(tmp_path)).orderBy("service", "started_at").collect()
+    assert [(r[0], f"{r[1]:%H:%M}", f"{r[2]:%H:%M}", *r[3:]) for r in found] == [
+        ("a", "10:00", "10:10", "red", 3, 2), ("a", "10:10", "10:20", "green", 0, 0), ("a", "10:20", "10:25", "red", 1, 1),
+        ("a", "10:25", "10:30", "green", 1, 0), ("b", "10:00", "10:05", "green", 1, 0)]
