@@ -18,11 +18,17 @@ from pitchside.sources.snapshots import decode_snapshots
 from pitchside.sources.tables import match_events, read_table
 
 EVENT_KEY = ["seq", "event_id", "match_id", "ingest_ts"]
+#: All that final statistics need of an event.
+STATS_INPUT = [*EVENT_KEY, "event_type", "team", "minute", "detail"]
 
 
-def kept_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The counted events: the event log after removing redeliveries."""
-    return dedupe.dedupe_events(match_events(spark, folder))
+def kept_events(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """The counted events: the event log after removing redeliveries.
+
+    Removal moves whole rows, so a job that needs few columns names them
+    (``EVENT_KEY`` among them) and only those are read and shuffled.
+    """
+    return dedupe.dedupe_events(match_events(spark, folder).select(columns or "*"))
 
 
 def saved_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,14 +38,14 @@ def saved_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Kept arrivals after removing redeliveries within six hours of the last kept copy."""
-    return kept_events(spark, folder).select(*EVENT_KEY)
+    return kept_events(spark, folder, EVENT_KEY)
 
 
 def match_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score and statistics of every match, published as the latest-stats table."""
     table = sinks.LatestTable(spark, output or scratch_path(spark, "latest_stats"),
                               "match_id", "updated_at")
-    return table.replace(stats.match_stats(kept_events(spark, folder)))
+    return table.replace(stats.match_stats(kept_events(spark, folder, STATS_INPUT)))
 
 
 def match_counters(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +125,7 @@ def latest_stats_upsert(spark: SparkSession, folder: str, output: str | None = N
 
 def match_results(spark: SparkSession, folder: str) -> DataFrame:
     """Final score text and result class of each match."""
-    final = stats.match_stats(kept_events(spark, folder))
+    final = stats.match_stats(kept_events(spark, folder, STATS_INPUT))
     return final.select(
         "match_id", "home_team", "away_team",
         F.concat_ws(" - ", F.col("home_goals").cast("string"), F.col("away_goals").cast("string"))
@@ -134,7 +140,7 @@ def match_state_at_minute(spark: SparkSession, folder: str, minute: int = 45) ->
     Teams are those of the whole match, so sides never swap between minutes.
     """
     later = F.col("minute") > minute
-    by_then = kept_events(spark, folder).withColumn("event_type", F.when(~later, F.col("event_type")))
+    by_then = kept_events(spark, folder, STATS_INPUT).withColumn("event_type", F.when(~later, F.col("event_type")))
     return stats.match_stats(by_then).select(
         "match_id", F.lit(minute).cast("long").alias("minute"), "home_team", "away_team", *SIDE_COUNTERS)
 
@@ -156,7 +162,7 @@ def match_listing(spark: SparkSession, folder: str) -> DataFrame:
 def stats_drift_check(spark: SparkSession, folder: str) -> DataFrame:
     """Matches whose saved statistics differ from those recomputed from the event log."""
     saved = saved_stats(spark, folder)
-    now = stats.match_stats(kept_events(spark, folder))
+    now = stats.match_stats(kept_events(spark, folder, STATS_INPUT))
     fields = ["home_team", "away_team", *SIDE_COUNTERS]
     s = saved.select("match_id", *[F.col(c).alias(f"s_{c}") for c in fields])
     n = now.select("match_id", *[F.col(c).alias(f"n_{c}") for c in fields])
