@@ -76,8 +76,17 @@ def meeting(ones: list[Span], others: list[Span]) -> tuple[set[Span], set[Span]]
     return met
 
 
+def _begins_inside(span: Span, others: list[Span]) -> bool:
+    """Whether one of ``others``, which are in order and don't overlap, covers the start of a span."""
+    at = bisect_left(others, (span.start + 1,))
+    return at > 0 and others[at - 1].end > span.start
+
+
 def linked_spans(text: str, strong: list[Span]) -> list[Span]:
-    """Weak parts next to complementary ones: a secret with an identifier or an endpoint of its own."""
+    """Weak parts next to complementary ones: a secret with an identifier or an endpoint of its own.
+
+    A long value that is a piece of an address, such as its path, is no secret beside that address.
+    """
     taken = sorted(strong)
     reach = list(accumulate((x.end for x in taken), max, initial=0))  # of all spans before each
     values = [Span(m.start(), "value", m.end()) for m in _VALUE.finditer(text) if _is_random(m[0])]
@@ -89,7 +98,7 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     identifiers = names + [x for x in strong if x.kind == "access"]
     secrets = values + [x for x in strong if x.kind != "access"]
     by_name, named = meeting(secrets, identifiers)
-    by_end, ended = meeting([x for x in secrets if x in by_name], ends)
+    by_end, ended = meeting([x for x in secrets if x.kind != "value" or x in by_name or not _begins_inside(x, ends)], ends)
     return sorted({x for x in by_name | named | by_end | ended if x.kind in ("identifier", "value", "endpoint")})
 
 

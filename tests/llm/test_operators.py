@@ -145,6 +145,15 @@ def test_secrets_and_links():
     assert strong_spans(alone) == [] and linked_spans(alone, []) == []
 
 
+def test_secrets_beside_an_endpoint_alone():
+    # Made-up credentials and addresses.
+    key = "postgres://db.example.com:5432/main\nkey Zx9Kq2Lm4Np6Rs8Tu1Vw3Xy5Za7Bc0De"
+    assert {key[x.start:x.end] for x in linked_spans(key, [])} == {"postgres://db.example.com:5432/main", "Zx9Kq2Lm4Np6Rs8Tu1Vw3Xy5Za7Bc0De"}
+    text = "redis://cache.example.com\npassword: hunter22"
+    assert [x.kind for x in linked_spans(text, strong_spans(text))] == ["endpoint"]
+    assert linked_spans("see https://example.com/Zx9Kq2Lm4Np6Rs8Tu1Vw3Xy5Za7Bc0De", []) == []
+
+
 def test_main_text_of_pages():
     page = ("<html><head><title>T</title></head><body><nav><a href=x>Menu</a></nav><div class='ad'>Buy <div>now</div></div>"
             "<article><h1>A &amp; B</h1><p>Some <b>bold</b>\n text.<br>More<aside>side</aside><p>End.</article><footer>f</footer>")
