@@ -30,15 +30,20 @@ BLOCKS = frozenset("""address article blockquote br body center dd details div d
     h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Parts of class, id and role values that mark boilerplate.
+#: Whole class names, ids and roles that mark boilerplate; wrappers of an article are often named after parts of these.
 MARKS = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary contentinfo cookie cookies consent disqus footer header menu modal nav navbar navigation
     newsletter notice notices pagination popup promo promotion related search share sharing sidebar social
-    sponsor sponsored subscribe toolbar widget""".split())
+    sponsor sponsored subscribe toolbar widget
+    ad-banner ad-container ad-slot adsbygoogle comment-form comment-list comments-area cookie-banner cookie-consent
+    cookie-notice main-nav main-navigation nav-bar nav-menu newsletter-signup post-navigation related-articles
+    related-links related-posts share-buttons site-footer site-header site-navigation social-links social-share
+    top-nav""".split())
 
 _RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*+|[^>]*)(?:>|\Z)""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_ARTICLE = re.compile(r"<article\b", re.I)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true""", re.I)
 
 
@@ -47,20 +52,23 @@ def _is_boilerplate(name: str, attributes: str) -> bool:
         return True
     if not attributes or name in ("html", "body", "main", "article"):
         return False
-    marks = {x for value in _NAMED.findall(attributes) for x in re.split(r"[^a-z]+", value.lower())}
+    marks = {x for value in _NAMED.findall(attributes) for x in value.strip("\"'").lower().split()}
     return not MARKS.isdisjoint(marks) or bool(_HIDDEN.search(attributes))
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
+def page_lines(page: str, spare_articles: bool = False) -> list[tuple[str, int, bool]]:
     """The page's blocks: text, characters of it outside links, and whether an article or main element holds it.
 
     Where boilerplate is left out, as many empty lines stand as a window has.
+    A main element is never left out with what holds it; with
+    ``spare_articles``, neither is the page's first article element.
     """
     page = _RAW.sub("", page)
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     plain = depth = inside = links = at = 0
     dropped = ""  # the element that is being left out
+    reached = False  # whether an article or main element has begun
 
     def end_line() -> None:
         nonlocal plain
@@ -82,6 +90,8 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         closes, name = bool(tag[1]), tag[2].lower()
         if dropped in ("p", "li") and name in BLOCKS and not closes:
             dropped = ""  # these end where the next block begins
+        if dropped != "template" and not closes and (name == "main" or name == "article" and spare_articles and not reached):
+            dropped = ""
         if dropped:
             if name == dropped:
                 depth += -1 if closes else 1
@@ -96,6 +106,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         if name in BLOCKS:
             end_line()
         if name in ("article", "main"):
+            reached = True
             inside = max(0, inside + (-1 if closes else 1))
         elif name == "a":
             links = 0 if closes else 1
@@ -108,9 +119,18 @@ def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by one space; empty if there is none.
 
     Where an article or main element exists, lines outside it count as empty
-    and each line inside is long enough for a surge.
+    and each line inside is long enough for a surge. If all article elements
+    stand in what looks like boilerplate, the first is taken where it is longer
+    than the text found without it.
     """
     lines = page_lines(page or "")
+    text = _surging_text(lines)
+    if page and not any(line and held for line, _, held in lines) and _ARTICLE.search(page):
+        text = max(text, _surging_text(page_lines(page, spare_articles=True)), key=len)
+    return text
+
+
+def _surging_text(lines: list[tuple[str, int, bool]]) -> str:
     marked = any(text and held for text, _, held in lines)
     lengths = np.array([(SURGE if held else 0) * bool(text) if marked else plain for text, plain, held in lines])
     if not lengths.any():

@@ -162,6 +162,17 @@ def test_main_text_of_pages():
     assert main_text("<div>" + "word " * 40 + "</div><div id=comments>no</div>") == ("word " * 40).strip()
 
 
+def test_main_text_in_wrappers_named_like_boilerplate():
+    for name in ("content has-sidebar", "no-sidebar", "sidebar"):
+        for element in ("article", "main"):
+            page = f"<body><div class='{name}'><{element}><p>The story.</p></{element}></div><div class=footer>f</div></body>"
+            assert main_text(page) == "The story."
+    assert main_text("<div class='no-sidebar'><p>" + "word " * 40 + "</p></div>") == ("word " * 40).strip()
+    assert main_text("<aside><article>Card</article></aside><article>The story.</article>") == "The story."
+    comments = "<p>" + "word " * 40 + "</p><div id=comments><article>A comment.</article></div>"
+    assert main_text(comments) == ("word " * 40).strip()
+
+
 def test_quality_model_learns_an_interaction():
     rng = np.random.default_rng(3)
     features = rng.random((4_000, 3))
