@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ DROPPED = frozenset("""head nav header footer aside form button select textarea
 #: Elements that open or close a block.
 BLOCKS = frozenset("""address article blockquote br body center dd details div dl dt fieldset figcaption figure
     h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+#: Blocks that can be the parent of an article's blocks; the others are part of its text.
+PARENTS = frozenset("article body center div fieldset main section td".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Whole class names, ids and roles that mark boilerplate; wrappers of an article are often named after parts of these.
@@ -59,7 +63,8 @@ def _is_boilerplate(name: str, attributes: str) -> bool:
 def page_lines(page: str, spare_articles: bool = False) -> list[tuple[str, int, bool]]:
     """The page's blocks: text, characters of it outside links, and whether an article or main element holds it.
 
-    Where boilerplate is left out, as many empty lines stand as a window has.
+    Where boilerplate is left out, as many empty lines stand as a window has,
+    unless it stood between blocks of one parent element.
     A main element is never left out with what holds it; with
     ``spare_articles``, neither is the page's first article element.
     """
@@ -69,10 +74,19 @@ def page_lines(page: str, spare_articles: bool = False) -> list[tuple[str, int,
     plain = depth = inside = links = at = 0
     dropped = ""  # the element that is being left out
     reached = False  # whether an article or main element has begun
+    parents, opened, numbers = [("", 0)], Counter(), count(1)  # the open parents, each with its number
+    bare = False  # whether text stands in the innermost parent itself, which is then a block of the next one
+    gaps: set[int] = set()  # parents in which boilerplate was left out since the last line
+    last: set[int] = set()  # parents of the last line
 
     def end_line() -> None:
-        nonlocal plain
+        nonlocal plain, last
         if text := " ".join(html.unescape("".join(parts)).split()):
+            own = {number for _, number in parents[-2 if bare else -1:]}
+            if not gaps <= own & last:
+                lines.extend([("", 0, inside > 0)] * WINDOW)
+            gaps.clear()
+            last = own
             lines.append((text, plain, inside > 0))
         parts.clear()
         plain = 0
@@ -100,11 +114,21 @@ def page_lines(page: str, spare_articles: bool = False) -> list[tuple[str, int,
             continue
         if not closes and name not in VOID and not tag[3].endswith("/") and _is_boilerplate(name, tag[3]):
             end_line()
-            lines += [("", 0, inside > 0)] * WINDOW
+            gaps.add(parents[-1][1])
             dropped, depth = name, 1
             continue
         if name in BLOCKS:
             end_line()
+            if name not in VOID:
+                bare = name in PARENTS and not closes
+            if name in PARENTS and not closes:
+                parents.append((name, next(numbers)))
+                opened[name] += 1
+            elif opened[name]:
+                ended = ""
+                while ended != name:
+                    ended = parents.pop()[0]
+                    opened[ended] -= 1
         if name in ("article", "main"):
             reached = True
             inside = max(0, inside + (-1 if closes else 1))

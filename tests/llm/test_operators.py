@@ -173,6 +173,15 @@ def test_main_text_in_wrappers_named_like_boilerplate():
     assert main_text(comments) == ("word " * 40).strip()
 
 
+def test_main_text_goes_on_after_an_advert():
+    long = ("word " * 40).strip()
+    for block in ("p", "div"):
+        for advert in ("<div class=ad>Buy</div>", "<aside>Buy</aside><div class=ad><div>now</div></div>"):
+            page = (f"<body><div>Top</div><nav>Menu</nav><div><{block}>{long}</{block}>{advert}<{block}>The end.</{block}></div>"
+                    "<footer>f</footer><div><p>Imprint</p></div></body>")
+            assert main_text(page) == f"{long} The end."
+
+
 def test_quality_model_learns_an_interaction():
     rng = np.random.default_rng(3)
     features = rng.random((4_000, 3))
