@@ -22,16 +22,28 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return docs.where(quality_score(model, F.col("text")) >= 0.3)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, as ids may be null or repeated; stored, so that every use reads the same keys."""
+    path = scratch_path(spark, "keyed")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row, one with the smallest id, of each group of near duplicates; rows without an id come last."""
+    keyed = with_row_keys(spark, docs)
+    groups = near_duplicates(keyed, id_column="row_key").select("row_key", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the ``benchmark`` table."""
-    leaked = find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(spark, docs)
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    leaked = find_benchmark_passages(texts, spark.read.parquet(f"{folder}/benchmark.parquet")).selectExpr("doc_id AS row_key").distinct()
+    return keyed.join(leaked, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

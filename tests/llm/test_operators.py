@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each_group
 from pitchside.llm import attention, quality
 from pitchside.llm.decontamination import find_benchmark_passages
 from pitchside.llm.graph import components
@@ -61,6 +62,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_pipeline_decides_by_row_where_ids_are_repeated_or_null(spark, tmp_path):
+    other, item = prose(80), prose(12)
+    # Made up for this test: whole rows that stand twice, and rows without an id.
+    rows = [(2, BASE), (2, BASE), (None, BASE + " extra"), (1, BASE), (None, other), (None, other), (3, None), (3, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=repr) == sorted([(1, BASE), (None, other), (3, None), (3, None), (None, "")], key=repr)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"{other} {item}"), (None, other), (4, item), (4, other)], "doc_id long, text string")
+    clean = [tuple(r) for r in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()]
+    assert sorted(clean, key=repr) == sorted([(None, other), (4, other)], key=repr)
+
+
 def test_repeats_equal_a_scan_of_all_windows(spark):
     seen, wanted = set(), {}
     for doc, text in enumerate(TEXTS):
