@@ -29,10 +29,8 @@ from pitchside.session import materialize, scratch_path
 
 PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-#: Training documents that decide which subwords get a class of their own; all else is learned from all of them.
-SAMPLE = 2_000
-#: The attention model trains on one of so many texts, in tasks of about so many windows each.
-TEXT_SHARE, TASK_WINDOWS = 50, 20_000
+#: The attention model trains on one of so many texts.
+TEXT_SHARE = 50
 #: Learning rate of each round; after a round, what the tasks learned is averaged.
 RATES = (0.02, 0.01, 0.004)
 #: Share of the word counts in the mixture.
@@ -132,38 +130,39 @@ def train_language_model(texts: DataFrame, ranks: dict[bytes, int]) -> LanguageM
     train on their own windows and their weights are averaged, three times.
     """
     spark = texts.sparkSession
-    sample = texts.where("text IS NOT NULL").select("text").orderBy(F.xxhash64("text")).limit(SAMPLE)
     size = max(ranks.values()) + 2
+    kind = np.min_scalar_type(size)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(ranks)
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, total = Subwords(ranks), np.zeros(size, np.int64)
         for batch in text_slices(batches):
-            counts = np.bincount(read_slice(batch["text"], subwords).subwords, minlength=size)
-            yield _blobs(subword=np.flatnonzero(counts).tolist(), n=counts[counts > 0].tolist())
-
+            part = read_slice(batch["text"], subwords)
+            total += np.bincount(part.subwords, minlength=size)
+            yield _blobs(subword=[-1], n=[0], subwords=[part.subwords.astype(kind).tobytes()], sizes=[np.bincount(part.texts).astype(np.uint32).tobytes()])
+        if len(seen := np.flatnonzero(total)):
+            yield _blobs(subword=seen.tolist(), n=total[seen].tolist(), subwords=[b""] * len(seen), sizes=[b""] * len(seen))
+
+    path = scratch_path(spark, "training-subwords")
+    (texts.mapInArrow(split, "subword long, n long, subwords binary, sizes binary").write.option("compression", "zstd").parquet(path))
+    stored = spark.read.parquet(path)
     counts = np.zeros(size)
-    for row in sample.mapInArrow(tally, "subword long, n long").groupBy("subword").agg(F.sum("n").alias("n")).collect():
+    for row in stored.where("subword >= 0").groupBy("subword").agg(F.sum("n").alias("n")).toLocalIterator():
         counts[row["subword"]] = row["n"]
     counts[-1] = np.inf  # the end mark has a class of its own
     classes = np.full(size, CLASSES - 1)
     classes[np.argsort(-counts, kind="stable")[:CLASSES - 1]] = np.arange(CLASSES - 1)
+    learned = stored.where("subword = -1").select("subwords", "sizes")
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, total = Subwords(ranks), np.zeros(CLASSES * size, np.int64)
-        for batch in text_slices(batches):
-            part = read_slice(batch["text"], subwords)
-            own = classes[part.subwords]
-            inside = part.texts[1:] == part.texts[:-1]
-            total += np.bincount((own[:-1] * size + part.subwords[1:])[inside], minlength=len(total))
-            picked = part.texts % TEXT_SHARE == 0
-            yield _blobs(pair=[-1], n=[int(picked.sum())], classes=[own[picked].astype(np.uint8).tobytes()],
-                         texts=[part.texts[picked].astype(np.int32).tobytes()])
+        total = np.zeros(CLASSES * size, np.int64)
+        for subwords, texts in _stored_slices(batches, kind):
+            inside = texts[1:] == texts[:-1]
+            total += np.bincount((classes[subwords[:-1]] * size + subwords[1:])[inside], minlength=len(total))
         seen = np.flatnonzero(total)
-        yield _blobs(pair=seen.tolist(), n=total[seen].tolist(), classes=[b""] * len(seen), texts=[b""] * len(seen))
+        yield _blobs(pair=seen.tolist(), n=total[seen].tolist())
 
-    gathered = materialize(texts.mapInArrow(count_pairs, "pair long, n long, classes binary, texts binary"))
     table = np.zeros((CLASSES, size))
-    for row in gathered.where("pair >= 0").groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():
+    for row in learned.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():
         table.flat[row["pair"]] = row["n"]
     by_class = np.zeros((CLASSES, CLASSES))
     np.add.at(by_class.T, classes, table.T)
@@ -175,22 +174,27 @@ def train_language_model(texts: DataFrame, ranks: dict[bytes, int]) -> LanguageM
 
     weights = attention.first_weights()
     shapes = [w.shape for w in weights]
-    learned = gathered.where("pair = -1")
-    size = learned.agg(F.sum("n")).first()[0] or 0
-    learned = materialize(learned.select("classes", "texts").repartition(max(1, size // attention.NEW // TASK_WINDOWS)))
     for rate in RATES:
-        weights = _averaged_step(learned, weights, shapes, pairs, rate)
+        weights = _averaged_step(learned, kind, classes, weights, shapes, pairs, rate)
     return LanguageModel(classes, pairs, shares, weights)
 
 
-def _averaged_step(rows: DataFrame, weights: Weights, shapes: list[tuple[int, ...]], pairs: np.ndarray, rate: float) -> Weights:
+def _stored_slices(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Subwords of each stored slice, and the text of each."""
+    for batch in batches:
+        for subwords, sizes in zip(batch["subwords"], batch["sizes"], strict=True):
+            sizes = np.frombuffer(sizes.as_buffer(), np.uint32)
+            yield np.frombuffer(subwords.as_buffer(), kind).astype(np.int64), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _averaged_step(rows: DataFrame, kind: np.dtype, classes: np.ndarray, weights: Weights, shapes: list[tuple[int, ...]], pairs: np.ndarray, rate: float) -> Weights:
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = weights, 0
-        for batch in batches:
-            for classes, texts in zip(batch["classes"].to_pylist(), batch["texts"].to_pylist(), strict=True):
-                parts = attention.windows(np.frombuffer(classes, np.uint8).astype(np.int64), np.frombuffer(texts, np.int32))
-                order = np.random.default_rng(len(classes)).permutation(len(parts[0]))
-                own, seen = attention.train(own, pairs, *(x[order] for x in parts), rate), seen + len(order)
+        for subwords, texts in _stored_slices(batches, kind):
+            picked = texts % TEXT_SHARE == 0
+            parts = attention.windows(classes[subwords[picked]], texts[picked])
+            order = np.random.default_rng(len(subwords)).permutation(len(parts[0]))
+            own, seen = attention.train(own, pairs, *(x[order] for x in parts), rate), seen + len(order)
         if seen:
             flat = np.concatenate([w.ravel() for w in own]).astype(float)
             yield pa.record_batch({"place": pa.array(np.arange(len(flat))), "w": pa.array(flat * seen), "n": pa.array(np.full(len(flat), float(seen)))})

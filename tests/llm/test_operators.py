@@ -14,7 +14,7 @@ from pitchside.llm import attention, quality
 from pitchside.llm.decontamination import find_benchmark_passages
 from pitchside.llm.graph import components
 from pitchside.llm.html_text import main_text
-from pitchside.llm.likelihood import read_ranks, score_texts
+from pitchside.llm.likelihood import read_ranks, score_texts, train_language_model
 from pitchside.llm.mixing import draw_mixture, mix_targets, source_weight, split_quotas, word_count
 from pitchside.llm.near_duplicates import near_duplicates
 from pitchside.llm.neighbours import nearest_neighbours
@@ -219,6 +219,15 @@ def test_attention_gradient_is_the_slope():
         assert abs((loss(weights) - loss(moved)) / (0.05 * float((step**2).sum())) - 1) < 0.2
 
 
+def test_frequent_subwords_of_all_texts_have_classes(spark):
+    # Made up for this test: many copies of one text, and fewer texts with more of other subwords.
+    ranks = read_ranks()
+    for copied, other in (("apple pear", "stone river"), ("stone river", "apple pear")):
+        texts = [(copied,)] * 2_500 + [(f"{other} " * 5_000,)]
+        model = train_language_model(spark.createDataFrame(texts, "text string"), ranks)
+        assert all(model.classes[ranks[f" {w}".encode()]] < attention.CLASSES - 1 for w in f"{copied} {other}".split())
+
+
 def test_scores_of_texts(spark):
     found = {r["doc_id"]: r for r in score_texts(documents(spark), F.col("doc_id") == 8, read_ranks()).collect()}
     words = {k: [*(t or "").lower().split(), None] for k, t in enumerate(TEXTS)}
