@@ -29,8 +29,6 @@ from pitchside.session import materialize, scratch_path
 
 PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-#: The attention model trains on one of so many texts.
-TEXT_SHARE = 50
 #: Learning rate of each round; after a round, what the tasks learned is averaged.
 RATES = (0.02, 0.01, 0.004)
 #: Share of the word counts in the mixture.
@@ -125,9 +123,8 @@ def _blobs(**columns: list) -> pa.RecordBatch:
 def train_language_model(texts: DataFrame, ranks: dict[bytes, int]) -> LanguageModel:
     """Learn from the ``text`` column of all rows.
 
-    Counts of classes and subwords cover every text. Attention trains on a
-    fixed share of all texts, so on more the larger the corpus: tasks
-    train on their own windows and their weights are averaged, three times.
+    Counts and attention cover every text: tasks train on all windows of their
+    own texts and their weights are averaged, three times.
     """
     spark = texts.sparkSession
     size = max(ranks.values()) + 2
@@ -191,8 +188,7 @@ def _averaged_step(rows: DataFrame, kind: np.dtype, classes: np.ndarray, weights
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = weights, 0
         for subwords, texts in _stored_slices(batches, kind):
-            picked = texts % TEXT_SHARE == 0
-            parts = attention.windows(classes[subwords[picked]], texts[picked])
+            parts = attention.windows(classes[subwords], texts)
             order = np.random.default_rng(len(subwords)).permutation(len(parts[0]))
             own, seen = attention.train(own, pairs, *(x[order] for x in parts), rate), seen + len(order)
         if seen:

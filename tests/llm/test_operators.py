@@ -14,7 +14,7 @@ from pitchside.llm import attention, quality
 from pitchside.llm.decontamination import find_benchmark_passages
 from pitchside.llm.graph import components
 from pitchside.llm.html_text import main_text
-from pitchside.llm.likelihood import read_ranks, score_texts, train_language_model
+from pitchside.llm.likelihood import Subwords, read_ranks, read_slice, score_texts, train_language_model
 from pitchside.llm.mixing import draw_mixture, mix_targets, source_weight, split_quotas, word_count
 from pitchside.llm.near_duplicates import near_duplicates
 from pitchside.llm.neighbours import nearest_neighbours
@@ -228,6 +228,16 @@ def test_frequent_subwords_of_all_texts_have_classes(spark):
         assert all(model.classes[ranks[f" {w}".encode()]] < attention.CLASSES - 1 for w in f"{copied} {other}".split())
 
 
+def test_attention_learns_from_every_text(spark):
+    # Made up for this test: only later texts hold a pattern that counts of neighbours can't tell.
+    texts = ["stone"] + [" ".join(RNG.choice((["apple", "stone", "pear"], ["river", "stone", "house"])) * 20) for _ in range(40)]
+    ranks = read_ranks()
+    model = train_language_model(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), ranks)
+    part = read_slice(pa.array(["apple stone pear " * 10, "river stone house " * 10]), Subwords(ranks))
+    blind = model._replace(weights=attention.first_weights())
+    assert model.word_scores(part).mean() > blind.word_scores(part).mean() + 0.02
+
+
 def test_scores_of_texts(spark):
     found = {r["doc_id"]: r for r in score_texts(documents(spark), F.col("doc_id") == 8, read_ranks()).collect()}
     words = {k: [*(t or "").lower().split(), None] for k, t in enumerate(TEXTS)}
