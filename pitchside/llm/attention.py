@@ -1,7 +1,8 @@
-"""A small causal self-attention model over subword classes, in numpy.
+"""A small causal self-attention model over subwords, in numpy.
 
 The next subword's class is drawn from the counts of class pairs, shifted by
-what one attention head gathers from earlier subwords. Frequent subwords are
+what one attention head gathers from earlier subwords, each of which has
+vectors of its own. Only what is predicted is a class: frequent subwords are
 classes of their own; the rest share one and are told apart by their counts.
 """
 
@@ -18,10 +19,12 @@ NEW = 32
 BATCH = 16
 #: The same for scoring, which keeps fewer arrays.
 SCORED = 32
+#: Classes of subwords that are all classes of their own.
+OWN = np.arange(CLASSES)
 
 
 class Weights(NamedTuple):
-    """What training changes: a vector per class for each role, the way out, and a weight per distance."""
+    """What training changes: a vector per subword for each role, the way out, and a weight per distance."""
 
     query: np.ndarray
     key: np.ndarray
@@ -30,21 +33,21 @@ class Weights(NamedTuple):
     distance: np.ndarray
 
 
-def first_weights(seed: int = 3) -> Weights:
+def first_weights(seed: int = 3, subwords: int = CLASSES) -> Weights:
     """Weights whose attention adds nothing yet."""
     rng = np.random.default_rng(seed)
-    table = lambda: rng.normal(0, 0.3, (CLASSES, WIDTH)).astype(np.float32)
+    table = lambda: rng.normal(0, 0.3, (subwords, WIDTH)).astype(np.float32)
     return Weights(table(), table(), table(), np.zeros((WIDTH, CLASSES), np.float32), np.zeros(2 * NEW, np.float32))
 
 
-def windows(classes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Overlapping windows over a run of texts: classes, text numbers, and the class that follows each new one (or -1)."""
-    count = -(-len(classes) // NEW)
+def windows(subwords: np.ndarray, texts: np.ndarray, classes: np.ndarray = OWN) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping windows over a run of texts: subwords, text numbers, and the class that follows each new one (or -1)."""
+    count = -(-len(subwords) // NEW)
     padded = np.zeros((count + 1) * NEW, np.int64)
     owner = np.full((count + 1) * NEW, -1, np.int64)
-    padded[NEW:NEW + len(classes)], owner[NEW:NEW + len(texts)] = classes, texts
-    following = np.append(np.where(texts[1:] == texts[:-1], classes[1:], -1), -1)
-    following = np.append(following, np.full(count * NEW - len(classes), -1)).reshape(count, NEW)
+    padded[NEW:NEW + len(subwords)], owner[NEW:NEW + len(texts)] = subwords, texts
+    following = np.append(np.where(texts[1:] == texts[:-1], classes[subwords[1:]], -1), -1)
+    following = np.append(following, np.full(count * NEW - len(subwords), -1)).reshape(count, NEW)
     rows = np.arange(count)[:, None] * NEW + np.arange(2 * NEW)
     return padded[rows], owner[rows], following
 
@@ -58,13 +61,14 @@ def room() -> np.ndarray:
     return np.empty((2, BATCH * NEW, CLASSES), np.float32)
 
 
-def forward(weights: Weights, pairs: np.ndarray, classes: np.ndarray, owner: np.ndarray, space: np.ndarray) -> tuple:
+def forward(weights: Weights, pairs: np.ndarray, rows: np.ndarray, owner: np.ndarray, space: np.ndarray,
+            classes: np.ndarray = OWN) -> tuple:
     """Exponentials of the class scores at each new place, their sums, and what a training step needs besides.
 
     The first lie in ``space``, which the next call may overwrite.
     """
     query, key, value = (np.take(table, at, axis=0, mode="clip") for table, at in
-                         ((weights.query, classes[:, NEW:]), (weights.key, classes), (weights.value, classes)))
+                         ((weights.query, rows[:, NEW:]), (weights.key, rows), (weights.value, rows)))
     attention = query @ key.transpose(0, 2, 1) / np.float32(WIDTH**0.5)
     attention += weights.distance[_BACK]
     np.exp(attention, out=attention)
@@ -75,21 +79,22 @@ def forward(weights: Weights, pairs: np.ndarray, classes: np.ndarray, owner: np.
     seen = (attention @ value).reshape(-1, WIDTH)
     scores, counted = space[:, :len(seen)]
     np.matmul(seen, weights.out, out=scores)
-    scores += np.take(pairs, classes[:, NEW:].ravel(), axis=0, out=counted, mode="clip")
+    scores += np.take(pairs, classes[rows[:, NEW:].ravel()], axis=0, out=counted, mode="clip")
     np.exp(scores, out=scores)
     return scores, scores.sum(axis=1), (query, key, value, attention, seen)
 
 
-def log_probabilities(weights: Weights, pairs: np.ndarray, classes: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Natural log probability of each class given those before it in its text; 0 for the first of a text.
+def log_probabilities(weights: Weights, pairs: np.ndarray, subwords: np.ndarray, texts: np.ndarray,
+                      classes: np.ndarray = OWN) -> np.ndarray:
+    """Natural log probability of each subword's class given the subwords before it in its text; 0 for the first of a text.
 
     What ``forward`` computes, with all that doesn't depend on the texts done once.
     """
-    result = np.zeros(len(classes) + NEW)
-    rows, owner, following = windows(classes, texts)
+    result = np.zeros(len(subwords) + NEW)
+    rows, owner, following = windows(subwords, texts, classes)
     near = np.exp(weights.distance[_BACK]) * _CAUSAL
     query = weights.query / np.float32(WIDTH**0.5)
-    value = np.append(weights.value, np.ones((CLASSES, 1), np.float32), axis=1)  # the last column adds up the attention
+    value = np.append(weights.value, np.ones((len(weights.value), 1), np.float32), axis=1)  # the last column adds up the attention
     ones = np.ones(CLASSES, np.float32)
     attentions, space = np.empty((SCORED, NEW, 2 * NEW), np.float32), np.empty((2, SCORED * NEW, CLASSES), np.float32)
     for at in range(0, len(rows), SCORED):
@@ -103,17 +108,17 @@ def log_probabilities(weights: Weights, pairs: np.ndarray, classes: np.ndarray,
         seen = (attention @ value.take(own, 0, mode="clip")).reshape(-1, WIDTH + 1)
         scores, counted = space[:, :len(seen)]
         np.matmul(seen[:, :-1] / seen[:, -1:], weights.out, out=scores)
-        scores += pairs.take(own[:, NEW:].ravel(), 0, out=counted, mode="clip")
+        scores += pairs.take(classes[own[:, NEW:].ravel()], 0, out=counted, mode="clip")
         np.exp(scores, out=scores)
         there = np.flatnonzero(target >= 0)
         result[at * NEW + there + 1] = np.log(scores[there, target[there]] / (scores @ ones)[there])
-    return result[:len(classes)]
+    return result[:len(subwords)]
 
 
 def gradients(weights: Weights, pairs: np.ndarray, rows: np.ndarray, owner: np.ndarray, following: np.ndarray,
-              space: np.ndarray) -> Weights:
+              space: np.ndarray, classes: np.ndarray = OWN) -> Weights:
     """Gradient of the mean log loss over the new places of some windows."""
-    scores, sums, (query, key, value, attention, seen) = forward(weights, pairs, rows, owner, space)
+    scores, sums, (query, key, value, attention, seen) = forward(weights, pairs, rows, owner, space, classes)
     target, there = following.ravel(), following.ravel() >= 0
     error = np.divide(scores, sums[:, None], out=scores)
     error[np.flatnonzero(there), target[there]] -= 1
@@ -124,9 +129,8 @@ def gradients(weights: Weights, pairs: np.ndarray, rows: np.ndarray, owner: np.n
     root = np.float32(WIDTH**0.5)
 
     def to_table(places: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-        table = np.zeros((CLASSES, WIDTH), np.float32)
-        np.add.at(table, places.ravel(), gradient.reshape(-1, WIDTH))
-        return table
+        at = (places.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
+        return np.bincount(at, gradient.ravel(), weights.key.size).astype(np.float32).reshape(-1, WIDTH)
 
     distance = np.bincount(_BACK.ravel(), by_score.sum(axis=0).ravel(), 2 * NEW)
     return Weights(to_table(rows[:, NEW:], by_score @ key / root), to_table(rows, by_score.transpose(0, 2, 1) @ query / root),
@@ -134,17 +138,20 @@ def gradients(weights: Weights, pairs: np.ndarray, rows: np.ndarray, owner: np.n
 
 
 def train(weights: Weights, pairs: np.ndarray, rows: np.ndarray, owner: np.ndarray, following: np.ndarray,
-          rate: float, passes: int = 1) -> Weights:
-    """Weights after passes over the windows in batches, by Adam."""
+          rate: float, passes: int = 1, classes: np.ndarray = OWN) -> Weights:
+    """Weights after passes over the windows in batches, by Adam; a batch moves the vectors of its own subwords only."""
+    weights = Weights(*(w.copy() for w in weights))
     first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
     space = room()
     for _ in range(passes):
         for at in range(0, len(rows), BATCH):
             part, step = slice(at, at + BATCH), step + 1
-            slope, new = gradients(weights, pairs, rows[part], owner[part], following[part], space), []
-            for k, (w, g) in enumerate(zip(weights, slope, strict=True)):
-                first[k] = 0.9 * first[k] + 0.1 * g
-                second[k] = 0.98 * second[k] + 0.02 * g * g
-                new.append((w - rate * first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.98**step)) + 1e-6)).astype(np.float32))
-            weights = Weights(*new)
+            used, local = np.unique(rows[part], return_inverse=True)
+            places = (used, used, used, slice(None), slice(None))
+            own = Weights(*(w[k] for w, k in zip(weights, places, strict=True)))
+            slope = gradients(own, pairs, local.reshape(-1, 2 * NEW), owner[part], following[part], space, classes[used])
+            for w, one, two, k, g in zip(weights, first, second, places, slope, strict=True):
+                one[k] = mean = 0.9 * one[k] + 0.1 * g
+                two[k] = square = 0.98 * two[k] + 0.02 * g * g
+                w[k] -= (rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.98**step)) + 1e-6)).astype(np.float32)
     return weights

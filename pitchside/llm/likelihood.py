@@ -105,7 +105,7 @@ class LanguageModel(NamedTuple):
     def word_scores(self, part: TextSlice) -> np.ndarray:
         """log10 probability of each word given those before it in its text."""
         classes = self.classes[part.subwords]
-        scores = attention.log_probabilities(self.weights, self.pairs, classes, part.texts)
+        scores = attention.log_probabilities(self.weights, self.pairs, part.subwords, part.texts, self.classes)
         scores[1:] += np.where(part.texts[1:] == part.texts[:-1], self.shares[classes[:-1], part.subwords[1:]], 0)
         return np.add.reduceat(scores, part.word_at) / np.log(10) if len(part.word_at) else np.empty(0)
 
@@ -169,10 +169,11 @@ def train_language_model(texts: DataFrame, ranks: dict[bytes, int]) -> LanguageM
     usual = (table.sum(axis=0) + 0.1) / whole[classes]
     shares = np.log((table + 20 * usual) / (by_class[:, classes] + 20)).astype(np.float32)
 
-    weights = attention.first_weights()
-    shapes = [w.shape for w in weights]
+    weights = attention.first_weights(subwords=size)
+    for table in weights[:3]:
+        table[counts == 0] = 0  # nothing is known of subwords that no training text holds
     for rate in RATES:
-        weights = _averaged_step(learned, kind, classes, weights, shapes, pairs, rate)
+        weights = _averaged_step(learned, kind, classes, weights, pairs, rate)
     return LanguageModel(classes, pairs, shares, weights)
 
 
@@ -184,24 +185,37 @@ def _stored_slices(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterato
             yield np.frombuffer(subwords.as_buffer(), kind).astype(np.int64), np.repeat(np.arange(len(sizes)), sizes)
 
 
-def _averaged_step(rows: DataFrame, kind: np.dtype, classes: np.ndarray, weights: Weights, shapes: list[tuple[int, ...]], pairs: np.ndarray, rate: float) -> Weights:
+def _averaged_step(rows: DataFrame, kind: np.dtype, classes: np.ndarray, weights: Weights, pairs: np.ndarray, rate: float) -> Weights:
+    """Weights after each task has trained on its own texts; a subword's vectors count as often as a task has met it."""
+    width, size = 3 * attention.WIDTH, len(classes)
+
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = weights, 0
+        own, met = weights, np.zeros(size, np.int64)
         for subwords, texts in _stored_slices(batches, kind):
-            parts = attention.windows(classes[subwords], texts)
+            parts = attention.windows(subwords, texts, classes)
             order = np.random.default_rng(len(subwords)).permutation(len(parts[0]))
-            own, seen = attention.train(own, pairs, *(x[order] for x in parts), rate), seen + len(order)
-        if seen:
-            flat = np.concatenate([w.ravel() for w in own]).astype(float)
-            yield pa.record_batch({"place": pa.array(np.arange(len(flat))), "w": pa.array(flat * seen), "n": pa.array(np.full(len(flat), float(seen)))})
-
-    found = rows.mapInArrow(step, "place long, w double, n double").groupBy("place").agg((F.sum("w") / F.sum("n")).alias("w")).collect()
-    if not found:
+            own = attention.train(own, pairs, *(x[order] for x in parts), rate, classes=classes)
+            met += np.bincount(subwords, minlength=size)
+        if met.any():
+            seen = np.flatnonzero(met)
+            shared = np.concatenate([own.out.ravel(), own.distance])
+            shared = np.append(shared, np.zeros(-len(shared) % width, np.float32)).reshape(-1, width)
+            table = np.concatenate([np.concatenate(own[:3], axis=1)[seen], shared]).astype(float)
+            places = np.append(seen, size + np.arange(len(shared)))
+            yield pa.record_batch({"place": pa.array(places), "n": pa.array(np.append(met[seen], np.full(len(shared), met.sum())).astype(float)),
+                                   **{f"w{k}": pa.array(table[:, k]) for k in range(width)}})
+
+    columns = [f"w{k}" for k in range(width)]
+    found = (rows.mapInArrow(step, "place long, n double, " + ", ".join(f"{c} double" for c in columns))
+             .groupBy("place").agg(*(F.expr(f"sum({c} * n) / sum(n) AS {c}") for c in columns)).toArrow())
+    if not len(found):
         return weights
-    flat = np.empty(len(found), np.float32)
-    flat[[r["place"] for r in found]] = [r["w"] for r in found]
-    ends = np.cumsum([int(np.prod(s)) for s in shapes])
-    return Weights(*(x.reshape(s) for x, s in zip(np.split(flat, ends[:-1]), shapes, strict=True)))
+    places, table = found["place"].to_numpy(), np.column_stack([found[c].to_numpy() for c in columns]).astype(np.float32)
+    vectors = np.concatenate(weights[:3], axis=1)
+    vectors[places[places < size]] = table[places < size]
+    shared = table[places >= size][np.argsort(places[places >= size])].ravel()
+    out, distance = np.split(shared[:weights.out.size + weights.distance.size], [weights.out.size])
+    return Weights(*(np.ascontiguousarray(x) for x in np.split(vectors, 3, axis=1)), out.reshape(weights.out.shape), distance)
 
 
 def score_texts(docs: DataFrame, held_out: Column, ranks: dict[bytes, int]) -> DataFrame:

@@ -238,6 +238,17 @@ def test_attention_learns_from_every_text(spark):
     assert model.word_scores(part).mean() > blind.word_scores(part).mean() + 0.02
 
 
+def test_attention_tells_subwords_of_one_class_apart():
+    # Two subwords share a class; which of them stood two places before decides what follows.
+    rng, classes = np.random.default_rng(6), np.array([0, 1, 2, 3, 3])
+    texts = np.repeat(np.arange(1_500), 3)
+    subwords = np.array([(3 + k, 2, k) for k in rng.integers(0, 2, 1_500)]).ravel()
+    pairs = np.zeros((attention.CLASSES, attention.CLASSES), np.float32)
+    weights = attention.train(attention.first_weights(subwords=5), pairs, *attention.windows(subwords, texts, classes), 0.02, 20, classes)
+    found = attention.log_probabilities(weights, pairs, subwords, texts, classes)
+    assert found[2::3].mean() > np.log(0.9)  # half at best if they looked the same
+
+
 def test_scores_of_texts(spark):
     found = {r["doc_id"]: r for r in score_texts(documents(spark), F.col("doc_id") == 8, read_ranks()).collect()}
     words = {k: [*(t or "").lower().split(), None] for k, t in enumerate(TEXTS)}
