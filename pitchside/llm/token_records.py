@@ -40,6 +40,8 @@ from pitchside.session import scratch_path
 VOCABULARY = "word_bpe_49k.json"
 #: A file is closed after the record with which it reaches this size.
 FILE_BYTES = 64 << 20
+#: Bytes of records that a task reads, about, and the most tasks that read.
+TASK_BYTES, TASKS = 16 << 20, 100_000
 #: Words whose tokens a task remembers.
 KNOWN_WORDS = 1_000_000
 #: Words that are encoded in one call.
@@ -282,6 +284,11 @@ def _read_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _batch([found[r["file"], r["offset"]] for r in wanted], _RECORD)
 
 
+def _readers(index: DataFrame) -> int:
+    """Tasks for reading the records of ``index``. Its rows are small, so Spark would deal them to too few."""
+    return min(TASKS, 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES)
+
+
 def read_in_order(index: DataFrame) -> DataFrame:
     """All records of the index's files: ``doc_id``, ``start``, ``n_tokens`` and ``ids``, little-endian unsigned 32-bit integers.
 
@@ -289,7 +296,7 @@ def read_in_order(index: DataFrame) -> DataFrame:
     """
     prepare_workers(index.sparkSession)
     files = index.groupBy("file").agg(F.min("start").alias("start"))
-    return files.repartition("file").mapInArrow(_read_files, _RECORD)
+    return files.repartition(_readers(index), "file").mapInArrow(_read_files, _RECORD)
 
 
 def read_shuffled(index: DataFrame, seed: int, rows_at_once: int = 256) -> DataFrame:
@@ -297,7 +304,7 @@ def read_shuffled(index: DataFrame, seed: int, rows_at_once: int = 256) -> DataF
     prepare_workers(index.sparkSession)
     place: Column = F.xxhash64(F.lit(seed), "file", "offset")
     index.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows_at_once))
-    dealt = index.select("file", "offset", "start", place.alias("place")).repartition("place").sortWithinPartitions("place")
+    dealt = index.select("file", "offset", "start", place.alias("place")).repartition(_readers(index), "place").sortWithinPartitions("place")
     return dealt.drop("place").mapInArrow(_read_offsets, _RECORD)
 
 
