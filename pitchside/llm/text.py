@@ -107,3 +107,14 @@ def shingles(hashes: np.ndarray, firsts: np.ndarray, words: int) -> tuple[np.nda
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (text[1:] != text[:-1])
     return values[new], np.searchsorted(text[new], np.arange(len(counts) + 1))
+
+
+def pieces(data: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Where to cut one text into parts of about ``limit`` bytes that end after a word; an empty text is one part."""
+    at = 0
+    while at < len(data) or not at:
+        to = min(len(data), at + limit)
+        while to < len(data) and _SOLID[data[to]]:
+            to += 1
+        yield at, to
+        at = max(to, 1)

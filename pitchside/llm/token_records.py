@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm.text import SLICE_BYTES, flat_bytes, text_slices, word_spans
+from pitchside.llm.text import SLICE_BYTES, flat_bytes, pieces, text_slices, word_spans
 from pitchside.llm.workers import prepare_workers
 from pitchside.session import scratch_path
 
@@ -169,15 +169,9 @@ class Encoder:
             tokens, at = self._of_slice(data, offsets)
             return [tokens[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
         found = []
-        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-            pieces = []
-            while a < b or not pieces:
-                to = min(b, a + SLICE_BYTES)
-                while to < b and data[to] != 0x20 and not 0x09 <= data[to] <= 0x0D:
-                    to += 1
-                pieces.append(self._of_slice(data[a:to], np.array([0, to - a]))[0])
-                a = to
-            found.append(np.concatenate(pieces))
+        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+            text = data[a:b]
+            found.append(np.concatenate([self._of_slice(text[x:y], np.array([0, y - x]))[0] for x, y in pieces(text, SLICE_BYTES)]))
         return found
 
 
