@@ -39,7 +39,6 @@ WIN_FEATURES = ["minute", "home_goals", "away_goals", "goal_diff", "home_shots",
                 "home_red", "away_red"]
 
 # Result classes of the win-probability model, in the order of its output struct.
-RESULT_CLASSES = ["away_win", "draw", "home_win"]
 
 # Shot types, checked in this order as case-sensitive substrings of the detail text.
 SHOT_TYPE_ORDER = ["header", "freekick", "penalty"]
@@ -65,6 +64,11 @@ def counter_flags(event_type: Column, detail: Column) -> dict[str, Column]:
     return flags
 
 
+def same_text(a: Column, b: Column) -> Column:
+    """Whether two texts are equal, null counting as ''."""
+    return F.coalesce(a, F.lit("")) == F.coalesce(b, F.lit(""))
+
+
 def is_empty(c: Column) -> Column:
     """True for null or the empty string; white space is not trimmed."""
     return c.isNull() | (c == F.lit(""))

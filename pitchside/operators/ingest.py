@@ -1,7 +1,7 @@
 """Intake: parsing broker messages, validating events, filling IDs and timestamps.
 
 Parsing is strict in the way a typed decoder is strict. The value must be a
-JSON object (text after the object is ignored). ``minute`` must be a JSON
+JSON object (text after the object is ignored; of a repeated key the last value counts). ``minute`` must be a JSON
 integer, ``x`` and ``y`` numbers, and the text fields strings. A JSON null
 counts as absent, and key names are case-sensitive. The checks read the parsed
 value's variant types, so they run in the JVM with no Python worker.
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.columns import (generated_event_id, invalid_event_id, is_empty,
                                          parse_rfc3339, utc_text)
+from pitchside.session import last_key_wins
 
 TEXT_FIELDS = ["event_id", "match_id", "event_type", "team", "player", "detail", "timestamp"]
 EVENT_FIELDS = ["event_id", "match_id", "minute", "event_type", "team", "player", "x", "y",
@@ -22,9 +23,6 @@ EVENT_TYPES = {"event_id": "string", "match_id": "string", "minute": "bigint",
                "event_type": "string", "team": "string", "player": "string", "x": "double",
                "y": "double", "detail": "string", "timestamp": "string"}
 
-DEAD_LETTER_COLUMNS = ["original_topic", "original_partition", "original_offset", "payload",
-                       "failure_reason", "attempts", "failed_at", "trace_id"]
-
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 _INTEGER = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
 
@@ -47,6 +45,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     fields: '' and 0 for absent fields when parsed, all null when not. The
     message's own ``timestamp`` column is renamed ``timestamp_msg``.
     """
+    last_key_wins(messages.sparkSession)
     if "timestamp" in messages.columns:
         messages = messages.withColumnRenamed("timestamp", "timestamp_msg")
     text = F.col("value").cast("string")

@@ -71,7 +71,6 @@ def labelled_shot_xg(shots: DataFrame) -> DataFrame:
                                                F.col("defenders")))
 
 
-WIN_STRUCT = ["away_win", "draw", "home_win"]
 
 
 def win_probability_struct(rounded: bool = True) -> Column:

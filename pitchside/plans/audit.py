@@ -6,10 +6,10 @@ use ``KeyedScan``, so a hot match or a hot ID is split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import XG_FEATURES
+from pitchside.functions.columns import XG_FEATURES, same_text
 from pitchside.operators import dedupe, scoring, stats
 from pitchside.operators.scan import KeyedScan
 from pitchside.plans.events import kept_events, match_results
@@ -19,12 +19,12 @@ from pitchside.sources import sinks
 from pitchside.sources.tables import match_events
 
 COUNTED_TYPES = ["goal", "shot", "foul", "corner", "card"]
-RULES = ["goal_without_shot", "off_pitch", "unknown_type", "unknown_detail", "third_team",
-         "missing_player", "repeated_id"]
 
 
-def _same(a: str, b: str):
-    return F.col(a).eqNullSafe(F.col(b))
+def same_play(prefix: str) -> Column:
+    """Whether the neighbouring event (columns with ``prefix``) has the team, player and minute of this one."""
+    return (same_text(F.col(f"{prefix}_team"), F.col("team")) & same_text(F.col(f"{prefix}_player"), F.col("player"))
+            & F.col(f"{prefix}_minute").eqNullSafe(F.col("minute")))
 
 
 def _off(c: str):
@@ -51,7 +51,7 @@ def feed_audit(spark: SparkSession, folder: str) -> DataFrame:
 
     rows = prev.join(teams, "match_id", "left").join(repeated, "seq", "left")
     paired = ((F.col("_p_type") == "shot") & (F.col("_p_detail") == "on_target")
-              & _same("_p_team", "team") & _same("_p_player", "player") & _same("_p_minute", "minute"))
+              & same_play("_p"))
     team = F.coalesce(F.col("team"), F.lit(""))
     checks = {
         "goal_without_shot": (F.col("event_type") == "goal") & ~F.coalesce(paired, F.lit(False)),
@@ -162,11 +162,8 @@ def shot_training_rows(kept: DataFrame) -> DataFrame:
     around = KeyedScan.finish(scan.scan(prev={f"_p_{k}": v for k, v in cols.items()},
                                         nxt={f"_n_{k}": v for k, v in cols.items()}))
 
-    def same(prefix):
-        return (_same(f"{prefix}_team", "team") & _same(f"{prefix}_player", "player")
-                & _same(f"{prefix}_minute", "minute"))
-    scored_next = F.coalesce((F.col("_n_type") == "goal") & same("_n"), F.lit(False))
-    paired_goal = F.coalesce((F.col("_p_type") == "shot") & same("_p"), F.lit(False))
+    scored_next = F.coalesce((F.col("_n_type") == "goal") & same_play("_n"), F.lit(False))
+    paired_goal = F.coalesce((F.col("_p_type") == "shot") & same_play("_p"), F.lit(False))
     is_shot = F.col("event_type") == "shot"
     is_goal = F.col("event_type") == "goal"
     rows = around.filter(is_shot | (is_goal & ~paired_goal)).withColumn(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import (band, distance_to_goal, geometric_xg, shot_type,
+from pitchside.functions.columns import (band, distance_to_goal, geometric_xg, same_text, shot_type,
                                          with_win_probability)
 from pitchside.operators import scoring, stats
 from pitchside.operators.scan import KeyedScan
@@ -177,7 +177,7 @@ def _paired_goals_removed(kept: DataFrame) -> DataFrame:
     prev = scan.scan(prev={"_p_type": F.col("event_type"), "_p_team": F.col("team"),
                            "_p_player": F.col("player"), "_p_minute": F.col("minute")})
     paired = ((F.col("event_type") == "goal") & (F.col("_p_type") == "shot")
-              & F.col("_p_team").eqNullSafe(F.col("team")) & F.col("_p_player").eqNullSafe(F.col("player"))
+              & same_text(F.col("_p_team"), F.col("team")) & same_text(F.col("_p_player"), F.col("player"))
               & F.col("_p_minute").eqNullSafe(F.col("minute")))
     out = prev.filter(scoring.is_shot(F.col("event_type")) & ~F.coalesce(paired, F.lit(False)))
     return KeyedScan.finish(out).select(*kept.columns)

@@ -11,8 +11,8 @@ ordered AS (
 teams AS (SELECT match_id, any_value(final_home) AS home_team, any_value(final_away) AS away_team FROM sided GROUP BY match_id),
 flags AS (
   SELECT o.seq, o.match_id,
-         o.event_type = 'goal' AND NOT coalesce(o.prev_type = 'shot' AND o.prev_detail = 'on_target' AND o.prev_team IS NOT DISTINCT FROM o.team
-                                            AND o.prev_player IS NOT DISTINCT FROM o.player AND o.prev_minute IS NOT DISTINCT FROM o.minute, FALSE) AS goal_without_shot,
+         o.event_type = 'goal' AND NOT coalesce(o.prev_type = 'shot' AND o.prev_detail = 'on_target' AND coalesce(o.prev_team, '') = coalesce(o.team, '')
+                                            AND coalesce(o.prev_player, '') = coalesce(o.player, '') AND o.prev_minute IS NOT DISTINCT FROM o.minute, FALSE) AS goal_without_shot,
          o.x IS NULL OR o.y IS NULL OR o.x < 0 OR o.x > 100 OR o.y < 0 OR o.y > 100 AS off_pitch,
          o.event_type NOT IN ('goal', 'shot', 'foul', 'corner', 'card') AS unknown_type,
          (o.event_type = 'shot' AND coalesce(o.detail, '') NOT IN ('on_target', 'off_target'))

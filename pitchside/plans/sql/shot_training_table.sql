@@ -9,11 +9,11 @@ ordered AS (
 ),
 labelled AS (
   SELECT *, CASE WHEN event_type = 'goal' THEN 1
-                 WHEN coalesce(next_type = 'goal' AND next_team IS NOT DISTINCT FROM team AND next_player IS NOT DISTINCT FROM player AND next_minute IS NOT DISTINCT FROM minute, FALSE) THEN 1
+                 WHEN coalesce(next_type = 'goal' AND coalesce(next_team, '') = coalesce(team, '') AND coalesce(next_player, '') = coalesce(player, '') AND next_minute IS NOT DISTINCT FROM minute, FALSE) THEN 1
                  ELSE 0 END AS is_goal
   FROM ordered
   WHERE event_type = 'shot'
-     OR (event_type = 'goal' AND NOT coalesce(prev_type = 'shot' AND prev_team IS NOT DISTINCT FROM team AND prev_player IS NOT DISTINCT FROM player AND prev_minute IS NOT DISTINCT FROM minute, FALSE))
+     OR (event_type = 'goal' AND NOT coalesce(prev_type = 'shot' AND coalesce(prev_team, '') = coalesce(team, '') AND coalesce(prev_player, '') = coalesce(player, '') AND prev_minute IS NOT DISTINCT FROM minute, FALSE))
 ),
 shot_in AS (
   SELECT match_id, seq, is_goal, coalesce(x, 80.0) AS fx, coalesce(y, 50.0) AS fy,

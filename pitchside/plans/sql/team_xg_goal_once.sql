@@ -8,8 +8,8 @@ base AS (SELECT * FROM kept),
 /*include:running_xg*/,
 paired AS (
   SELECT *, event_type = 'goal'
-            AND coalesce(lag(event_type) OVER o = 'shot' AND lag(team) OVER o IS NOT DISTINCT FROM team
-                         AND lag(player) OVER o IS NOT DISTINCT FROM player AND lag(minute) OVER o IS NOT DISTINCT FROM minute, FALSE) AS is_paired
+            AND coalesce(lag(event_type) OVER o = 'shot' AND coalesce(lag(team) OVER o, '') = coalesce(team, '')
+                         AND coalesce(lag(player) OVER o, '') = coalesce(player, '') AND lag(minute) OVER o IS NOT DISTINCT FROM minute, FALSE) AS is_paired
   FROM running_xg WINDOW o AS (PARTITION BY match_id ORDER BY seq)
 )
 SELECT match_id,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators import ingest as ops
 from pitchside.plans import events, ingest
+from pitchside.sources.snapshots import decode_snapshots
 
 from .conftest import data_root
 
@@ -35,6 +36,8 @@ MESSAGES = [
     ('{"match_id":"m1","team":true}', False),
     ('"a string"', False),
     ('{}', True),
+    ('{"match_id":"first","extra":1,"minute":"x","extra":2,"match_id":"m2","minute":3}', True),
+    ('{"minute":3,"minute":"x"}', False),
 ]
 
 
@@ -170,3 +173,13 @@ def test_filters_do_not_repeat_the_parsing(spark, sf0001):
     for df in (ops.dead_letters(ops.parse_messages(messages)), ingest.classify_feed(messages).filter("kind = 'accepted'")):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert len(re.findall("parse_?json", plan, re.IGNORECASE)) == 1
+
+
+def test_last_value_of_a_repeated_key_counts_whatever_the_session_says(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    row = ops.parse_messages(_messages(spark)).filter("match_id = 'm2'").first()
+    assert (row["minute"], row["failure_reason"]) == (3, None)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    # A snapshot made up for the test.
+    saved = spark.createDataFrame([("m1", '{"minute":1,"home_goals":2,"minute":7,"other":0,"other":1}')], "match_id string, snapshot string")
+    assert [(r["minute"], r["home_goals"]) for r in decode_snapshots(saved).collect()] == [(7, 2)]

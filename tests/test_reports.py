@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -97,3 +99,18 @@ def test_a_service_turns_red_and_recovers_also_over_quiet_windows(spark, tmp_pat
     assert [(r[0], f"{r[1]:%H:%M}", f"{r[2]:%H:%M}", *r[3:]) for r in found] == [
         ("a", "10:00", "10:10", "red", 3, 2), ("a", "10:10", "10:20", "green", 0, 0), ("a", "10:20", "10:25", "red", 1, 1),
         ("a", "10:25", "10:30", "green", 1, 0), ("b", "10:00", "10:05", "green", 1, 0)]
+
+
+def test_a_missing_team_or_player_is_an_empty_one(spark, tmp_path):
+    at = dt.datetime(2026, 3, 1, 12)
+    # Two scored chances made up for the test: team or player is null in one event and '' in the other.
+    rows = [("m1", 5, "shot", None, "P", "on_target", 1), ("m1", 5, "goal", "", "P", "open_play", 2),
+            ("m1", 9, "shot", "A", "", "on_target", 3), ("m1", 9, "goal", "A", None, "open_play", 4)]
+    spark.createDataFrame(
+        [(f"e{r[-1]}", *r[:5], 90.0, 50.0, r[5], "", r[6], at) for r in rows],
+        "event_id string, match_id string, minute long, event_type string, team string, player string, x double, y double, "
+        "detail string, timestamp string, seq long, ingest_ts timestamp").write.parquet(f"{tmp_path}/match_events.parquet")
+    folder = str(tmp_path)
+    assert [(r["seq"], r["is_goal"]) for r in audit.shot_training_table(spark, folder).orderBy("seq").collect()] == [(1, 1), (3, 1)]
+    assert audit.feed_audit(spark, folder).filter("rule = 'goal_without_shot'").count() == 0
+    assert scoring.team_xg_goal_once(spark, folder).first()["n_chances"] == 2
