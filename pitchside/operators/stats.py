@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.columns import (COUNTERS, SIDE_COUNTERS, counter_flags,
                                          utc_text)
-from pitchside.operators.dedupe import dedupe_events
 from pitchside.operators.scan import KeyedScan
-from pitchside.session import checkpoint_root, materialize
+from pitchside.session import checkpoint_root
 
 TEAM = "_team"
 
@@ -91,24 +90,6 @@ def match_stats(events: DataFrame) -> DataFrame:
                       *SIDE_COUNTERS, utc_text(F.col("_last_ingest_ts")).alias("updated_at"))
 
 
-def recounted_matches(arrivals: DataFrame, new: DataFrame) -> DataFrame:
-    """Final statistics of each match whose counted events may change with the ``new`` arrivals.
-
-    ``arrivals`` are all events so far, redelivered copies and ``new`` ones
-    included. An event ID can have copies in several matches, so the matches of
-    all copies are counted anew, each from every copy of its events.
-    """
-    has_id = F.coalesce(F.col("event_id"), F.lit("")) != ""
-    copies = arrivals.join(new.filter(has_id).select("event_id").distinct(), "event_id", "left_semi")
-    touched = materialize(copies.select("match_id").union(new.select("match_id")).distinct()
-                          .withColumnRenamed("match_id", "_touched"))
-    is_touched = F.col("match_id").eqNullSafe(F.col("_touched"))
-    theirs = arrivals.join(touched, is_touched, "left_semi")
-    ids = theirs.filter(has_id).select("event_id").distinct()
-    needed = theirs.filter(~has_id).unionByName(arrivals.join(ids, "event_id", "left_semi").select(arrivals.columns))
-    return match_stats(dedupe_events(needed)).join(touched, is_touched, "left_semi")
-
-
 def latest_state(events: DataFrame) -> DataFrame:
     """Minute, last event and update time per match from its largest seq."""
     last = F.max(F.struct(F.col("seq"), F.col("minute"), F.col("ingest_ts"), F.col("event_id"),
@@ -230,6 +211,7 @@ def running_stats(events: DataFrame, chunk_rows: int | None = None,
                          .cast("double")).alias(f"reset_{side}_xg") for side in ("home", "away")]
         extra = ["shot_xg", F.round(F.col("_home_xg"), 3).cast("double").alias("home_xg"),
                  F.round(F.col("_away_xg"), 3).cast("double").alias("away_xg"), "non_shot_events",
+                 F.col("_home_xg").alias("exact_home_xg"), F.col("_away_xg").alias("exact_away_xg"),
                  *served]
     scanned = scan.scan(rows, sums=sums)
     if shot_xg is not None:
@@ -247,6 +229,37 @@ def running_stats(events: DataFrame, chunk_rows: int | None = None,
     return out
 
 
+#: What is carried of a match from one part of its events to the next.
+CARRIED_COLUMNS = ["match_id", "seq", "minute", "home_team", "away_team", *SIDE_COUNTERS, "updated_at",
+                   "exact_home_xg", "exact_away_xg"]
+
+
+def continued_stats(events: DataFrame, carried: DataFrame, shot_xg: Column) -> DataFrame:
+    """``running_stats`` for the next part of each match's events, on top of what is ``carried``.
+
+    ``carried`` has ``CARRIED_COLUMNS``, a row for each match with earlier events
+    (``seq`` may be null). A match's known teams stand before its new events as
+    two events that count nothing, so the usual rule finds them.
+    """
+    seq = events.schema["seq"].dataType
+    before = events.groupBy("match_id").agg(F.min("seq").alias("_first")).join(carried, "match_id")
+    known = F.filter(F.array(F.struct((F.col("_first") - 2).cast(seq).alias("seq"), F.col("home_team").alias("team")),
+                             F.struct((F.col("_first") - 1).cast(seq).alias("seq"), F.col("away_team").alias("team"))),
+                     lambda t: t["team"] != "")
+    teams = before.select("match_id", F.lit("").alias("event_type"), F.inline(known))
+    marked = events.unionByName(teams, allowMissingColumns=True)
+    added = carried.select("match_id", *[F.col(c).alias(f"_c_{c}") for c in (*SIDE_COUNTERS, "exact_home_xg", "exact_away_xg")])
+    rows = running_stats(marked, shot_xg=shot_xg).filter("ingest_ts IS NOT NULL").join(added, "match_id", "left")
+
+    def total(c: str) -> Column:
+        return F.col(c) + F.coalesce(F.col(f"_c_{c}"), F.lit(0))
+    xg = {f"{side}_xg": total(f"exact_{side}_xg") for side in ("home", "away")}
+    return rows.select(
+        "match_id", "seq", "minute", "event_type", "home_team", "away_team", *[total(c).alias(c) for c in SIDE_COUNTERS],
+        "updated_at", "shot_xg", *[F.round(x, 3).cast("double").alias(name) for name, x in xg.items()],
+        *[x.cast("decimal(28,4)").alias(f"exact_{name}") for name, x in xg.items()])
+
+
 RUNNING_STATS_COLUMNS = ["match_id", "seq", "minute", "event_type", "home_team", "away_team",
                          *SIDE_COUNTERS, "updated_at"]
 

@@ -1,19 +1,21 @@
 """Sinks: plain tables, JSON message logs and versioned latest-per-key tables.
 
 Parquet has no merge, and a job must not overwrite the table it reads. A
-latest-per-key table is therefore a folder of complete versions plus a commit
-log. An upsert writes a whole new version, then appends one commit record.
-Readers take the newest committed version, so they see the old table or the
-new one, never a partial one. Re-running an upsert with the same version
-number rewrites that version with the same content.
+latest-per-key table therefore keeps its rows in buckets, each in files that
+never change, and a log of commits that name the current files of each bucket.
 """
 
 from __future__ import annotations
 
+import json
 import time
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from pitchside.session import materialize
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -55,61 +57,90 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     A row with a null ``order`` (such as a saved row that predates the
     stream) ranks below every ordered row but is kept when it is the only one.
     """
-    others = [c for c in df.columns if c not in (key, order)]
-    packed = F.struct(F.col(order), *[F.col(c) for c in others])
-    rank = F.struct(F.col(order).isNotNull().alias("known"), F.col(order).alias("value"))
-    return (df.groupBy(key).agg(F.max_by(packed, rank).alias("_r"))
-            .select(key, "_r.*").select(*df.columns))
+    return _first_of_rank(df, key, F.struct(F.col(order).isNotNull(), F.col(order)))
+
+
+def _first_of_rank(df: DataFrame, key: str, rank: Column) -> DataFrame:
+    others = F.struct(*[F.col(c) for c in df.columns if c != key])
+    return df.groupBy(key).agg(F.max_by(others, rank).alias("_r")).select(key, "_r.*").select(*df.columns)
+
+
+_COMMIT = "version long, committed_us long, files map<int,string>, schema string"
 
 
 class LatestTable:
-    """A versioned table holding one row per key: the newest by ``order``."""
+    """A table holding one row per key, in buckets by a hash of the key.
+
+    A change writes new files for the buckets that it touches, then one commit
+    record that names the files of every bucket. Readers follow the newest
+    record, so they see the old table or the new one, never a partial one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, order: str):
+    def __init__(self, spark: SparkSession, root: str, key: str, order: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.order = order
+        self.buckets = buckets
         self.commits = f"{self.root}/_commits"
 
-    def _committed(self) -> DataFrame | None:
+    def _bucket(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def _newest(self, before: int | None = None) -> Row | None:
+        """The newest commit record (of a version below ``before`` if given)."""
         if not path_exists(self.spark, self.commits):
             return None
-        return self.spark.read.parquet(self.commits)
+        commits = self.spark.read.schema(_COMMIT).parquet(self.commits)
+        if before is not None:
+            commits = commits.filter(F.col("version") < F.lit(before))
+        return commits.agg(F.max_by(F.struct("*"), F.struct("version", "committed_us")).alias("r")).first()["r"]
 
     def current_version(self) -> int | None:
-        commits = self._committed()
-        if commits is None:
-            return None
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        commit = self._newest()
+        return None if commit is None else int(commit["version"])
+
+    def _rows(self, commit: Row | dict, buckets: set[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(json.loads(commit["schema"]))
+        paths = [path for bucket, path in commit["files"].items() if buckets is None or bucket in buckets]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The newest committed version (below ``before`` if given), or None."""
-        commits = self._committed()
-        if commits is None:
-            return None
-        if before is not None:
-            commits = commits.filter(F.col("version") < F.lit(before))
-        row = commits.agg(F.max("version").alias("v")).first()
-        if row is None or row["v"] is None:
+        commit = self._newest(before)
+        return None if commit is None else self._rows(commit)
+
+    def _buckets_of(self, keys: DataFrame) -> set[int]:
+        return {r["b"] for r in keys.select(self._bucket(F.col(self.key)).alias("b")).distinct().collect()}
+
+    def find(self, keys: DataFrame) -> DataFrame | None:
+        """The rows of the given keys; only the buckets that can hold them are read."""
+        commit = self._newest()
+        if commit is None:
             return None
-        return self.spark.read.parquet(self._version_path(int(row["v"])))
+        return self._rows(commit, self._buckets_of(keys)).join(keys.select(self.key).distinct(), self.key, "left_semi")
+
+    def _commit(self, rows: DataFrame, version: int, written: set[int] | None = None, others: dict[int, str] | None = None) -> DataFrame:
+        """Write ``rows`` to new files and commit them beside the files of ``others``, buckets that stay.
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/version={version:020d}"
+        ``written`` are the buckets that ``rows`` have, if that is known.
+        """
+        path = f"{self.root}/data/{version:020d}-{uuid.uuid4().hex}"
+        rows.withColumn("_bucket", self._bucket(F.col(self.key))).repartition("_bucket").write.partitionBy("_bucket").parquet(path)
+        if written is None:
+            written = self._buckets_of(self.spark.read.schema(StructType([*rows.schema, StructField("_bucket", IntegerType())])).parquet(path))
+        files = (others or {}) | {b: f"{path}/_bucket={b}" for b in written}
+        commit = {"version": int(version), "committed_us": int(time.time() * 1_000_000), "files": files, "schema": rows.schema.json()}
+        self.spark.createDataFrame([commit], _COMMIT).coalesce(1).write.mode("append").parquet(self.commits)
+        return self._rows(commit)
+
+    def _next_version(self) -> int:
+        current = self.current_version()
+        return 0 if current is None else current + 1
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Write ``rows`` as a complete new version and commit it."""
-        if version is None:
-            current = self.current_version()
-            version = 0 if current is None else current + 1
-        path = self._version_path(version)
-        rows.write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame(
-            [(int(version), path, int(time.time() * 1_000_000))],
-            "version long, path string, committed_us long").write.mode("append").parquet(self.commits)
-        return self.spark.read.parquet(path)
+        """Make ``rows`` the whole table."""
+        return self._commit(rows, self._next_version() if version is None else version)
 
     def upsert(self, new_rows: DataFrame, version: int | None = None) -> DataFrame:
         """Merge ``new_rows`` so each key keeps its newest row; returns the new version.
@@ -117,10 +148,17 @@ class LatestTable:
         A key present in ``new_rows`` takes its newest new row whole; other keys
         keep their old row. Applying the same rows again changes nothing. With
         an explicit ``version`` (a micro-batch number) the merge starts from the
-        newest version below it, so replaying that batch rewrites the same version.
+        newest version below it, so replaying that batch gives the same version.
         """
-        old = self.read(before=version)
-        return self.replace(merge_latest(old, new_rows, self.key, self.order), version)
+        newest = materialize(latest_per_key(new_rows, self.key, self.order))
+        old = self._newest(version)
+        if version is None:
+            version = self._next_version()
+        touched = self._buckets_of(newest)
+        if old is None:
+            return self._commit(newest, version, touched)
+        merged = merge_latest(self._rows(old, touched), newest, self.key, self.order)
+        return self._commit(merged, version, touched, {b: path for b, path in old["files"].items() if b not in touched})
 
 
 def merge_latest(old: DataFrame | None, new_rows: DataFrame, key: str, order: str) -> DataFrame:
@@ -133,7 +171,21 @@ def merge_latest(old: DataFrame | None, new_rows: DataFrame, key: str, order: st
     if old is None:
         return newest
     if order in old.columns:
-        merged = old.select(*new_rows.columns).unionByName(new_rows)
-        return latest_per_key(merged, key, order)
+        both = old.select(*new_rows.columns, F.lit(0).alias("_new")).unionByName(newest.withColumn("_new", F.lit(1)))
+        return _first_of_rank(both, key, F.struct(F.col(order).isNotNull(), F.col(order), F.col("_new"))).drop("_new")
     kept_old = old.join(newest.select(key), on=key, how="left_anti")
     return newest.unionByName(kept_old, allowMissingColumns=True)
+
+
+def send_messages(messages: DataFrame, topic: str, to: dict[str, str]) -> None:
+    """Send keyed messages to a topic: ``to`` names a ``format`` and its options.
+
+    With ``{"format": "kafka", "kafka.bootstrap.servers": ...}`` they go to a
+    broker; a file format gets a ``path``, below which each topic has a folder.
+    """
+    options = {k: v for k, v in to.items() if k != "format"}
+    if "path" in options:
+        options["path"] = f"{options['path'].rstrip('/')}/{topic}"
+    else:
+        options["topic"] = topic
+    messages.write.mode("append").format(to["format"]).options(**options).save()
