@@ -3,8 +3,8 @@
 A running total over ``Window.partitionBy(key).orderBy(seq)`` puts every row of
 a key into one task. When one match holds a third of all events, that task
 holds a third of the job. ``KeyedScan`` splits each key with more than
-``chunk_rows`` rows into contiguous ranges of its order column (chunks). Each
-chunk is scanned in its own task, and a small summary per chunk carries running
+``chunk_rows`` rows into contiguous ranges of its order column (chunks), whose
+edges are quantiles, so that they hold about equally many rows. Each chunk is scanned in its own task, and a small summary per chunk carries running
 sums, maxima, first and last values, and the neighbouring rows across chunk
 boundaries.
 
@@ -28,7 +28,10 @@ from pitchside.session import checkpoint_root
 DEFAULT_CHUNK_ROWS = 1_000_000
 CHUNK_ROWS_SETTING = "pitchside.scan.chunkRows"
 
-_HELPERS = ["_k", "_lo", "_hi", "_chunk"]
+#: Most ranges of one key.
+MAX_CHUNKS = 1_024
+
+_HELPERS = ["_k", "_chunk"]
 
 
 class KeyedScan:
@@ -48,32 +51,31 @@ class KeyedScan:
         self.key = key
         self.order = list(order)
         first = self.order[0]
-        sizes = (df if sizes_from is None else sizes_from).groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
-                                    F.min(first).alias("_lo"), F.max(first).alias("_hi"))
-        hot = (sizes.filter(F.col("_n") > F.lit(chunk_rows))
-               .select(key, F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("long").alias("_k"),
-                       "_lo", "_hi"))
+        source = df if sizes_from is None else sizes_from
+        pieces = F.least(F.ceil(F.col("_n") / F.lit(chunk_rows)), F.lit(MAX_CHUNKS)).cast("int")
+        hot = source.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(chunk_rows)).select(key, pieces.alias("_k"))
         self.hot_keys = hot.select(key)
         # One small job: the hot table has at most total_rows / chunk_rows rows.
         self.has_hot = hot.limit(1).count() > 0
         self.window = Window.partitionBy(key, "_chunk").orderBy(*self.order)
         if not self.has_hot:
             # Every key is one chunk: a plain window, and the carry branches fold away.
-            order_type = df.schema[first].dataType
-            self.rows = df.select("*", F.lit(None).cast("long").alias("_k"),
-                                  F.lit(None).cast(order_type).alias("_lo"),
-                                  F.lit(None).cast(order_type).alias("_hi"),
-                                  F.lit(0).cast("long").alias("_chunk")).repartition(key)
+            self.rows = df.select("*", F.lit(None).cast("int").alias("_k"), F.lit(0).alias("_chunk")).repartition(key)
             self.hot = F.lit(False)
             return
-        joined = df.join(F.broadcast(hot), on=key, how="left")
-        width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col("_k").cast("double")
-        chunk = F.when(F.col("_k").isNull(), F.lit(0).cast("long")).otherwise(
-            F.floor((F.col(first) - F.col("_lo")).cast("double") / width).cast("long"))
+        # The edges between a key's chunks, from a sketch of its order column: one fewer than chunks.
+        steps = F.array(*[F.lit(i / MAX_CHUNKS) for i in range(1, MAX_CHUNKS)])
+        edges = F.transform(F.sequence(F.lit(1), F.col("_k") - 1), lambda i: F.get("_q", F.floor(i * MAX_CHUNKS / F.col("_k")).cast("int") - 1))
+        sketched = (source.select(key, first).join(F.broadcast(hot), key)
+                    .groupBy(key, "_k").agg(F.percentile_approx(first, steps, F.lit(10 * MAX_CHUNKS)).alias("_q"))
+                    .select(key, "_k", edges.alias("_edges")))
+        passed = F.size(F.filter("_edges", lambda edge: edge < F.col(first)))
+        chunk = F.when(F.col("_k").isNull(), F.lit(0)).otherwise(passed)
         # The partitioned rows feed the scan and the per-chunk carries; checkpoint them once
         # (in the session's checkpoint folder) so the input is not computed twice.
         checkpoint_root(df.sparkSession)
-        self.rows = joined.withColumn("_chunk", chunk).repartition(key, "_chunk").checkpoint()
+        self.rows = (df.join(F.broadcast(sketched), on=key, how="left").withColumn("_chunk", chunk).drop("_edges")
+                     .repartition(key, "_chunk").checkpoint())
         self.hot = F.col("_k").isNotNull()
 
     @property
