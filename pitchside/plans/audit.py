@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.columns import XG_FEATURES, same_text
 from pitchside.operators import dedupe, scoring, stats
 from pitchside.operators.scan import KeyedScan
-from pitchside.plans.events import kept_events, match_results
+from pitchside.plans.events import EVENT_KEY, kept_events, results_of
 from pitchside.plans.scoring import state_features_of
 from pitchside.session import materialize, scratch_path
 from pitchside.sources import sinks
@@ -80,9 +80,9 @@ def feed_audit_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Event IDs delivered more than once: copies, matches, time span and copies dropped."""
-    arrivals = dedupe.distinct_arrivals(match_events(spark, folder)) \
+    arrivals = dedupe.distinct_arrivals(match_events(spark, folder).select(EVENT_KEY)) \
         .filter(F.coalesce(F.col("event_id"), F.lit("")) != "")
-    kept = kept_events(spark, folder).filter(F.coalesce(F.col("event_id"), F.lit("")) != "")
+    kept = kept_events(spark, folder, EVENT_KEY).filter(F.coalesce(F.col("event_id"), F.lit("")) != "")
     copies = arrivals.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("n_copies"), F.count_distinct("match_id").alias("n_matches"),
         F.min("ingest_ts").alias("first_ts"), F.max("ingest_ts").alias("last_ts"))
@@ -127,7 +127,7 @@ def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
     is late exactly when M is larger than its own minute, and M - minute is
     its lag.
     """
-    scan = KeyedScan(kept_events(spark, folder), "match_id", ["seq"])
+    scan = KeyedScan(kept_events(spark, folder, [*EVENT_KEY, "minute"]), "match_id", ["seq"])
     running = KeyedScan.finish(scan.scan(maxes={"_max_minute": F.col("minute")}))
     lag = F.col("_max_minute") - F.col("minute")
     late = running.filter(lag > 0)
@@ -137,8 +137,7 @@ def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_hot_spots(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` matches with the most counted events (a top-k report)."""
-    kept = kept_events(spark, folder)
-    counts = kept.groupBy("match_id").agg(F.count(F.lit(1)).alias("n_events"))
+    counts = materialize(kept_events(spark, folder, EVENT_KEY).groupBy("match_id").agg(F.count(F.lit(1)).alias("n_events")))
     total = int(counts.agg(F.sum("n_events")).first()[0] or 0)
     top = counts.orderBy(F.col("n_events").desc(), F.col("match_id")).limit(k)
     # The window runs over the k rows of the top-k only.
@@ -187,8 +186,9 @@ def shot_training_table(spark: SparkSession, folder: str, output: str | None = N
 
 
 def state_training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    snaps = stats.running_stats(kept_events(spark, folder), sizes_from=match_events(spark, folder))
-    results = match_results(spark, folder).select("match_id", "result")
+    kept = materialize(kept_events(spark, folder))
+    snaps = stats.running_stats(kept)
+    results = results_of(kept).select("match_id", "result")
     return state_features_of(snaps).join(results, "match_id", "left")
 
 

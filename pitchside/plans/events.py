@@ -56,13 +56,13 @@ def match_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Home and away team of each match from the order in which teams appear."""
-    return stats.infer_teams(kept_events(spark, folder)).select(
+    return stats.infer_teams(kept_events(spark, folder, STATS_INPUT)).select(
         "match_id", "home_team", "away_team", "third_team_events", "teamless_events")
 
 
 def event_side_tagging(spark: SparkSession, folder: str) -> DataFrame:
     """Each counted event marked as the home side's or not."""
-    kept = kept_events(spark, folder)
+    kept = materialize(kept_events(spark, folder, STATS_INPUT))
     teams = stats.infer_teams(kept).select("match_id", "home_team")
     tagged = kept.select("seq", "match_id", "team").join(teams, "match_id", "left")
     is_home = (F.coalesce(F.col("team"), F.lit("")) != "") & (F.col("team") == F.col("home_team"))
@@ -82,7 +82,7 @@ def event_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def active_matches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The set of matches with at least one counted event, written as the active-match table."""
-    active = stats.active_matches(kept_events(spark, folder))
+    active = stats.active_matches(kept_events(spark, folder, EVENT_KEY))
     path = output or scratch_path(spark, "active_matches")
     sinks.write_table(active, path)
     return spark.read.parquet(path)
@@ -125,7 +125,12 @@ def latest_stats_upsert(spark: SparkSession, folder: str, output: str | None = N
 
 def match_results(spark: SparkSession, folder: str) -> DataFrame:
     """Final score text and result class of each match."""
-    final = stats.match_stats(kept_events(spark, folder, STATS_INPUT))
+    return results_of(kept_events(spark, folder, STATS_INPUT))
+
+
+def results_of(kept: DataFrame) -> DataFrame:
+    """Final score text and result class of each match from its counted events."""
+    final = stats.match_stats(kept)
     return final.select(
         "match_id", "home_team", "away_team",
         F.concat_ws(" - ", F.col("home_goals").cast("string"), F.col("away_goals").cast("string"))
@@ -152,7 +157,7 @@ def snapshot_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Active matches that have stored statistics, with the number listed."""
-    active = stats.active_matches(kept_events(spark, folder)).select("match_id")
+    active = kept_events(spark, folder, EVENT_KEY).select("match_id").distinct()
     stored = saved_stats(spark, folder)
     listed = stored.join(active, "match_id", "left_semi").select(
         "match_id", "home_team", "away_team", "home_goals", "away_goals", "minute")

@@ -9,7 +9,7 @@ from pitchside.functions.columns import (band, distance_to_goal, geometric_xg, s
                                          with_win_probability)
 from pitchside.operators import scoring, stats
 from pitchside.operators.scan import KeyedScan
-from pitchside.plans.events import kept_events
+from pitchside.plans.events import EVENT_KEY, STATS_INPUT, kept_events
 from pitchside.session import materialize, scratch_path
 from pitchside.sources import sinks
 from pitchside.sources.tables import read_table
@@ -19,6 +19,9 @@ STATE_FEATURE_COLUMNS = ["match_id", "seq", "minute", "home_goals", "away_goals"
                          "shot_diff", "home_corners", "away_corners", "home_fouls", "away_fouls",
                          "home_yellow", "away_yellow", "home_red", "away_red"]
 
+#: All that the features of a shot need of an event.
+SHOT_INPUT = [*EVENT_KEY, "event_type", "detail", "x", "y"]
+
 
 def distinct_shots(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled shots, one row per shot_id (whole repeats collapse map-side)."""
@@ -51,12 +54,12 @@ def state_features_of(snapshots: DataFrame) -> DataFrame:
 
 def shot_features(spark: SparkSession, folder: str) -> DataFrame:
     """Counted shots and goals with the ten serving xG features."""
-    return scoring.shot_features(kept_events(spark, folder))
+    return scoring.shot_features(kept_events(spark, folder, SHOT_INPUT))
 
 
 def shot_features_mirrored(spark: SparkSession, folder: str) -> DataFrame:
     """Shot features measured toward the nearer goal line, with their formula xG."""
-    feats = scoring.shot_features(kept_events(spark, folder), mirror=True)
+    feats = scoring.shot_features(kept_events(spark, folder, SHOT_INPUT), mirror=True)
     return feats.select("match_id", "seq", "x", "y", "distance", "angle", "shot_type",
                         geometric_xg(F.col("distance"), F.col("shot_type"), F.col("defenders"))
                         .alias("xg"))
@@ -228,7 +231,7 @@ def prediction_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def match_stats_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Requested match IDs answered with their latest statistics or a status."""
     lookups = read_table(spark, folder, "match_lookups")
-    final = stats.match_stats(kept_events(spark, folder)).select(
+    final = stats.match_stats(kept_events(spark, folder, STATS_INPUT)).select(
         F.col("match_id").alias("_sid"), "home_team", "away_team", "home_goals", "away_goals",
         "minute")
     joined = lookups.join(final, lookups["match_id"] == final["_sid"], "left")
@@ -281,7 +284,7 @@ def latest_gauges(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_xg_vs_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each match's goals beside its expected goals, per side."""
-    kept = kept_events(spark, folder)
+    kept = materialize(kept_events(spark, folder, [*STATS_INPUT, "x", "y"]))
     final = stats.match_stats(kept).select("match_id", "home_goals", "away_goals")
     xg = _final_xg(kept, goal_once=False).select("match_id", "home_xg", "away_xg")
     both = final.join(xg, "match_id", "left")
