@@ -1,17 +1,16 @@
 """Model evaluation: ROC AUC, log loss and Brier score, binary and three-class.
 
 All metrics are aggregations; none collects rows. The exact AUC groups
-rows by score (partial aggregation), then counts negatives below each score
-with an ordered scan over the distinct scores. The scan splits itself into
-ranges when there are many distinct scores.
+rows by score (partial aggregation), deals the distinct scores to tasks by range,
+and counts negatives below each score within its range and in lower ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.operators.scan import KeyedScan
+from pitchside.session import materialize
 
 LOG_LOSS_EPS = 1e-15
 
@@ -23,10 +22,16 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
     """
     by_score = (scored.groupBy(F.col(score).cast("double").alias("_s"))
                 .agg(F.sum(F.col(label).cast("long")).alias("_pos"),
-                     F.sum((1 - F.col(label).cast("long"))).alias("_neg"))
-                .withColumn("_all", F.lit(0)))
-    scan = KeyedScan(by_score, "_all", ["_s"])
-    below = scan.scan(sums={"_neg_upto": F.col("_neg")})
+                     F.sum((1 - F.col(label).cast("long"))).alias("_neg")))
+    # Each partition holds a range of scores; what lies in lower ranges is one number for each.
+    ranges = materialize(by_score.repartitionByRange("_s").withColumn("_range", F.spark_partition_id()))
+    lower, before = 0, []
+    for number, negatives in sorted(ranges.groupBy("_range").agg(F.sum("_neg")).collect()):
+        before.append((number, lower))
+        lower += negatives
+    starts = scored.sparkSession.createDataFrame(before, "_range int, _before long")
+    running = Window.partitionBy("_range").orderBy("_s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    below = ranges.join(F.broadcast(starts), "_range").withColumn("_neg_upto", F.col("_before") + F.sum("_neg").over(running))
     credit = F.col("_pos").cast("double") * (
         (F.col("_neg_upto") - F.col("_neg")).cast("double") + F.lit(0.5) * F.col("_neg"))
     totals = below.agg(F.sum(credit).alias("_num"), F.sum("_pos").alias("n_pos"),

@@ -1,39 +1,45 @@
-"""Exact quantiles per group without gathering a group into one task.
+"""Exact quantiles per group without sorting the groups.
 
-Rows are ranked within their group by value with an ordered scan that splits
-large groups into value ranges. The two rows around the target position are
-then picked by rank and interpolated. A group holding a third of all rows is
-therefore ranked by many tasks, not one.
+A first pass sketches each group, which gives a narrow range of values that must
+hold the quantile. A second pass counts what lies below the range and keeps only
+distinct values inside it. Both add up in every task before anything is moved,
+so a group that holds a third of all rows is worked on by all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.operators.scan import KeyedScan
+#: Half the width of the range, as a share of a group's rows; ten times the error of the sketch.
+MARGIN = 0.001
+#: Groups with fewer rows are kept whole, as the range could miss neighbouring ranks there.
+SMALL_GROUP = 5_000
 
 
-def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, tiebreak: str,
-                   chunk_rows: int | None = None) -> DataFrame:
+def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float) -> DataFrame:
     """The ``q`` quantile of ``value`` per group, linear between the two nearest ranks.
 
-    For n sorted values v0..v(n-1) the result is at position q*(n-1). Rows
-    with a null value are ignored. Returns ``keys``, ``n`` and ``quantile``.
-    ``tiebreak`` is a column making (value, tiebreak) unique within a group.
+    For n sorted values v0..v(n-1) the result is at position q*(n-1). Rows with a
+    null value are ignored; null keys form groups of their own. Returns ``keys``,
+    ``n`` and ``quantile``.
     """
-    rows = df.filter(F.col(value).isNotNull()).withColumn(
-        "_gk", F.to_json(F.struct(*[F.col(k) for k in keys])))
-    sizes = rows.groupBy("_gk").agg(F.count(F.lit(1)).alias("_n"))
-    scan = KeyedScan(rows, "_gk", [value, tiebreak], chunk_rows)
-    ranked = KeyedScan.finish(scan.scan(sums={"_rank": F.lit(1).cast("long")}))
-    pos = F.lit(q) * (F.col("_n") - 1)
-    lo = F.floor(pos).cast("long") + 1
-    hi = F.ceil(pos).cast("long") + 1
-    picked = (ranked.join(sizes, "_gk")
-              .filter((F.col("_rank") == lo) | (F.col("_rank") == hi))
-              .withColumn("_frac", pos - F.floor(pos)))
-    agg = picked.groupBy("_gk", *keys, "_n", "_frac").agg(
-        F.min(F.col(value)).alias("_lo"), F.max(F.col(value)).alias("_hi"))
-    return agg.select(*keys, F.col("_n").cast("long").alias("n"),
-                      (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias("quantile"))
+    rows = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    ends = F.percentile_approx("_v", [max(0.0, q - MARGIN), min(1.0, q + MARGIN)], round(10 / MARGIN))
+    large = F.col("_n") >= SMALL_GROUP
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_n"), ends.alias("_ends")).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], "_n", F.when(large, F.col("_ends")[0]).alias("_from"), F.when(large, F.col("_ends")[1]).alias("_to"))
+    same: Column = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    near = rows.join(groups, same).filter("_to IS NULL OR _v <= _to")
+    # All values below the range are one cell, which comes first.
+    cells = near.groupBy(*keys, "_n", F.when(F.col("_from").isNull() | (F.col("_v") >= F.col("_from")), F.col("_v")).alias("_cell")).count()
+    up_to = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_cell")).rowsBetween(Window.unboundedPreceding, 0))
+    position = F.lit(q) * (F.col("_n") - 1)
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("_up_to") > rank, F.col("_cell")))
+    found = cells.withColumn("_up_to", up_to).groupBy(*keys, "_n").agg(at(F.floor(position)).alias("_lo"), at(F.ceil(position)).alias("_hi"))
+    return found.select(*keys, F.col("_n").alias("n"),
+                        (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (position - F.floor(position))).alias("quantile"))

@@ -37,7 +37,7 @@ def latency_p95(spark: SparkSession, folder: str) -> DataFrame:
     """Exact p95 of request duration per five-minute window, service, operation and model."""
     log = request_log(spark, folder).withColumn("window_start", F.window("ts", "5 minutes").start)
     keys = ["window_start", "service", "operation", "model"]
-    q = exact_quantile(log, keys, "duration_ms", 0.95, "request_id")
+    q = exact_quantile(log, keys, "duration_ms", 0.95)
     return q.select(*keys, "n", F.col("quantile").alias("p95_ms"))
 
 
