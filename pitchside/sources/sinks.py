@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from pitchside.session import materialize
 
@@ -26,6 +26,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, on whatever file system it lies."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath) if entry.isDirectory()]
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet."""
     df.write.mode(mode).parquet(path)
@@ -65,7 +72,8 @@ def _first_of_rank(df: DataFrame, key: str, rank: Column) -> DataFrame:
     return df.groupBy(key).agg(F.max_by(others, rank).alias("_r")).select(key, "_r.*").select(*df.columns)
 
 
-_COMMIT = "version long, committed_us long, files map<int,string>, schema string"
+#: A commit record; ``files`` (bucket: path) and ``schema`` are JSON.
+_COMMIT = "version long, committed_us long, files string, schema string"
 
 
 class LatestTable:
@@ -102,7 +110,7 @@ class LatestTable:
 
     def _rows(self, commit: Row | dict, buckets: set[int] | None = None) -> DataFrame:
         schema = StructType.fromJson(json.loads(commit["schema"]))
-        paths = [path for bucket, path in commit["files"].items() if buckets is None or bucket in buckets]
+        paths = [path for bucket, path in json.loads(commit["files"]).items() if buckets is None or int(bucket) in buckets]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read(self, before: int | None = None) -> DataFrame | None:
@@ -120,18 +128,14 @@ class LatestTable:
             return None
         return self._rows(commit, self._buckets_of(keys)).join(keys.select(self.key).distinct(), self.key, "left_semi")
 
-    def _commit(self, rows: DataFrame, version: int, written: set[int] | None = None, others: dict[int, str] | None = None) -> DataFrame:
-        """Write ``rows`` to new files and commit them beside the files of ``others``, buckets that stay.
-
-        ``written`` are the buckets that ``rows`` have, if that is known.
-        """
+    def _commit(self, rows: DataFrame, version: int, others: dict[str, str] | None = None) -> DataFrame:
+        """Write ``rows`` to new files and commit them beside the files of ``others``, buckets that stay."""
         path = f"{self.root}/data/{version:020d}-{uuid.uuid4().hex}"
         rows.withColumn("_bucket", self._bucket(F.col(self.key))).repartition("_bucket").write.partitionBy("_bucket").parquet(path)
-        if written is None:
-            written = self._buckets_of(self.spark.read.schema(StructType([*rows.schema, StructField("_bucket", IntegerType())])).parquet(path))
-        files = (others or {}) | {b: f"{path}/_bucket={b}" for b in written}
-        commit = {"version": int(version), "committed_us": int(time.time() * 1_000_000), "files": files, "schema": rows.schema.json()}
-        self.spark.createDataFrame([commit], _COMMIT).coalesce(1).write.mode("append").parquet(self.commits)
+        written = {name.removeprefix("_bucket="): f"{path}/{name}" for name in subfolders(self.spark, path) if name.startswith("_bucket=")}
+        commit = {"version": int(version), "committed_us": int(time.time() * 1_000_000),
+                  "files": json.dumps((others or {}) | written), "schema": rows.schema.json()}
+        self.spark.range(1, numPartitions=1).select(*[F.lit(v).alias(k) for k, v in commit.items()]).write.mode("append").parquet(self.commits)
         return self._rows(commit)
 
     def _next_version(self) -> int:
@@ -154,11 +158,11 @@ class LatestTable:
         old = self._newest(version)
         if version is None:
             version = self._next_version()
-        touched = self._buckets_of(newest)
         if old is None:
-            return self._commit(newest, version, touched)
+            return self._commit(newest, version)
+        touched = self._buckets_of(newest)
         merged = merge_latest(self._rows(old, touched), newest, self.key, self.order)
-        return self._commit(merged, version, touched, {b: path for b, path in old["files"].items() if b not in touched})
+        return self._commit(merged, version, {b: path for b, path in json.loads(old["files"]).items() if int(b) not in touched})
 
 
 def merge_latest(old: DataFrame | None, new_rows: DataFrame, key: str, order: str) -> DataFrame:
