@@ -142,10 +142,9 @@ def page_lines(page: str, spare_articles: bool = False) -> list[tuple[str, int,
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by one space; empty if there is none.
 
-    Where an article or main element exists, lines outside it count as empty
-    and each line inside is long enough for a surge. If all article elements
-    stand in what looks like boilerplate, the first is taken where it is longer
-    than the text found without it.
+    Where an article or main element exists, only lines inside it are looked
+    at. If all article elements stand in what looks like boilerplate, the first
+    is taken where it is longer than the text found without it.
     """
     lines = page_lines(page or "")
     text = _surging_text(lines)
@@ -154,21 +153,30 @@ def main_text(page: str | None) -> str:
     return text
 
 
+def stretches(lengths: np.ndarray, window: int = WINDOW, surge: int = SURGE) -> list[tuple[int, int]]:
+    """Where lines of these lengths surge and where they dive.
+
+    The sum over a window of lines leaves zero where a stretch begins and is
+    zero again where it dives. A stretch surges if its highest sum reaches
+    ``surge``; if none does, the highest of all are taken.
+    """
+    sums = np.convolve(lengths, np.ones(window, np.int64))[window - 1:]  # of the lines from each on
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], sums > 0, [0]])))
+    found = list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
+    tops = [int(sums[a:b].max()) for a, b in found]
+    return [x for x, top in zip(found, tops, strict=True) if top >= min(surge, max(tops))]
+
+
 def _surging_text(lines: list[tuple[str, int, bool]]) -> str:
+    """Text of the stretches that surge; links count as length in an article only, as elsewhere they are menus."""
     marked = any(text and held for text, _, held in lines)
-    lengths = np.array([(SURGE if held else 0) * bool(text) if marked else plain for text, plain, held in lines])
-    if not lengths.any():
-        return ""
-    sums = np.convolve(lengths, np.ones(WINDOW, int))[WINDOW - 1:]  # of the lines from each on
-    surge = min(SURGE, sums.max())
+    if marked:
+        lines = [(text, len(text), True) if held else ("", 0, False) for text, _, held in lines]
+    lengths = np.array([plain for _, plain, _ in lines], np.int64)
     kept: list[str] = []
-    open_at = None
-    for k, total in enumerate(np.append(sums, 0)):
-        if open_at is None and total >= surge and lengths[k]:
-            open_at = k
-        elif open_at is not None and not total:
-            kept += [text for text, _, held in lines[open_at:k] if text and (held or not marked)]
-            open_at = None
+    for start, end in stretches(lengths) if len(lengths) else []:
+        first = start + int(np.argmax(lengths[start:end] > 0))
+        kept += [text for text, _, _ in lines[first:end] if text]
     return " ".join(kept)
 
 

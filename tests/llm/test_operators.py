@@ -13,7 +13,7 @@ from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each_group
 from pitchside.llm import attention, quality
 from pitchside.llm.decontamination import find_benchmark_passages
 from pitchside.llm.graph import components
-from pitchside.llm.html_text import main_text
+from pitchside.llm.html_text import main_text, stretches
 from pitchside.llm.likelihood import Subwords, read_ranks, read_slice, score_texts, train_language_model
 from pitchside.llm.mixing import draw_mixture, mix_targets, source_weight, split_quotas, word_count
 from pitchside.llm.near_duplicates import near_duplicates
@@ -196,6 +196,29 @@ def test_main_text_goes_on_after_an_advert():
             assert main_text(page) == f"{long} The end."
 
 
+def test_stretches_are_where_window_sums_leave_and_reach_zero():
+    for _ in range(300):
+        lengths = [RNG.choice((0, 0, 0, 5, 40, 90)) for _ in range(RNG.randint(1, 25))]
+        sums = [sum(lengths[k:k + 3]) for k in range(len(lengths))]
+        runs, tops = [], []
+        for k, total in enumerate(sums):
+            if total and (not k or not sums[k - 1]):
+                runs.append([k, k])
+                tops.append(0)
+            if total:
+                runs[-1][1], tops[-1] = k + 1, max(tops[-1], total)
+        expected = [tuple(r) for r, top in zip(runs, tops, strict=True) if top >= 86 or max(tops) < 86 and top == max(tops)]
+        assert stretches(np.array(lengths)) == expected
+
+
+def test_line_lengths_decide_within_an_article():
+    # A short remainder between adverts in other elements is left out, a short title or ending beside long lines is not.
+    long = ("word " * 40).strip()
+    page = (f"<article><div><h1>Title</h1><p>By me.</p><p>Now.</p><p>{long}</p><p>End.</p></div><div class=ad>Buy</div>"
+            "<section><p>Tags</p></section></article>")
+    assert main_text(page) == f"Title By me. Now. {long} End."
+
+
 def test_quality_model_learns_an_interaction():
     rng = np.random.default_rng(3)
     features = rng.random((4_000, 3))
