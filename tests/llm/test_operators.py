@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each_group
 from pitchside.llm import attention, quality
+from pitchside.llm.attention import Run, Weights, Words
 from pitchside.llm.decontamination import find_benchmark_passages
 from pitchside.llm.graph import components
 from pitchside.llm.html_text import main_text, stretches
-from pitchside.llm.likelihood import Subwords, read_ranks, read_slice, score_texts, train_language_model
+from pitchside.llm.likelihood import Subwords, read_ranks, read_slice, score_texts, store_slices, train_language_model
 from pitchside.llm.mixing import draw_mixture, mix_targets, source_weight, split_quotas, word_count
 from pitchside.llm.near_duplicates import near_duplicates
 from pitchside.llm.neighbours import nearest_neighbours
@@ -228,48 +229,97 @@ def test_quality_model_learns_an_interaction():
     assert quality.text_features(pa.array([None, "", "a b"])).shape[0] == 3
 
 
+def single_subwords(words, texts, classes):
+    """Words of one subword each in a row; every text begins after word 0."""
+    before = np.where(np.append(-1, texts[:-1]) == texts, np.append(0, words[:-1]), 0)
+    return Words(np.arange(len(classes)), np.arange(len(classes) + 1)), Run(before, texts, classes[before], classes[words])
+
+
 def test_attention_gradient_is_the_slope():
     rng = np.random.default_rng(5)
-    weights = attention.first_weights()._replace(out=rng.normal(0, 0.1, (attention.WIDTH, attention.CLASSES)).astype(np.float32))
+    weights = attention.first_weights(9)._replace(out=rng.normal(0, 0.1, (attention.WIDTH, attention.CLASSES)).astype(np.float32))
     pairs = np.full((attention.CLASSES, attention.CLASSES), -5, np.float32)
-    classes, texts = rng.integers(0, 9, 200), np.repeat([0, 1], 100)
-    parts = attention.windows(classes, texts)
-    loss = lambda w: -attention.log_probabilities(w, pairs, classes, texts).sum() / 198
-    slope = attention.gradients(weights, pairs, *parts, attention.room())
+    words, run = single_subwords(rng.integers(0, 9, 200), np.repeat([0, 1], 100), np.arange(9))
+    loss = lambda w: -attention.log_probabilities(w, pairs, words, run).mean()
+    [(part, count)] = run.batches()
+    slope = attention.gradients(weights, pairs, weights.vectors[part.words], part, count)
+    by_word = np.zeros_like(weights.vectors)
+    np.add.at(by_word, part.words, slope.vectors)
+    slope = slope._replace(vectors=by_word)
     for name in weights._fields:
         step = getattr(slope, name)
         moved = weights._replace(**{name: getattr(weights, name) - np.float32(0.05) * step})
         assert abs((loss(weights) - loss(moved)) / (0.05 * float((step**2).sum())) - 1) < 0.2
 
 
+def test_attention_equals_a_loop_over_words():
+    rng = np.random.default_rng(8)
+    weights = Weights(*(rng.normal(0, 0.3, w.shape).astype(np.float32) for w in attention.first_weights(9)))
+    pairs = rng.normal(0, 1, (attention.CLASSES, attention.CLASSES)).astype(np.float32)
+    texts = np.repeat(np.arange(6), [1, 3, 40, 900, 500, 7])
+    words, run = single_subwords(rng.integers(0, 9, len(texts)), texts, np.arange(9))
+    found = attention.log_probabilities(weights, pairs, words, run)
+    query, key, value = np.split(weights.vectors[run.words].astype(float), 3, axis=1)
+    new = attention.NEW
+    for k in range(len(texts)):
+        seen = [j for j in range(max(0, (k // new - 1) * new), k + 1) if texts[j] == texts[k]]
+        weight = np.exp([query[k] @ key[j] / 4 + weights.distance[k - j] for j in seen])
+        scores = weight @ value[seen] / weight.sum() @ weights.out + pairs[run.classes[k]]
+        assert abs(found[k] - (scores[run.following[k]] - np.log(np.exp(scores).sum()))) < 1e-4
+
+
+def trained(spark, texts, partitions=4):
+    ranks = read_ranks()
+    rows = spark.createDataFrame([(1, False, t) for t in texts], "doc_id long, held_out boolean, text string").coalesce(partitions)
+    return train_language_model(store_slices(rows, ranks), max(ranks.values()) + 2), ranks
+
+
+def chances(model, texts, ranks, known=()):
+    """Chances of the words of texts where training texts hold each of the known words equally often."""
+    subwords = Subwords(ranks)
+    part = read_slice(pa.array(texts), subwords)
+    held = np.isin(part.distinct, read_slice(pa.array([" ".join(known)]), subwords).distinct)
+    sizes = np.bincount(model.leads[part.subwords[part.begin[:-1]]], held, attention.CLASSES)
+    return model._replace(sizes=sizes).chances(part.words, part.firsts, part.subwords, part.begin, held)
+
+
 def test_frequent_subwords_of_all_texts_have_classes(spark):
     # Made up for this test: many copies of one text, and fewer texts with more of other subwords.
-    ranks = read_ranks()
     for copied, other in (("apple pear", "stone river"), ("stone river", "apple pear")):
-        texts = [(copied,)] * 2_500 + [(f"{other} " * 5_000,)]
-        model = train_language_model(spark.createDataFrame(texts, "text string"), ranks)
-        assert all(model.classes[ranks[f" {w}".encode()]] < attention.CLASSES - 1 for w in f"{copied} {other}".split())
+        model, ranks = trained(spark, [copied] * 2_500 + [f"{other} " * 5_000])
+        assert all(model.leads[ranks[f" {w}".encode()]] < attention.CLASSES - 1 for w in f"{copied} {other}".split())
 
 
 def test_attention_learns_from_every_text(spark):
     # Made up for this test: only later texts hold a pattern that counts of neighbours can't tell.
-    texts = ["stone"] + [" ".join(RNG.choice((["apple", "stone", "pear"], ["river", "stone", "house"])) * 20) for _ in range(40)]
-    ranks = read_ranks()
-    model = train_language_model(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), ranks)
-    part = read_slice(pa.array(["apple stone pear " * 10, "river stone house " * 10]), Subwords(ranks))
-    blind = model._replace(weights=attention.first_weights())
-    assert model.word_scores(part).mean() > blind.word_scores(part).mean() + 0.02
+    texts = ["stone", *(" ".join(RNG.choice((["apple", "stone", "pear"], ["river", "stone", "house"])) * 20) for _ in range(400))]
+    model, ranks = trained(spark, texts, 1)
+    blind = model._replace(weights=attention.first_weights(len(model.leads)))
+    given = ["apple stone pear " * 10, "river stone house " * 10]
+    assert np.log10(chances(model, given, ranks) / chances(blind, given, ranks)).mean() > 0.02
+
+
+def test_chances_of_next_words_add_up_to_one(spark):
+    # Made up for this test: a closed vocabulary, with words of one and of several subwords.
+    known = ["apple", "apples", "stone", "stonecutter", "river", "zyxq", "a"]
+    model, ranks = trained(spark, [" ".join(RNG.choices(known, k=30)) for _ in range(3_000)])
+    for before in ("", "apple", "stonecutter zyxq river"):
+        width = len(before.split()) + 2
+        found = chances(model, [f"{before} {w}" for w in known], ranks, known)
+        whole = found[width - 2::width].sum() + chances(model, [before], ranks, known)[-1]
+        assert 0.97 < whole <= 1.0001
+    assert np.allclose(np.exp(model.steps.astype(float)).sum(axis=1), 1, atol=1e-4)
+    assert np.allclose(np.bincount(model.leads, np.exp(model.shares)), 1)
 
 
 def test_attention_tells_subwords_of_one_class_apart():
-    # Two subwords share a class; which of them stood two places before decides what follows.
+    # Two words share a class; which of them stood two places before decides what follows.
     rng, classes = np.random.default_rng(6), np.array([0, 1, 2, 3, 3])
-    texts = np.repeat(np.arange(1_500), 3)
-    subwords = np.array([(3 + k, 2, k) for k in rng.integers(0, 2, 1_500)]).ravel()
+    texts = np.repeat(np.arange(3_000), 3)
+    words, run = single_subwords(np.array([(3 + k, 2, k) for k in rng.integers(0, 2, 3_000)]).ravel(), texts, classes)
     pairs = np.zeros((attention.CLASSES, attention.CLASSES), np.float32)
-    weights = attention.train(attention.first_weights(subwords=5), pairs, *attention.windows(subwords, texts, classes), 0.02, 20, classes)
-    found = attention.log_probabilities(weights, pairs, subwords, texts, classes)
-    assert found[2::3].mean() > np.log(0.9)  # half at best if they looked the same
+    weights = attention.train(attention.first_weights(5), pairs, words, run, 0.02, 20)
+    assert attention.log_probabilities(weights, pairs, words, run)[2::3].mean() > np.log(0.9)  # half at best if they looked the same
 
 
 def test_scores_of_texts(spark):
