@@ -332,3 +332,9 @@ def test_scores_of_texts(spark):
         row = found[k]
         assert (row["n_tokens"], row["train_tokens"]) == (len(own), size) and row["score"] < 0
         assert len(own) > 100 or abs(row["base_score"] - base) < 1e-6
+
+
+def test_scores_of_no_texts(spark):
+    assert score_texts(documents(spark, []), F.col("doc_id") == 8, read_ranks()).count() == 0
+    [row] = score_texts(documents(spark, [None]), F.col("doc_id") == 0, read_ranks()).collect()  # nothing to learn from
+    assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (1, 0, 0) and np.isfinite([row["base_score"], row["score"]]).all()
