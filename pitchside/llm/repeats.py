@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.text import flat_bytes, mixed, text_slices
-from pitchside.llm.workers import prepare_workers
-from pitchside.session import scratch_path
+from pitchside.llm.workers import prepare_workers, stored
 
 LENGTH, GRAM = 100, 16
 #: Suffixes merged in one task, about, and most of them that are sampled to cut the order into ranges.
 TASK_SUFFIXES, SAMPLES = 200_000, 20_000
+#: Rows that a merge gathers before it hands them on, about.
+MERGED_ROWS = 50_000
 #: Bytes of text whose grams are compared in one task, about.
 BUCKET_BYTES = 64 << 20
 #: Windows that share an anchor: half a hash of its gram, the text, the first window, their number, the anchor's distance.
@@ -247,10 +248,10 @@ def _most_shared(keys: list[bytes]) -> list[int]:
     return result
 
 
-def _merge(table: pa.Table) -> pa.Table:
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Equal suffixes of all runs of a range; windows of those that only share their gram, as digests."""
     repeated: list[tuple] = []
-    runs = [decoded(a, b) for a, b in zip(table["numbers"].to_pylist(), table["rest"].to_pylist(), strict=True)]
+    runs = [decoded(a, b) for batch in batches for a, b in zip(batch["numbers"].to_pylist(), batch["rest"].to_pylist(), strict=True)]
     last = [b""]
 
     def pairs() -> Iterator[tuple[bool, Suffix]]:
@@ -281,8 +282,12 @@ def _merge(table: pa.Table) -> pa.Table:
             finish(False)
             opens = False
         group.append(x)
+        if len(repeated) + len(windows) > MERGED_ROWS:  # a suffix can have dozens of windows
+            yield _rows(repeated + windows)
+            repeated.clear()
+            windows.clear()
     finish(True)
-    return pa.Table.from_batches([_rows(repeated + windows)])
+    yield _rows(repeated + windows)
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,13 +309,6 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(columns[4], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """The rows computed once and kept, compressed by column, in the shared folder."""
-    path = scratch_path(rows.sparkSession, "repeats")
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def _later_copies(docs: DataFrame) -> DataFrame:
     """Texts that equal one with a smaller id, with their bytes."""
     texts = docs.selectExpr("doc_id", "octet_length(text) AS size", "unhex(sha2(text, 256)) AS same").where(f"size >= {LENGTH}")
@@ -332,12 +330,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     prepare_workers(spark)
     docs = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").where("doc_id IS NOT NULL")
-    copies = _stored(_later_copies(docs))
+    copies = stored(_later_copies(docs), "repeats")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     wanted = (_runs_by_gram(docs, buckets).groupBy("bucket").applyInArrow(_repeated_grams, "doc_id long, runs binary")
               .groupBy("doc_id").agg(F.collect_list("runs").alias("runs")).join(copies, "doc_id", "left_anti"))
-    found = _stored(_packed(docs).join(wanted, "doc_id").select("doc_id", "size", "packed", "runs").mapInArrow(_sort_suffixes, _FOUND))
+    found = stored(_packed(docs).join(wanted, "doc_id").select("doc_id", "size", "packed", "runs").mapInArrow(_sort_suffixes, _FOUND), "repeats")
 
     sorted_runs = found.where("numbers IS NOT NULL").select("numbers", "rest", "n")
     total = sorted_runs.agg(F.sum("n")).first()[0] or 0
@@ -362,8 +360,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                         part = front_coded(run[low:high])
                         yield pa.record_batch({"range": pa.array([k], pa.int64()), **{c: pa.array([x], pa.binary()) for c, x in part.items()}})
 
-    merged_rows = _stored(sorted_runs.select("numbers", "rest").mapInArrow(cut, "range long, numbers binary, rest binary")
-                              .groupBy("range").applyInArrow(_merge, _FOUND))
+    merged_rows = stored(sorted_runs.select("numbers", "rest").mapInArrow(cut, "range long, numbers binary, rest binary")
+                         .groupBy("range").applyInArrow(_merge, _FOUND), "repeats")
     windows = merged_rows.where("digest IS NOT NULL").select("digest", "doc_id", "start")
     first = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = windows.join(first, "digest").where(F.struct("doc_id", "start") != F.col("first")).selectExpr("doc_id", "start", "1L AS windows")
