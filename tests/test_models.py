@@ -143,7 +143,7 @@ def test_input_drift_counts_values_outside_the_training_range(spark, sf0001):
     assert abs(row["served_mean"] - sum(served) / len(served)) < 1e-9
 
 
-def test_many_shots_are_learned_as_cells_with_their_counts(spark, monkeypatch):
+def test_many_shots_are_learned_as_cells_with_their_counts(spark, monkeypatch, tmp_path):
     # Made up for this test: shots from all over the pitch, scored more often from nearby.
     shots = spark.range(6000).selectExpr(
         "id AS shot_id", "concat('m', id % 50) AS match_id", "50 + pmod(hash(id), 5000) / 100D AS x", "pmod(hash(id, 1), 10000) / 100D AS y",
@@ -168,6 +168,9 @@ def test_many_shots_are_learned_as_cells_with_their_counts(spark, monkeypatch):
     both = training.positive_probability(PipelineModel([bins, assembler, by_row]), scored, "by_row")
     assert both.selectExpr("max(abs(by_cell - by_row))").first()[0] < 1e-9
     assert len(model.importances()) == 10
+    store = training.ModelStore(spark, str(tmp_path))
+    store.save("cells", model, {})
+    assert store.load_xg("cells").score(scored, "stored").where("stored <> by_cell OR stored IS NULL").count() == 0
 
 
 def test_every_core_learns_from_a_large_table_of_states(spark, sf0001, monkeypatch):
