@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.text import WORD
-from pitchside.session import materialize
+from pitchside.llm.workers import stored
 
 #: Blocks that all sources are cut into together, about. Bounds what reaches the driver.
 BLOCKS = 32_768
@@ -74,10 +74,10 @@ def draw_mixture(docs: DataFrame, source: Column, size: Column, key: Column,
     spark = docs.sparkSession
     new = ("size", "source_size", "target", "draws")
     own = keep if keep is not None else [F.col(f"`{c}`") for c in docs.columns if c.lower() not in new]
-    slim = materialize(docs.select(
+    slim = stored(docs.select(
         *own, size.cast("long").alias("size"), source.alias("__source"),
         F.pmod(F.xxhash64(F.lit(seed), key), F.lit(SOURCE_BLOCKS)).cast("int").alias("__cell"),
-        F.xxhash64(F.lit(seed + 1), key).alias("__order")))
+        F.xxhash64(F.lit(seed + 1), key).alias("__order")), "measured")
     kept = [c for c in slim.columns if not c.startswith("__")]
 
     sources = slim.groupBy("__source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()

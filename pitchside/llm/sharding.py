@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.session import materialize
+from pitchside.llm.workers import stored
 
 #: Bundles of whole groups that are scheduled one by one. Bounds what reaches
 #: the driver: a number and a size for each, at any number of groups.
@@ -50,7 +50,7 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, order: Column, s
     slim = rows.select(*own, size.cast("long").alias("size"),
                        F.pmod(F.xxhash64(group), F.lit(BUNDLES)).cast("int").alias("__bundle"),
                        F.xxhash64(order).alias("__order"), order.alias("__by"))
-    slim = materialize(slim)
+    slim = stored(slim, "sized")
     totals = slim.groupBy("__bundle").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     placed = schedule([(r["__bundle"], r["size"]) for r in totals], shards)
     table = spark.createDataFrame(list(placed.items()), "__bundle int, shard int")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pitchside.llm.neighbours import nearest_neighbours
 from pitchside.llm.repeats import Suffix, decoded, front_coded, merged, remove_repeats
 from pitchside.llm.secrets import linked_spans, strong_spans
 from pitchside.llm.sharding import assign_shards, schedule, text_size
+from pitchside.session import checkpoint_root
 
 RNG = random.Random(4)
 WORDS = ["".join(RNG.choices("abcdefghij", k=RNG.randint(2, 9))) for _ in range(400)]
@@ -125,6 +127,17 @@ def test_shards_keep_groups_and_are_even(spark):
     assert schedule([(0, 5), (1, 4), (2, 3), (3, 3), (4, 3)], 2) == {0: 0, 1: 1, 2: 1, 3: 0, 4: 1}
 
 
+def test_sharding_and_mixing_store_texts_compressed(spark):
+    # Made-up texts of 28,000 bytes each.
+    docs = spark.range(200).selectExpr("id AS doc_id", "'web' AS source", "repeat('made-up words ', 2000) AS text")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    before = stored()
+    assign_shards(docs, F.col("doc_id"), text_size(F.col("text")), F.col("doc_id"))
+    draw_mixture(docs, F.col("source"), word_count(F.col("text")), F.col("doc_id"), source_weight, 1.5)
+    assert 0 < stored() - before < 200 * 28_000 / 10
+
+
 def test_benchmark_passages_are_found_with_edits(spark):
     items = [prose(30) for _ in range(20)]
     edited = items[3].split()
