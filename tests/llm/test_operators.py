@@ -127,15 +127,17 @@ def test_shards_keep_groups_and_are_even(spark):
     assert schedule([(0, 5), (1, 4), (2, 3), (3, 3), (4, 3)], 2) == {0: 0, 1: 1, 2: 1, 3: 0, 4: 1}
 
 
-def test_sharding_and_mixing_store_texts_compressed(spark):
-    # Made-up texts of 28,000 bytes each.
-    docs = spark.range(200).selectExpr("id AS doc_id", "'web' AS source", "repeat('made-up words ', 2000) AS text")
+def test_sharding_and_mixing_store_texts_in_little_space(spark):
+    # Made-up texts of 28,800 hexadecimal digits each: they repeat nothing, but a digit needs only half a byte.
+    docs = spark.range(200).selectExpr(
+        "id AS doc_id", "'web' AS source", "array_join(transform(sequence(1, 900), i -> md5(concat_ws(' ', id, i))), '') AS text")
     root = Path(checkpoint_root(spark).removeprefix("file:"))
     stored = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
-    before = stored()
-    assign_shards(docs, F.col("doc_id"), text_size(F.col("text")), F.col("doc_id"))
-    draw_mixture(docs, F.col("source"), word_count(F.col("text")), F.col("doc_id"), source_weight, 1.5)
-    assert 0 < stored() - before < 200 * 28_000 / 10
+    for store in (lambda: assign_shards(docs, F.col("doc_id"), text_size(F.col("text")), F.col("doc_id")),
+                  lambda: draw_mixture(docs, F.col("source"), word_count(F.col("text")), F.col("doc_id"), source_weight, 1.5)):
+        before = stored()
+        store()
+        assert 0 < stored() - before < 200 * 28_800 * 0.7
 
 
 def test_benchmark_passages_are_found_with_edits(spark):
