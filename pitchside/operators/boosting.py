@@ -2,11 +2,15 @@
 
 Trees only ask in which of 32 bins a value lies, so rows are packed into blocks
 of bin numbers, which stay where they are. Each level of a round's trees is one
-pass over them: every block counts its rows and adds up their errors by node,
+pass over them: every part counts its rows and adds up their errors by node,
 feature and bin. Only these sums, whose size doesn't depend on the number of
 rows, are brought together to choose the splits. The models of all classes, one
 against the rest, learn in the same passes.
 
+Two things keep a pass short. Features with few bins are counted together, by
+the combination of their bins. And of the two nodes below a split only the one
+with fewer rows is counted; the other has what is left.
+
 The method is that of MLlib's boosted classifier: log loss, a first tree of full
 weight, and leaves that hold the mean error.
 """
@@ -14,9 +18,10 @@ weight, and leaves that hold the mean error.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +32,15 @@ from pyspark.sql import functions as F
 from pitchside.session import ship_library
 
 BINS = 32
+#: Most combinations of bins for features that are counted together.
+CELLS = 2048
+#: Rows of a block, about.
+BLOCK_ROWS = 60_000
 #: Rounds after which the rows' scores are computed from all trees again, so that a lost block never needs a long chain of steps.
 FRESH_ROUNDS = 20
 
-#: Bin numbers [feature, row], the class of each row, and scores [class, row].
-Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+#: Bin numbers [feature, row], their combinations [group, row], the class of each row, and scores [class, row].
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass
@@ -64,34 +73,73 @@ def _raised(scores: np.ndarray, bins: np.ndarray, rounds: list[Trees]) -> np.nda
 
 
 def _grown(block: Block, rounds: list[Trees]) -> Block:
-    bins, answer, scores = block
-    return bins, answer, _raised(scores, bins, rounds)
-
-
-def _sums(block: Block, trees: Trees, depth: int, first: bool) -> np.ndarray:
-    """Rows and summed errors, [2, class, feature, node * bin], of the nodes at ``depth``."""
-    bins, answer, scores = block
-    cells = BINS << depth
-    sums = np.empty((2, len(scores), len(bins), cells))
-    for k, score in enumerate(scores):
-        truth = np.where(answer == k, 1.0, -1.0)
-        error = truth if first else 4 * truth / (1 + np.exp(2 * truth * score))
-        node = trees.places(bins, k, depth).astype(np.int64) * BINS
-        for f, own in enumerate(bins):
-            cell = node + own
-            # All trees have the same root, and so the same rows there.
-            sums[0, k, f] = sums[0, 0, f] if k and not depth else np.bincount(cell, minlength=cells)
-            sums[1, k, f] = np.bincount(cell, error, minlength=cells)
-    return sums
-
-
-def _split(trees: Trees, sums: np.ndarray, depth: int, least: int, step: float, gains: np.ndarray) -> None:
+    bins, cells, answer, scores = block
+    return bins, cells, answer, _raised(scores, bins, rounds)
+
+
+def _groups(sizes: list[int]) -> list[list[int]]:
+    """Features to count together, given their numbers of bins."""
+    groups: list[list[int]] = []
+    for f in sorted(range(len(sizes)), key=lambda f: -sizes[f]):
+        fitting = [g for g in groups if prod(sizes[i] for i in g) * sizes[f] <= CELLS]
+        if fitting:
+            fitting[0].append(f)
+        else:
+            groups.append([f])
+    return groups
+
+
+def _sums(blocks: Iterable[Block], trees: Trees, fewer: np.ndarray | None, depth: int, first: bool, sizes: list[int]) -> Iterator[np.ndarray]:
+    """Rows and summed errors of a part's blocks, [2, class, feature, node, bin].
+
+    These are the root's or, further down, those of one node below each split:
+    the right one where ``fewer`` [class, split] is 1, else the left one.
+    """
+    groups, nodes, total = _groups(sizes), 1 << max(depth - 1, 0), None
+    for bins, cells, answer, scores in blocks:
+        if total is None:
+            total = np.zeros((2, len(scores), len(groups), nodes * CELLS))
+        for k, score in enumerate(scores):
+            truth, start, own = np.where(answer == k, 1.0, -1.0), np.int64(0), cells
+            if fewer is not None:
+                place = trees.places(bins, k, depth)
+                counted = np.stack([1 - fewer[k], fewer[k]], 1).ravel().astype(bool)
+                rows = np.flatnonzero(counted[place])
+                truth, score, own = truth[rows], score[rows], (c[rows] for c in cells)
+                start = (place[rows] >> 1).astype(np.int64) * CELLS
+            error = truth if first else 4 * truth / (1 + np.exp(2 * truth * score))
+            for g, cell in enumerate(own):
+                at = start + cell
+                total[0, k, g] += np.bincount(at, minlength=nodes * CELLS)
+                total[1, k, g] += np.bincount(at, error, minlength=nodes * CELLS)
+    if total is None:
+        return
+    sums = np.zeros((2, total.shape[1], len(sizes), nodes, BINS))
+    for g, group in enumerate(groups):
+        shape = [sizes[f] for f in group]
+        found = total[:, :, g].reshape(2, -1, nodes, CELLS)[..., :prod(shape)].reshape(2, -1, nodes, *shape)
+        for i, f in enumerate(group):
+            sums[:, :, f, :, :sizes[f]] = found.sum(tuple(3 + j for j in range(len(group)) if j != i))
+    yield sums
+
+
+def _both_sides(above: np.ndarray, counted: np.ndarray, fewer: np.ndarray) -> np.ndarray:
+    """Sums of all nodes of a level, from those of the level above and of the counted node below each split."""
+    right = fewer[None, :, None, :, None] == 1
+    rest = above - counted
+    both = np.stack([np.where(right, rest, counted), np.where(right, counted, rest)], 4)
+    return both.reshape(*above.shape[:3], -1, BINS)
+
+
+def _split(trees: Trees, sums: np.ndarray, depth: int, least: int, step: float, gains: np.ndarray) -> np.ndarray:
     """Choose the best split of every node at ``depth``; the last level also gets its leaves' values.
 
     A node without a split that leaves ``least`` rows on both sides sends all rows left.
+    Returns 1 for each split, [class, node], that sends fewer rows right than left, else 0.
     """
-    _, classes, features, _ = sums.shape
-    rows, errors = sums.reshape(2, classes, features, -1, BINS).swapaxes(2, 3)
+    classes = sums.shape[1]
+    rows, errors = sums.swapaxes(2, 3)
+    fewer = np.zeros((classes, 1 << depth), np.uint8)
     upto_rows, upto_errors = rows.cumsum(-1), errors.cumsum(-1)
     all_rows, all_errors = upto_rows[..., -1:], upto_errors[..., -1:]
     left, right = upto_rows[..., :-1], all_rows - upto_rows[..., :-1]
@@ -101,17 +149,21 @@ def _split(trees: Trees, sums: np.ndarray, depth: int, least: int, step: float,
     gain = np.where((left >= max(least, 1)) & (right >= max(least, 1)), gain, 0.0)
     for k in range(classes):
         for node in range(1 << depth):
-            f, cut = divmod(int(gain[k, node].argmax()), BINS - 1)
+            # Of splits that part the rows alike, the first counts, however their sums were rounded.
+            best = gain[k, node] >= gain[k, node].max() * (1 - 1e-9)
+            f, cut = divmod(int(best.argmax()), BINS - 1)
             if gain[k, node, f, cut] <= 0:
                 f, cut = 0, BINS - 1
             else:
                 gains[k, f] += gain[k, node, f, cut]
             at = (1 << depth) - 1 + node
             trees.feature[k, at], trees.cut[k, at] = f, cut
+            fewer[k, node] = 2 * upto_rows[k, node, f, cut] > all_rows[k, node, f, 0]
             if 2 << depth == trees.value.shape[1]:
                 n, error = upto_rows[k, node, f], upto_errors[k, node, f]
                 sides = ((n[cut], error[cut]), (n[-1] - n[cut], error[-1] - error[cut]))
                 trees.value[k, 2 * node:2 * node + 2] = [step * e / m if m else 0.0 for m, e in sides]
+    return fewer
 
 
 def thresholds(rows: DataFrame, features: list[str]) -> list[list[float]]:
@@ -138,17 +190,27 @@ def _bins(columns: list[pa.Array], limits: list[list[float]]) -> np.ndarray:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], limits: list[list[float]]) -> Iterator[pa.RecordBatch]:
+    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        bins, answer = np.concatenate([b for b, _ in parts], 1), np.concatenate([a for _, a in parts])
+        return pa.RecordBatch.from_pydict({"bins": [bins.tobytes()], "answer": [answer.tobytes()]})
+
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
-        if not batch.num_rows:
-            continue
         *columns, answer = batch.columns
-        packed = [_bins(columns, limits).tobytes(), answer.to_numpy(zero_copy_only=False).astype(np.uint8).tobytes()]
-        yield pa.RecordBatch.from_pydict({"bins": packed[:1], "answer": packed[1:]})
+        if batch.num_rows:
+            parts.append((_bins(columns, limits), answer.to_numpy(zero_copy_only=False).astype(np.uint8)))
+        if sum(len(a) for _, a in parts) >= BLOCK_ROWS:
+            yield packed(parts)
+            parts = []
+    if parts:
+        yield packed(parts)
 
 
-def _unpacked(row, classes: int) -> Block:
+def _unpacked(row, classes: int, sizes: list[int]) -> Block:
     answer = np.frombuffer(row["answer"], np.uint8)
-    return np.frombuffer(row["bins"], np.uint8).reshape(-1, len(answer)), answer, np.zeros((classes, len(answer)))
+    bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(answer))
+    cells = [np.ravel_multi_index(bins[group], [sizes[f] for f in group]).astype(np.uint16) for group in _groups(sizes)]
+    return bins, np.stack(cells), answer, np.zeros((classes, len(answer)))
 
 
 @dataclass
@@ -184,22 +246,29 @@ class BoostedTrees:
         return cls(**json.loads(text))
 
 
-def learn(rows: DataFrame, features: list[str], label: str, classes: list[str], params: dict) -> BoostedTrees:
-    """Learn to tell each of ``classes`` from the rest. ``params`` are named as in MLlib's classifier."""
+def learn(rows: DataFrame, features: list[str], label: str, classes: list, params: dict,
+          limits: list[list[float]] | None = None) -> BoostedTrees:
+    """Learn to tell each of ``classes`` from the rest. ``params`` are named as in MLlib's classifier.
+
+    ``limits`` are the values between the bins of each feature, at most 31. Without them, all features are taken for counts.
+    """
     ship_library(rows.sparkSession)
-    limits = thresholds(rows, features)
+    limits = limits or thresholds(rows, features)
+    sizes = [len(limit) + 1 for limit in limits]
     answer = F.coalesce(F.array_position(F.lit(classes), F.col(label)) - 1, F.lit(-1)).cast("int")
     packed = rows.select(*features, answer.alias("answer")).mapInArrow(partial(_pack, limits=limits), "bins binary, answer binary")
-    start: RDD = packed.rdd.map(partial(_unpacked, classes=len(classes))).persist(StorageLevel.MEMORY_AND_DISK)
+    start: RDD = packed.rdd.map(partial(_unpacked, classes=len(classes), sizes=sizes)).persist(StorageLevel.MEMORY_AND_DISK)
     depth, gains = params["maxDepth"], np.zeros((len(classes), len(features)))
     rounds: list[Trees] = []
     blocks = before = start
     for number in range(params["maxIter"]):
         trees = Trees(np.zeros((len(classes), (1 << depth) - 1), np.int64), np.zeros((len(classes), (1 << depth) - 1), np.uint8),
                       np.zeros((len(classes), 1 << depth)))
+        sums = fewer = None
         for level in range(depth):
-            sums = blocks.map(partial(_sums, trees=trees, depth=level, first=number == 0)).reduce(np.add)
-            _split(trees, sums, level, params.get("minInstancesPerNode", 1), params.get("stepSize", 0.1) if number else 1.0, gains)
+            counted = blocks.mapPartitions(partial(_sums, trees=trees, fewer=fewer, depth=level, first=number == 0, sizes=sizes)).reduce(np.add)
+            sums = _both_sides(sums, counted, fewer) if level else counted
+            fewer = _split(trees, sums, level, params.get("minInstancesPerNode", 1), params.get("stepSize", 0.1) if number else 1.0, gains)
         if before is not start:
             before.unpersist()
         rounds.append(trees)
