@@ -39,8 +39,8 @@ BLOCK_ROWS = 60_000
 #: Rounds after which the rows' scores are computed from all trees again, so that a lost block never needs a long chain of steps.
 FRESH_ROUNDS = 20
 
-#: Bin numbers [feature, row], their combinations [group, row], the class of each row, and scores [class, row].
-Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+#: Bin numbers [feature, row], their combinations [group, row], each row's class and how many it stands for (None: one), and scores [class, row].
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None, np.ndarray]
 
 
 @dataclass
@@ -73,8 +73,8 @@ def _raised(scores: np.ndarray, bins: np.ndarray, rounds: list[Trees]) -> np.nda
 
 
 def _grown(block: Block, rounds: list[Trees]) -> Block:
-    bins, cells, answer, scores = block
-    return bins, cells, answer, _raised(scores, bins, rounds)
+    bins, cells, answer, weight, scores = block
+    return bins, cells, answer, weight, _raised(scores, bins, rounds)
 
 
 def _groups(sizes: list[int]) -> list[list[int]]:
@@ -96,21 +96,24 @@ def _sums(blocks: Iterable[Block], trees: Trees, fewer: np.ndarray | None, depth
     the right one where ``fewer`` [class, split] is 1, else the left one.
     """
     groups, nodes, total = _groups(sizes), 1 << max(depth - 1, 0), None
-    for bins, cells, answer, scores in blocks:
+    for bins, cells, answer, weight, scores in blocks:
         if total is None:
             total = np.zeros((2, len(scores), len(groups), nodes * CELLS))
         for k, score in enumerate(scores):
-            truth, start, own = np.where(answer == k, 1.0, -1.0), np.int64(0), cells
+            truth, start, own, many = np.where(answer == k, 1.0, -1.0), np.int64(0), cells, weight
             if fewer is not None:
                 place = trees.places(bins, k, depth)
                 counted = np.stack([1 - fewer[k], fewer[k]], 1).ravel().astype(bool)
                 rows = np.flatnonzero(counted[place])
                 truth, score, own = truth[rows], score[rows], (c[rows] for c in cells)
+                many = None if weight is None else weight[rows]
                 start = (place[rows] >> 1).astype(np.int64) * CELLS
             error = truth if first else 4 * truth / (1 + np.exp(2 * truth * score))
+            if many is not None:
+                error = error * many
             for g, cell in enumerate(own):
                 at = start + cell
-                total[0, k, g] += np.bincount(at, minlength=nodes * CELLS)
+                total[0, k, g] += np.bincount(at, many, minlength=nodes * CELLS)
                 total[1, k, g] += np.bincount(at, error, minlength=nodes * CELLS)
     if total is None:
         return
@@ -190,27 +193,27 @@ def _bins(columns: list[pa.Array], limits: list[list[float]]) -> np.ndarray:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], limits: list[list[float]]) -> Iterator[pa.RecordBatch]:
-    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        bins, answer = np.concatenate([b for b, _ in parts], 1), np.concatenate([a for _, a in parts])
-        return pa.RecordBatch.from_pydict({"bins": [bins.tobytes()], "answer": [answer.tobytes()]})
+    def packed(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        joined = [np.concatenate(own, -1).tobytes() for own in zip(*parts, strict=True)]
+        return pa.RecordBatch.from_pydict({name: [own] for name, own in zip(("bins", "answer", "weight"), joined, strict=True)})
 
-    parts: list[tuple[np.ndarray, np.ndarray]] = []
+    parts: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
-        *columns, answer = batch.columns
+        *columns, answer, weight = batch.columns
         if batch.num_rows:
-            parts.append((_bins(columns, limits), answer.to_numpy(zero_copy_only=False).astype(np.uint8)))
-        if sum(len(a) for _, a in parts) >= BLOCK_ROWS:
+            parts.append((_bins(columns, limits), answer.to_numpy(zero_copy_only=False).astype(np.uint8), weight.to_numpy(zero_copy_only=False)))
+        if sum(len(own[1]) for own in parts) >= BLOCK_ROWS:
             yield packed(parts)
             parts = []
     if parts:
         yield packed(parts)
 
 
-def _unpacked(row, classes: int, sizes: list[int]) -> Block:
+def _unpacked(row, classes: int, sizes: list[int], weighted: bool) -> Block:
     answer = np.frombuffer(row["answer"], np.uint8)
     bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(answer))
     cells = [np.ravel_multi_index(bins[group], [sizes[f] for f in group]).astype(np.uint16) for group in _groups(sizes)]
-    return bins, np.stack(cells), answer, np.zeros((classes, len(answer)))
+    return bins, np.stack(cells), answer, np.frombuffer(row["weight"]) if weighted else None, np.zeros((classes, len(answer)))
 
 
 @dataclass
@@ -247,17 +250,20 @@ class BoostedTrees:
 
 
 def learn(rows: DataFrame, features: list[str], label: str, classes: list, params: dict,
-          limits: list[list[float]] | None = None) -> BoostedTrees:
+          limits: list[list[float]] | None = None, weight: str | None = None) -> BoostedTrees:
     """Learn to tell each of ``classes`` from the rest. ``params`` are named as in MLlib's classifier.
 
     ``limits`` are the values between the bins of each feature, at most 31. Without them, all features are taken for counts.
+    ``weight`` names a column with the number of equal rows that a row stands for.
     """
     ship_library(rows.sparkSession)
     limits = limits or thresholds(rows, features)
     sizes = [len(limit) + 1 for limit in limits]
     answer = F.coalesce(F.array_position(F.lit(classes), F.col(label)) - 1, F.lit(-1)).cast("int")
-    packed = rows.select(*features, answer.alias("answer")).mapInArrow(partial(_pack, limits=limits), "bins binary, answer binary")
-    start: RDD = packed.rdd.map(partial(_unpacked, classes=len(classes), sizes=sizes)).persist(StorageLevel.MEMORY_AND_DISK)
+    many = (F.col(weight) if weight else F.lit(1)).cast("double")
+    packed = rows.select(*features, answer.alias("answer"), many.alias("weight")).mapInArrow(
+        partial(_pack, limits=limits), "bins binary, answer binary, weight binary")
+    start: RDD = packed.rdd.map(partial(_unpacked, classes=len(classes), sizes=sizes, weighted=weight is not None)).persist(StorageLevel.MEMORY_AND_DISK)
     depth, gains = params["maxDepth"], np.zeros((len(classes), len(features)))
     rounds: list[Trees] = []
     blocks = before = start

@@ -144,15 +144,19 @@ def test_input_drift_counts_values_outside_the_training_range(spark, sf0001):
     assert abs(row["served_mean"] - sum(served) / len(served)) < 1e-9
 
 
-def test_many_shots_are_learned_as_cells_with_their_counts(spark, monkeypatch, tmp_path):
-    # Made up for this test: shots from all over the pitch, scored more often from nearby.
+def made_up_shots(spark):
+    """Made up for these tests: shots from all over the pitch, scored more often from nearby."""
     shots = spark.range(6000).selectExpr(
         "id AS shot_id", "concat('m', id % 50) AS match_id", "50 + pmod(hash(id), 5000) / 100D AS x", "pmod(hash(id, 1), 10000) / 100D AS y",
         "1 AS shot_type_foot", "0 AS shot_type_header", "0 AS shot_type_freekick", "0 AS shot_type_penalty",
         "CAST(NULL AS int) AS defenders", "CAST(NULL AS int) AS is_strong_foot")
     shots = shots.selectExpr("*", "sqrt(pow(100 - x, 2) + pow(50 - y, 2)) AS distance").selectExpr(
         "*", "atan(7.32 / (distance + 1)) AS angle", "CAST(pmod(hash(shot_id, 2), 100) < 60 - distance AS int) AS is_goal")
-    prepared = training.prepare_shots(shots)
+    return training.prepare_shots(shots)
+
+
+def test_many_shots_are_learned_as_cells_with_their_counts(spark, monkeypatch, tmp_path):
+    prepared = made_up_shots(spark)
     small = {"maxIter": 10, "maxDepth": 3, "minInstancesPerNode": 20}
     learned = []
     monkeypatch.setattr(training, "_dealt_evenly", lambda rows: learned.append(rows) or rows)
@@ -174,6 +178,31 @@ def test_many_shots_are_learned_as_cells_with_their_counts(spark, monkeypatch, t
     assert store.load_xg("cells").score(scored, "stored").where("stored <> by_cell OR stored IS NULL").count() == 0
 
 
+def test_shots_learned_in_short_passes_equal_those_learned_from_cells(spark, monkeypatch, tmp_path):
+    prepared = made_up_shots(spark)
+    small = {"maxIter": 10, "maxDepth": 4, "stepSize": 0.1, "minInstancesPerNode": 20}
+    monkeypatch.setattr(training, "LARGE_ROWS", 1000)
+    cells = training.train_xg(prepared, params=small)
+    monkeypatch.setattr(training, "SHARED_ROWS", 1000)
+    monkeypatch.setattr(training, "_fit_cells", None)
+    # Several blocks a part, and a part without rows.
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(training, "_dealt_evenly", lambda rows: rows.repartition(2).union(rows.limit(0)))
+    passes = training.train_xg(prepared, params=small)
+    store = training.ModelStore(spark, str(tmp_path))
+    store.save("xg", passes, {})
+    scored = cells.score(prepared, "by_cell")
+    for model in (passes, store.load_xg("xg")):
+        both = model.score(scored, "by_pass")
+        assert both.columns == [*scored.columns, "by_pass"]
+        assert both.selectExpr("max(abs(by_cell - by_pass))").first()[0] < 1e-9
+        # Here the angle follows from the distance, so either may stand for the same split.
+        ours, theirs = (dict(m.importances()) for m in (model, cells))
+        for found in (ours, theirs):
+            found["distance"] += found.pop("angle")
+        assert ours == pytest.approx(theirs, abs=1e-9)
+
+
 def test_every_core_learns_from_a_large_table_of_states(spark, sf0001, monkeypatch):
     parts = []
 
