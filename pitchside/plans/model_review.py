@@ -47,8 +47,7 @@ def model_input_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def real_match_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Both trained models judged on real match events, beside the goal rate and class shares they learned from."""
-    xg, _ = models.xg_model(spark, folder)
-    win, _ = models.win_model(spark, folder)
+    (xg, _), (win, _) = models.both_models(spark, folder)
     learned = models.split_shots(spark, folder).filter("split = 'train'")
     shots = materialize(training.prepare_shots(shot_training_rows(kept_events(spark, folder))))
     of_xg = training.evaluate_xg(xg, learned, shots)

@@ -9,7 +9,9 @@ way a serving process loads the model a training run left behind.
 from __future__ import annotations
 
 import json
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -139,6 +141,18 @@ def win_model(spark: SparkSession, folder: str, train_if_missing: bool = True):
     return model, store.metadata(name)
 
 
+def both_models(spark: SparkSession, folder: str, train_if_missing: bool = True) -> list[tuple]:
+    """The xG and the win-probability model with their metadata, trained side by side when missing.
+
+    Training is a long row of short Spark jobs, so one model fills the pauses of the other.
+    """
+    def stored(find):
+        return find(spark, folder, train_if_missing)
+
+    with ThreadPool(2) as pool:
+        return pool.map(inheritable_thread_target(spark)(stored), (xg_model, win_model))
+
+
 def _metrics_row(spark: SparkSession, meta: dict, keys: list[str]) -> DataFrame:
     m = meta["metrics"]
     row = [int(meta["training_rows"]), int(meta["test_rows"]), *[float(m[k]) for k in keys]]
@@ -228,8 +242,7 @@ def model_prediction_records(spark: SparkSession, folder: str, train_if_missing:
     kept for shots and goals only and carried by the same snapshot scan. Without
     ``train_if_missing``, a model that isn't stored leaves its own values null.
     """
-    xg, _ = xg_model(spark, folder, train_if_missing)
-    win, _ = win_model(spark, folder, train_if_missing)
+    (xg, _), (win, _) = both_models(spark, folder, train_if_missing)
     kept = kept_events(spark, folder)
     x = F.coalesce(F.col("x"), F.lit(scoring.SERVING_X))
     y = F.coalesce(F.col("y"), F.lit(scoring.SERVING_Y))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 import re
+import threading
+from multiprocessing.pool import ThreadPool
 
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from pitchside import session
 from pitchside.functions.columns import WIN_FEATURES
 from pitchside.operators import boosting, training
 from pitchside.plans import audit, model_review, models, scoring
@@ -244,3 +247,28 @@ def test_bins_hold_single_values_or_about_equally_many_rows(spark):
     few, many, one = boosting.thresholds(rows, ["few", "many", "one"])
     assert few == [0.5, 1.5] and one == []
     assert many == [20 * i - 0.5 for i in range(1, 32)]
+
+
+def test_both_models_are_found_side_by_side(spark, monkeypatch):
+    # Each waits until the other has begun, so one after the other would never end.
+    begun = threading.Barrier(2, timeout=20)
+    for name in ("xg_model", "win_model"):
+        monkeypatch.setattr(models, name, lambda *given, name=name: (begun.wait() >= 0 and name, given[1:]))
+    assert models.both_models(spark, "folder", False) == [("xg_model", ("folder", False)), ("win_model", ("folder", False))]
+
+
+def test_threads_that_need_the_library_on_workers_ship_it_once(monkeypatch):
+    shipped = []
+
+    class Context:
+        applicationId, sparkContext = "made up for this test", None
+
+        def addPyFile(self, path):
+            shipped.append(path)
+
+    context = Context()
+    context.sparkContext = context
+    monkeypatch.setattr(session, "_SHIPPED", set())
+    with ThreadPool(4) as pool:
+        pool.map(session.ship_library, [context] * 4, chunksize=1)
+    assert len(shipped) == 1
