@@ -177,7 +177,7 @@ def win_model_training(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Both models' features by descending importance (mean over class models for win)."""
     rows = []
-    for kind, (model, _) in ((XG_MODEL, xg_model(spark, folder)), (WIN_MODEL, win_model(spark, folder))):
+    for kind, (model, _) in zip((XG_MODEL, WIN_MODEL), both_models(spark, folder), strict=True):
         rows += [(kind, f, float(v)) for f, v in model.importances()]
     df = spark.createDataFrame(rows, "model string, feature string, importance double")
     w = Window.partitionBy("model").orderBy(F.col("importance").desc(), F.col("feature"))
@@ -186,7 +186,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """One metadata record per training run, as stored beside each model."""
-    metas = [xg_model(spark, folder)[1], win_model(spark, folder)[1]]
+    metas = [meta for _, meta in both_models(spark, folder)]
     rows = [(m["model_name"], m["model_type"], m["data_source"], int(m["training_rows"]),
              int(m["test_rows"]), int(m["random_seed"]), list(m["features"]),
              json.dumps(m["metrics"], sort_keys=True), m["trained_at"]) for m in metas]

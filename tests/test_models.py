@@ -272,3 +272,17 @@ def test_threads_that_need_the_library_on_workers_ship_it_once(monkeypatch):
     with ThreadPool(4) as pool:
         pool.map(session.ship_library, [context] * 4, chunksize=1)
     assert len(shipped) == 1
+
+
+def test_feature_importance_trains_both_models_at_once(spark, monkeypatch):
+    begun = threading.Barrier(2, timeout=20)
+
+    class Model:
+        def importances(self):
+            return [("minute", 0.25), ("x", 0.75)]
+
+    for name in ("xg_model", "win_model"):
+        monkeypatch.setattr(models, name, lambda *_: (begun.wait() >= 0 and Model(), {}))
+    found = models.feature_importance(spark, "folder").collect()
+    assert sorted((r["model"], r["rank"], r["feature"]) for r in found) == [
+        (m, k, f) for m in ("win_probability", "xg") for k, f in ((1, "x"), (2, "minute"))]
